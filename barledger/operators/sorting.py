@@ -1,0 +1,11 @@
+"""The order in which the history is written."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
+
+
+def sorted_nulls_last(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort over all partitions. With a unique order, a hot series spreads over many of them."""
+    return rows.orderBy(*(expr(part).asc_nulls_last() for part in order))
