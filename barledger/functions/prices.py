@@ -1,5 +1,7 @@
 """Price text and price values."""
 
+# Nearly all prices pass this cheaper pattern, and the cast refuses those with a second point.
+_PLAIN = r"\A[0-9.]++\z"
 _NUMBER = r"\A *[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf|infinity)) *\z"
 _NOT_A_NUMBER = r"\A *[+-]?(?i:nan) *\z"
 
@@ -10,7 +12,8 @@ def parse_price(text: str) -> str:
     A bare cast is too lenient: it takes `1.5d` and `0x1p3` for numbers.
     """
     return f"""
-        CASE WHEN {text} RLIKE r'{_NUMBER}' THEN try_cast({text} AS DOUBLE)
+        CASE WHEN {text} RLIKE r'{_PLAIN}' OR {text} RLIKE r'{_NUMBER}'
+                 THEN try_cast({text} AS DOUBLE)
              WHEN {text} RLIKE r'{_NOT_A_NUMBER}' THEN double('NaN') END
     """
 

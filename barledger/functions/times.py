@@ -14,11 +14,12 @@ WEEK = 7 * DAY
 # A Monday, so that whole weeks since the origin start on Mondays.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
-_DATE = r"(?:19|20|21)\d\d-\d\d-\d\d"
-_CLOCK = r"[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?"
+# The pattern checks the form, and the cast that follows whether the date and time exist.
+_DATE = r"(?:19|2[01])[0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+_CLOCK = r"[ T][0-9][0-9]:[0-9][0-9](?::[0-9][0-9](?:\.[0-9]{1,6})?)?"
 _OFFSET = r"Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
 # The group is the wall time. The look-behind refuses an offset after a bare date.
-_TIME_TEXT = rf"\A *({_DATE}(?:{_CLOCK})?)(?:(?<!-\d\d)(?:{_OFFSET}))? *\z"
+_TIME_TEXT = rf"\A *+({_DATE}(?:{_CLOCK})?)(?:(?<!-\d\d)(?:{_OFFSET}))? *\z"
 
 
 def wall_time(text: str) -> str:

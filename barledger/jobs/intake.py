@@ -11,6 +11,7 @@ from barledger.plans.admission import (
     with_instruments,
     with_rejection_reason,
 )
+from barledger.sources.answer_files import READERS
 from barledger.sources.landing import Landing
 from barledger.sources.payloads import rejected_payloads
 from barledger.storage.scratch import stage
@@ -20,6 +21,11 @@ _RAW_TEXTS = ("time_text", *(f"{field}_text" for field in PRICE_FIELDS))
 _LANDED_BAR = ("run_id", "vendor", "fetch_id", "bar_pos")
 
 
+def land_answer_files(path: str, table: str, landing: Landing) -> None:
+    """Append saved vendor answers to a landing table. Landing a file twice only makes copies."""
+    READERS[table](landing.spark, path).write.mode("append").parquet(landing.path(table))
+
+
 def take_in(landing: Landing, store: Store, jobs: Sequence[str]) -> DataFrame:
     """Parse the extracts of some jobs once, quarantine what the jobs lose, and return the rest.
 

@@ -55,7 +55,7 @@ def twin_groups(bars: DataFrame, min_shared: int = 10) -> DataFrame:
         "group_id",
         "group_size",
         "in_family + coalesce(outside_family, 0) AS direct_twins",
-    )
+    ).where("direct_twins > 0")
 
 
 def _shared_marks(bars: DataFrame) -> DataFrame:

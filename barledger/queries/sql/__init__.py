@@ -18,12 +18,16 @@ def has_sql(name: str) -> bool:
 
 
 def plain_sql(name: str) -> str:
-    """A whole statement for one file, with those that it reads as common table expressions."""
-    parts = ",\n".join(f"{part} AS (\n{_SELECTS[part]})" for part in _with_needs(name))
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    """A whole statement for one file."""
+    return statement(f"SELECT * FROM {name}")
 
 
-def _with_needs(name: str) -> list[str]:
-    read = re.findall(r"\b(?:FROM|JOIN) (\w+)", _SELECTS[name])
-    needs = [part for table in read if table in _SELECTS for part in _with_needs(table)]
-    return list(dict.fromkeys([*needs, name]))
+def statement(select: str) -> str:
+    """A SELECT with the files that it reads put before it as common table expressions."""
+    parts = ",\n".join(f"{name} AS (\n{_SELECTS[name]})" for name in _needs(select))
+    return f"WITH {parts}\n{select}"
+
+
+def _needs(select: str) -> list[str]:
+    read = [name for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", select) if name in _SELECTS]
+    return list(dict.fromkeys(part for name in read for part in [*_needs(_SELECTS[name]), name]))

@@ -61,6 +61,9 @@ class Landing:
             rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._existing_path(name))
         return self._of_chosen_runs(rows) if name in _TABLES_WITH_RUNS else rows
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """An extract table as a stream of the files that land in it."""
         self._existing_path(name)
@@ -79,7 +82,7 @@ class Landing:
         return type(self)(self.spark, self.folder, self.first_run, self.last_run, **given)
 
     def _existing_path(self, name: str) -> str:
-        path = f"{self.folder}/{name}.parquet"
+        path = self.path(name)
         if not Folder(self.spark, path).exists():
             raise FileNotFoundError(f"the landing zone has no {path}")
         return path

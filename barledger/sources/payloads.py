@@ -30,9 +30,8 @@ _TYPED_READING = f"""
 _TYPED_VALUES = "get(typed.listed_body, 0).values"
 # The typed reading puts quotes around a number that overflows a double.
 _OVERFLOWED = " OR ".join(
-    f"""array_contains({_TYPED_VALUES}.{field}, '"{sign}Infinity"')"""
+    f"""arrays_overlap({_TYPED_VALUES}.{field}, array('"Infinity"', '"-Infinity"'))"""
     for field in PRICE_FIELDS
-    for sign in ("", "-")
 )
 _IS_USUAL = f"""
     typed.misfit IS NULL

@@ -49,7 +49,7 @@ class Store:
         self.daily_bars = self._table(
             "daily_bars", {"bar_year": "year(bar_date)"}, ("instrument", "bar_date")
         )
-        self.fetch_ledger = self._table("fetch_ledger", _BY_LANDING_DAY)
+        self.fetch_ledger = self._table("fetch_ledger", _BY_LANDING_DAY, ("fetch_id", "chunk"))
         self.feed_health = self._table("feed_health")
         self.live_spells = self._table("live_spells")
         self.silence_alerts = self._table("silence_alerts")

@@ -132,12 +132,9 @@ class Table:
     def _publish(self, rows: DataFrame, kept: list[str], **notes) -> None:
         folder = self.versions.new_folder()
         if self.partition_by:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            rows = (
-                rows.withColumns({name: expr(value) for name, value in self.partition_by.items()})
-                .hint("rebalance", *self.partition_by)
-                .sortWithinPartitions(*self.partition_by, *self.sort_by)
-            )
+            # Sorted by range, a small partition gets one file and a large one many tasks.
+            derived = {name: expr(value) for name, value in self.partition_by.items()}
+            rows = rows.withColumns(derived).orderBy(*self.partition_by, *self.sort_by)
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.versions.data_path}/{folder}")
         written = self._partition_folders(folder)
         self.versions.publish(kept + written, schema=rows.schema.jsonValue(), **notes)

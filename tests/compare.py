@@ -54,3 +54,13 @@ def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-13)
     return got == wanted
+
+
+def csv_lines(folder: str) -> list[str]:
+    """The data lines of an export, through its files in name order."""
+    lines = []
+    for file in sorted(Path(folder).glob("*.csv")):
+        header, *data = file.read_text(encoding="utf-8").splitlines()
+        assert header == "DateTime,Open,High,Low,Close,Instrument,TimeFrame,Source"
+        lines += data
+    return lines
