@@ -16,7 +16,7 @@ from barledger.functions.prices import is_finite_positive
 from barledger.functions.times import time_literal
 from barledger.model import IS_COMPLETE, PRICE_FIELDS
 from barledger.operators.keep_last import keep_last
-from barledger.operators.ordered import in_time_order, with_neighbours
+from barledger.operators.ordered import in_time_order, values_around, with_neighbours
 from barledger.plans.price_checks import IMPOSSIBLE_BAR_RULES
 from barledger.sources.normalise import cut_to_seconds
 from barledger.storage.scratch import stage
@@ -98,18 +98,13 @@ def _surroundings(hourly: DataFrame) -> DataFrame:
         *key, "log_open", "log_close", "abs(log_high - log_low) AS log_range"
     )
 
-    def neighbours(over: str) -> list[str]:
+    def neighbours(window: str) -> list[str]:
         def around(column: str) -> str:
-            values = (
-                f"{side}({column}, {distance}) {over}"
-                for side in ("lag", "lead")
-                for distance in range(1, _REACH + 1)
-            )
-            return f"sort_array(array_compact(array({', '.join(values)})))"
+            return f"sort_array(array_compact({values_around(column, _REACH, window)}))"
 
         return [
-            f"lag(log_close) {over} AS close_before",
-            f"lead(log_open) {over} AS open_after",
+            f"lag(log_close) OVER ({window}) AS close_before",
+            f"lead(log_open) OVER ({window}) AS open_after",
             f"{around('log_close')} AS closes",
             f"{around('log_range')} AS ranges",
         ]

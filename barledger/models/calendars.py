@@ -15,6 +15,7 @@ An instrument with a hole thus borrows its peers' calendar, and the hole shows a
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.functions import expr
 
+from barledger.functions.sql import evaluated_once
 from barledger.functions.times import HOUR, period_number
 from barledger.operators.joins import join_summary
 from barledger.operators.keep_last import keep_last
@@ -192,4 +193,4 @@ def _assign(profiles: DataFrame, calendars: list[Calendar]) -> DataFrame:
     explains = f"fit.stray <= {_MAX_STRAY_HOURS} AND fit.idle <= {_MAX_IDLE_SHARE} * fit.hours"
     ranked = f"struct({_STRAY_COST} * fit.stray + fit.idle, fit.rank, fit.days AS days)"
     best = f"array_min(transform(filter({fits}, fit -> {explains}), fit -> {ranked})).days"
-    return profiles.selectExpr("*", f"coalesce({best}, open) AS calendar")
+    return profiles.selectExpr("*", f"{evaluated_once(f'coalesce({best}, open)')} AS calendar")

@@ -15,7 +15,7 @@ from barledger.functions.times import time_literal
 from barledger.operators.ordered import in_time_order, with_neighbours
 from barledger.storage.scratch import stage
 
-_REACH = 12
+_REACH = 8
 _MIN_WICKS_PER_CELL = 60
 # Bodies and wicks are clamped to this range of the price, so misprints cannot dominate.
 _SMALLEST, _LARGEST = 1e-7, 0.05
@@ -64,7 +64,7 @@ def _with_cells(bars: DataFrame) -> DataFrame:
         bodies,
         in_time_order("instrument"),
         _REACH,
-        lambda over: [f"avg(body) {over[:-1]} {frame}) AS usual_body"],
+        lambda window: [f"avg(body) OVER ({window} {frame}) AS usual_body"],
     ).selectExpr(
         "* EXCEPT (body, usual_body)",
         "int(round(2 * log2(usual_body))) AS level",
@@ -81,10 +81,12 @@ def _learn_wicks(sound: DataFrame) -> str:
     step = f"int(round({_WICK_STEPS_PER_DOUBLING} * log2({_clamped('wick')})))"
     groups = (
         sound.selectExpr("*", "stack(2, high_px / top - 1, 1 - low_px / bottom) AS wick")
+        .groupBy("level", "cell", expr(f"{step} AS step"))
+        .agg(expr("count(*) AS tally"))
         .rollup("level", "cell")
         .agg(
-            expr(f"power(2, median({step}) / {_WICK_STEPS_PER_DOUBLING}) AS wick"),
-            expr("count(*) AS wicks"),
+            expr(f"power(2, percentile(step, 0.5, tally) / {_WICK_STEPS_PER_DOUBLING}) AS wick"),
+            expr("sum(tally) AS wicks"),
         )
         .where(f"wicks >= {_MIN_WICKS_PER_CELL} OR level IS NULL")
         .collect()

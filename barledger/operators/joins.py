@@ -5,17 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import expr
 
+from barledger.storage.scratch import stage
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: list[str] | Column, how: str = "inner"
 ) -> DataFrame:
     """Join rows to an aggregate that was grouped by the join key.
 
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and an
-    aggregate that is already partitioned by the key does not. Rebalancing the summary, which is
-    the small side, restores that. Whether to broadcast it is left to Spark's size check.
+    Spark sizes an aggregate by its input, and adaptive execution cannot split a hot key in a
+    join that reuses the aggregate's partitioning. So a summary that Spark would not broadcast is
+    staged first. Its real size then decides between a broadcast and a join that can be split.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    return rows.join(summary if _is_under_broadcast_threshold(summary) else stage(summary), on, how)
 
 
 def without_keys(rows: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -23,3 +25,8 @@ def without_keys(rows: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFr
     held_keys = held.selectExpr(*(f"{part} AS held_{part}" for part in key)).distinct()
     same_key = expr(" AND ".join(f"{part} <=> held_{part}" for part in key))
     return join_summary(rows, held_keys, same_key, "left_anti")
+
+
+def _is_under_broadcast_threshold(rows: DataFrame) -> bool:
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return int(plan.stats().sizeInBytes()) <= plan.conf().autoBroadcastJoinThreshold()

@@ -32,9 +32,13 @@ class Ordering:
     order: Sequence[str]
     block: str | None
 
-    def over(self, *also_by: str, frame: str = "") -> str:
-        partition = ", ".join([*self.key, *also_by])
-        return f"OVER (PARTITION BY {partition} ORDER BY {', '.join(self.order)} {frame})"
+    @property
+    def group_window(self) -> str:
+        return f"PARTITION BY {', '.join(self.key)} ORDER BY {', '.join(self.order)}"
+
+    @property
+    def block_window(self) -> str:
+        return f"PARTITION BY {', '.join(self.key)}, block ORDER BY {', '.join(self.order)}"
 
 
 def in_time_order(*key: str) -> Ordering:
@@ -46,14 +50,15 @@ def with_neighbours(
 ) -> DataFrame:
     """Add window columns that look at most `reach` rows back or ahead.
 
-    `columns` is given an `OVER` clause and returns named SQL expressions that use it.
+    `columns` is given what goes inside `OVER (...)` and returns named SQL expressions with it.
     """
     if ordering.block is None:
-        return rows.selectExpr("*", *columns(ordering.over()))
-    in_block = ordering.over("block")
+        return rows.selectExpr("*", *columns(ordering.group_window))
+    in_block = ordering.block_window
 
     def surrounded_by(count: int) -> str:
-        return f"lag(true, {count}, false) {in_block} AND lead(true, {count}, false) {in_block}"
+        sides = (f"{side}(true, {count}, false) OVER ({in_block})" for side in ("lag", "lead"))
+        return " AND ".join(sides)
 
     blocked = rows.selectExpr("*", f"{ordering.block} AS block")
     is_inner = f"{surrounded_by(reach)} AS is_inner"
@@ -61,33 +66,44 @@ def with_neighbours(
     near_cuts = (
         blocked.selectExpr("*", is_inner, f"{surrounded_by(2 * reach)} AS is_deep")
         .where("NOT is_deep")
-        .selectExpr("* EXCEPT (is_deep)", *columns(ordering.over()))
+        .selectExpr("* EXCEPT (is_deep)", *columns(ordering.group_window))
         .where("NOT is_inner")
     )
     return inner.union(near_cuts).drop("block", "is_inner")
 
 
+def values_around(column: str, reach: int, window: str) -> str:
+    """An array of a column in the `reach` rows on either side; null beyond the group's ends."""
+    values = (
+        f"{side}({column}, {distance}) OVER ({window})"
+        for side in ("lag", "lead")
+        for distance in range(1, reach + 1)
+    )
+    return f"array({', '.join(values)})"
+
+
 def with_running_count(rows: DataFrame, ordering: Ordering, condition: str, name: str) -> DataFrame:
     """Add the number of rows of the group, up to and including this one, that meet a condition.
 
     Keys must not be null. Cut groups read `rows` twice.
     """
-    so_far = "ROWS UNBOUNDED PRECEDING"
-    count = f"count_if({condition})"
+
+    def so_far(window: str) -> str:
+        return f"count_if({condition}) OVER ({window} ROWS UNBOUNDED PRECEDING)"
+
     if ordering.block is None:
-        return rows.selectExpr("*", f"{count} {ordering.over(frame=so_far)} AS {name}")
+        return rows.selectExpr("*", f"{so_far(ordering.group_window)} AS {name}")
 
     blocked = rows.selectExpr("*", f"{ordering.block} AS block")
     block_key = [*ordering.key, "block"]
-    by_block = replace(ordering, order=("block",)).over(frame=so_far)
+    by_block = replace(ordering, order=("block",)).group_window
     carried = (
         blocked.groupBy(*block_key)
-        .agg(expr(f"{count} AS in_block"))
-        .selectExpr(*block_key, f"sum(in_block) {by_block} - in_block AS carried")
+        .agg(expr(f"count_if({condition}) AS in_block"))
+        .selectExpr(*block_key, f"sum(in_block) OVER ({by_block}) - in_block AS carried")
     )
     return blocked.join(carried, block_key).selectExpr(
-        "* EXCEPT (block, carried)",
-        f"carried + {count} {ordering.over('block', frame=so_far)} AS {name}",
+        "* EXCEPT (block, carried)", f"carried + {so_far(ordering.block_window)} AS {name}"
     )
 
 
@@ -107,6 +123,7 @@ def cutting_only_crowded_groups(
     crowded = stage(rows.groupBy(*key).count().where(f"count > {crowded_rows}"))
     if crowded.isEmpty():
         return compute(rows, uncut)
+    in_crowded = stage(rows.join(crowded, key, "left_semi").hint("rebalance"))
     return compute(rows.join(crowded, key, "left_anti"), uncut).unionByName(
-        compute(rows.join(crowded, key, "left_semi"), ordering)
+        stage(compute(in_crowded, ordering))
     )

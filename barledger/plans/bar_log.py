@@ -7,7 +7,7 @@ from pyspark.sql.functions import expr
 
 from barledger.functions.sql import struct
 from barledger.functions.times import HOUR, seconds, time_literal
-from barledger.model import BAR_COLUMNS, FETCH_ORDER, KEY, PRICES, SERIES
+from barledger.model import BAR_COLUMNS, FETCH_ORDER, KEY, LINEAGE, PRICES, SERIES
 from barledger.operators.keep_last import keep_last
 from barledger.operators.ordered import (
     CROWDED_GROUP_ROWS,
@@ -111,9 +111,9 @@ def versions(log: DataFrame, crowded_rows: int = CROWDED_GROUP_ROWS) -> DataFram
             deliveries,
             ordering,
             reach=1,
-            columns=lambda over: [
-                f"NOT content <=> lag(content) {over} AS starts_version",
-                f"lead(run_id) {over} AS next_run_id",
+            columns=lambda window: [
+                f"NOT {_CONTENT} <=> lag({_CONTENT}) OVER ({window}) AS starts_version",
+                f"lead(run_id) OVER ({window}) AS next_run_id",
             ],
         )
         return (
@@ -126,7 +126,7 @@ def versions(log: DataFrame, crowded_rows: int = CROWDED_GROUP_ROWS) -> DataFram
             )
         )
 
-    deliveries = complete_bars(log).selectExpr("*", f"{_CONTENT} AS content")
+    deliveries = complete_bars(log).selectExpr(*BAR_COLUMNS, *LINEAGE)
     return cutting_only_crowded_groups(deliveries, _DELIVERIES_OF_A_KEY, compact, crowded_rows)
 
 
@@ -137,21 +137,28 @@ def window_yield(log: DataFrame, crowded_rows: int = CROWDED_GROUP_ROWS) -> Data
     """
 
     def compare(deliveries: DataFrame, ordering: Ordering) -> DataFrame:
-        return with_neighbours(
-            deliveries, ordering, 1, lambda over: [f"prices <> lag(prices) {over} AS revised"]
+        compared = with_neighbours(
+            deliveries,
+            ordering,
+            reach=1,
+            columns=lambda window: [f"{_PRICES} <> lag({_PRICES}) OVER ({window}) AS revised"],
+        )
+        return compared.where("job = 'hourly'").selectExpr(
+            *_FETCH_FROM_NEWEST_BAR.key, "bar_time", "bar_pos", "revised"
         )
 
     def rank_times(bars: DataFrame, ordering: Ordering) -> DataFrame:
         stepped = with_neighbours(
-            bars, ordering, 1, lambda over: [f"bar_time < lag(bar_time) {over} AS is_older"]
+            bars,
+            ordering,
+            reach=1,
+            columns=lambda window: [f"bar_time < lag(bar_time) OVER ({window}) AS is_older"],
         )
         return with_running_count(stepped, ordering, "is_older", "window_depth")
 
-    deliveries = complete_bars(log).selectExpr("*", f"{_PRICES} AS prices")
+    deliveries = complete_bars(log).selectExpr(*BAR_COLUMNS, *LINEAGE, "job")
     hourly = stage(
         cutting_only_crowded_groups(deliveries, _DELIVERIES_OF_A_KEY, compare, crowded_rows)
-        .where("job = 'hourly'")
-        .selectExpr(*_FETCH_FROM_NEWEST_BAR.key, "bar_time", "bar_pos", "revised")
     )
     return (
         cutting_only_crowded_groups(hourly, _FETCH_FROM_NEWEST_BAR, rank_times, crowded_rows)

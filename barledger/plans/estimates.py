@@ -52,7 +52,7 @@ def move_quantiles(bars: DataFrame) -> DataFrame:
     """Per series, quantiles of each close divided by the one before. `bars` have unique keys."""
     closes = bars.where(is_finite_positive("close_px")).selectExpr(*SERIES, "bar_time", "close_px")
     moves = with_neighbours(
-        closes, in_time_order(*SERIES), 1, lambda over: [f"close_px / lag(close_px) {over} AS move"]
+        closes, in_time_order(*SERIES), 1, lambda window: [f"close_px / lag(close_px) OVER ({window}) AS move"]
     )
     return (
         moves.where("move IS NOT NULL")

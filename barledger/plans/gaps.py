@@ -14,7 +14,7 @@ def gaps(bars: DataFrame) -> DataFrame:
     """Consecutive hourly bars more than an hour apart, with the hours and weekday hours between."""
     times = bars.where("timeframe = '1h'").selectExpr("instrument", "bar_time")
     steps = with_neighbours(
-        times, in_time_order("instrument"), 1, lambda over: [f"lead(bar_time) {over} AS gap_end"]
+        times, in_time_order("instrument"), 1, lambda window: [f"lead(bar_time) OVER ({window}) AS gap_end"]
     )
     first_hour = f"({period_number('bar_time', HOUR)} + 1)"
     return steps.where("gap_end > bar_time + INTERVAL 1 HOUR").selectExpr(

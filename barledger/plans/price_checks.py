@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from barledger.functions.prices import is_finite, is_finite_positive, midpoint, strays_from_one
+from barledger.functions.sql import evaluated_once
 from barledger.model import PRICES, SERIES
-from barledger.operators.ordered import in_time_order, with_neighbours, with_running_count
+from barledger.operators.ordered import (
+    in_time_order,
+    values_around,
+    with_neighbours,
+    with_running_count,
+)
 from barledger.operators.reshape import one_row_per_label
 from barledger.storage.scratch import stage
 
@@ -32,23 +38,21 @@ def spikes(
     closes = bars.where(f"timeframe = '1h' AND {is_finite_positive('close_px')}").selectExpr(
         "instrument", "bar_time", "close_px"
     )
-
-    def neighbours(over: str) -> list[str]:
-        around = (
-            f"{side}(close_px, {distance}) {over}"
-            for side in ("lag", "lead")
-            for distance in range(1, reach + 1)
-        )
-        # Descending, so that the nulls from beyond the ends of the series come last.
-        return [
-            f"sort_array(array({', '.join(around)}), false) AS around",
-            f"count(*) {over[:-1]} ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING) - 1 AS n",
-        ]
-
-    median = midpoint("around[int(n DIV 2)]", "around[int((n - 1) DIV 2)]")
+    placed = with_neighbours(
+        closes,
+        in_time_order("instrument"),
+        reach,
+        lambda window: [f"{values_around('close_px', reach, window)} AS around"],
+    )
+    # A close that is near both its lowest and its highest neighbour is near their median too.
+    suspects = placed.where(
+        f"{strays_from_one('close_px / array_min(around)', tolerance)}"
+        f" OR {strays_from_one('close_px / array_max(around)', tolerance)}"
+    )
+    median = midpoint("sorted[int((size(sorted) - 1) DIV 2)]", "sorted[int(size(sorted) DIV 2)]")
     return (
-        with_neighbours(closes, in_time_order("instrument"), reach, neighbours)
-        .where(f"n >= {min_neighbours}")
+        suspects.selectExpr("*", f"{evaluated_once('sort_array(array_compact(around))')} AS sorted")
+        .where(f"size(sorted) >= {min_neighbours}")
         .selectExpr(
             "instrument",
             "bar_time",
@@ -74,9 +78,9 @@ def frozen_stretches(bars: DataFrame, min_bars: int = 6) -> DataFrame:
             closes,
             ordering,
             reach=1,
-            columns=lambda over: [
-                f"close_px <=> lag(close_px) {over} AS repeats",
-                f"close_px <=> lead(close_px) {over} AS is_repeated",
+            columns=lambda window: [
+                f"close_px <=> lag(close_px) OVER ({window}) AS repeats",
+                f"close_px <=> lead(close_px) OVER ({window}) AS is_repeated",
             ],
         ).where("repeats OR is_repeated")
     )

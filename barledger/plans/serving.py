@@ -59,7 +59,7 @@ def close_grid(bars: DataFrame) -> DataFrame:
         hourly,
         in_time_order("instrument"),
         reach=1,
-        columns=lambda over: [f"coalesce(lead(own_hour) {over} - 1, own_hour) AS last_hour"],
+        columns=lambda window: [f"coalesce(lead(own_hour) OVER ({window}) - 1, own_hour) AS last_hour"],
     )
     chunk_end = f"least(chunk + {_GRID_CHUNK_HOURS - 1}, last_hour)"
     return (

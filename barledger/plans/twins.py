@@ -60,7 +60,8 @@ def twin_groups(bars: DataFrame, min_shared: int = 10) -> DataFrame:
 
 def _shared_marks(bars: DataFrame) -> DataFrame:
     """Per instrument, each `mark` that others hold too, as its holder count, word and bit."""
-    marks = bars.where("timeframe = '1h' AND open_px <> close_px").selectExpr("instrument", *_MARK)
+    moving = bars.where("timeframe = '1h' AND bar_time IS NOT NULL AND open_px <> close_px")
+    marks = moving.selectExpr("instrument", *_MARK)
     # Marks are numbered along one of their holders, so that a shared stretch fills whole words.
     along_holder = f"OVER (PARTITION BY holder, block ORDER BY {', '.join(_MARK)})"
     shared = (

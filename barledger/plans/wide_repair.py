@@ -7,6 +7,7 @@ from barledger.model import BAR_COLUMNS, KEY, LINEAGE
 from barledger.operators.joins import join_summary
 from barledger.operators.keep_last import keep_last
 from barledger.sources.symbols import mapped, with_target_flag
+from barledger.storage.scratch import stage
 
 
 def wide_upserts(
@@ -15,10 +16,9 @@ def wide_upserts(
     """The last recovered bar per key of the target instruments, and whether the key `is_new`.
 
     Each ticker's slice of a fetch is treated like a one-ticker repair frame: rows without a
-    close are discarded, and then the slice ends at its first broken time. `flattened` is read
-    twice.
+    close are discarded, and then the slice ends at its first broken time.
     """
-    priced = flattened.where("close_px IS NOT NULL")
+    priced = stage(flattened.where("close_px IS NOT NULL").drop("time_text"))
     ticker_slice = ["fetch_id", "ticker"]
     breaks = (
         priced.where("time_broken").groupBy(*ticker_slice).agg(expr("min(row_no) AS first_break"))

@@ -8,7 +8,7 @@ from barledger.jobs.partitioned import load_partitions, refresh_weekly, upsert_h
 from barledger.model import BAR_COLUMNS
 from barledger.plans import merges
 from barledger.plans.admission import accepted_bars
-from barledger.sources.history import history_lines, no_lines, stored_bars
+from barledger.sources.history import history_bars, history_lines, history_prices, no_lines
 from barledger.sources.history_csv import HEADER, read_csv
 from barledger.sources.landing import Landing
 from barledger.storage.store import Store
@@ -62,7 +62,7 @@ def partition_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly history after it is brought up to date from the hourly bars."""
     store = Store.temporary(spark)
-    bars = stored_bars(history_lines(Landing(spark, folder)))
+    bars = history_bars(Landing(spark, folder))
     store.bars.replace(bars.selectExpr(*BAR_COLUMNS, "bigint(NULL) AS hourly_bars"))
     refresh_weekly(store)
     return store.bars.read().where("timeframe_part = '1wk'").selectExpr(*BAR_COLUMNS, "hourly_bars")
@@ -105,7 +105,7 @@ def reseed_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Per series, what overwriting the history with a fresh seed would lose, gain and change."""
     landing = Landing(spark, folder)
     seed = accepted_bars(landing, ["initial"], copies_once=False)
-    return merges.compare_with_seed(stored_bars(history_lines(landing)), seed)
+    return merges.compare_with_seed(history_prices(landing), seed)
 
 
 def _written_history(store: Store) -> DataFrame:

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from barledger.plans import audits, estimates, requests
 from barledger.sources.frames import frame_bars
 from barledger.sources.history import history_lines, usable_lines
-from barledger.sources.landed import extracts_of_job, fetches, landed_bars, payloads_once
+from barledger.sources.landed import (
+    extracts_of_job,
+    fetches,
+    landed_bars,
+    landed_bars_with_copies,
+    payloads_once,
+)
 from barledger.sources.landing import Landing
 
 
@@ -77,7 +83,7 @@ def clock_collisions(spark: SparkSession, folder: str) -> DataFrame:
 def approx_partition_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Roughly how many distinct bars and instruments the extracts hold per history partition."""
     landing = Landing(spark, folder)
-    return estimates.partition_sizes(landed_bars(landing, copies_once=False), landing["symbol_map"])
+    return estimates.partition_sizes(landed_bars_with_copies(landing), landing["symbol_map"])
 
 
 def approx_bar_age(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barledger.models.bad_bars import score_lines
 from barledger.models.calendars import trading_calendars
 from barledger.models.high_low import estimate_highs_and_lows
-from barledger.sources.history import history_lines, landed_history
+from barledger.sources.history import history_bars, history_lines, history_prices
 from barledger.sources.landing import Landing
 
 
@@ -23,10 +23,10 @@ def high_low_model(
     spark: SparkSession, folder: str, test_from: datetime = datetime(2024, 10, 18)
 ) -> DataFrame:
     """Estimates of the highs and lows that hourly bars lack."""
-    return estimate_highs_and_lows(landed_history(Landing(spark, folder)), test_from)
+    return estimate_highs_and_lows(history_prices(Landing(spark, folder)), test_from)
 
 
 def trading_calendar_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each instrument's learnt trading calendar, with its closed and its really missing hours."""
     landing = Landing(spark, folder)
-    return trading_calendars(landed_history(landing), landing["symbol_map"])
+    return trading_calendars(history_bars(landing), landing["symbol_map"])

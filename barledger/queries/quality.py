@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barledger.plans import currencies, estimates, gaps, price_checks, rollups, twins, vendor_checks
 from barledger.sources.frames import frame_bars
-from barledger.sources.history import history_lines, landed_history
+from barledger.sources.history import history_bars, history_lines, history_prices
 from barledger.sources.landed import extracts_of_job, landed_bars, of_job
 from barledger.sources.landing import Landing
 from barledger.sources.symbols import mapped
@@ -12,12 +12,12 @@ from barledger.sources.symbols import mapped
 
 def gap_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every gap in the hourly series: the ranges that a repair has to cover."""
-    return gaps.gaps(landed_history(Landing(spark, folder)))
+    return gaps.gaps(history_prices(Landing(spark, folder)))
 
 
 def missing_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly bars that are really missing, told from closed hours by each series' weekly rhythm."""
-    return gaps.missing_by_weekly_rhythm(landed_history(Landing(spark, folder)))
+    return gaps.missing_by_weekly_rhythm(history_prices(Landing(spark, folder)))
 
 
 def repair_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,33 +34,33 @@ def ohlc_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly closes that stand far from their neighbours and are likely misprints."""
-    return price_checks.spikes(landed_history(Landing(spark, folder)))
+    return price_checks.spikes(history_prices(Landing(spark, folder)))
 
 
 def frozen_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches in which a feed kept repeating one close."""
-    return price_checks.frozen_stretches(landed_history(Landing(spark, folder)))
+    return price_checks.frozen_stretches(history_prices(Landing(spark, folder)))
 
 
 def approx_move_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' usual bar-to-bar moves, as limits for checking incoming prices."""
-    return estimates.move_quantiles(landed_history(Landing(spark, folder)))
+    return estimates.move_quantiles(history_prices(Landing(spark, folder)))
 
 
 def weekly_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """The vendor's weekly bars checked against the hourly bars of the same week."""
-    return rollups.reconcile_weeks(landed_history(Landing(spark, folder)))
+    return rollups.reconcile_weeks(history_prices(Landing(spark, folder)))
 
 
 def cross_rate_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether currency pairs that form a triangle agree with each other, hour by hour."""
     landing = Landing(spark, folder)
-    return currencies.triangle_loops(landed_history(landing), landing["symbol_map"])
+    return currencies.triangle_loops(history_bars(landing), landing["symbol_map"])
 
 
 def twin_series_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of instruments that hold the same feed, through aliases or misfiled bars."""
-    return twins.twin_groups(landed_history(Landing(spark, folder)))
+    return twins.twin_groups(history_prices(Landing(spark, folder)))
 
 
 def vendor_disagreement(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,4 +81,4 @@ def adjustment_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Instruments whose repair frames come at another price level than the history."""
     landing = Landing(spark, folder)
     frames = frame_bars(of_job(landing["frame_rows"], landing["job_runs"], "repair"))
-    return vendor_checks.level_drift(landed_history(landing), mapped(frames, landing["symbol_map"]))
+    return vendor_checks.level_drift(history_bars(landing), mapped(frames, landing["symbol_map"]))

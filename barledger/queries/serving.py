@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from barledger.model import BAR_COLUMNS, PRICES
 from barledger.plans import currencies, serving
 from barledger.sources.frames import flatten_wide_frames
-from barledger.sources.history import landed_history
+from barledger.sources.history import history_bars, history_prices
 from barledger.sources.landing import Landing
 
 
 def last_n_bars(spark: SparkSession, folder: str, count: int = 100) -> DataFrame:
     """The newest bars of every series."""
-    newest = serving.newest_bars(landed_history(Landing(spark, folder)), count)
+    newest = serving.newest_bars(history_bars(Landing(spark, folder)), count)
     return newest.selectExpr(*BAR_COLUMNS, "bigint(recency) AS recency")
 
 
@@ -21,24 +21,24 @@ def trailing_period(
     spark: SparkSession, folder: str, as_of: datetime = datetime(2024, 10, 23, 12)
 ) -> DataFrame:
     """Seven days of hourly bars and five years of weekly ones, up to a wall time."""
-    return serving.trailing_bars(landed_history(Landing(spark, folder)), as_of)
+    return serving.trailing_bars(history_bars(Landing(spark, folder)), as_of)
 
 
 def history_to_utc(spark: SparkSession, folder: str) -> DataFrame:
     """The history's bars, which sit on their vendors' wall clocks, with their times in UTC."""
     landing = Landing(spark, folder)
-    return serving.on_utc_clock(landed_history(landing), landing["symbol_map"])
+    return serving.on_utc_clock(history_bars(landing), landing["symbol_map"])
 
 
 def hourly_close_grid(spark: SparkSession, folder: str) -> DataFrame:
     """All instruments on a regular hourly grid, with the last close carried across holes."""
-    return serving.close_grid(landed_history(Landing(spark, folder)))
+    return serving.close_grid(history_prices(Landing(spark, folder)))
 
 
 def currency_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every currency's worth in one anchor currency, through the shortest chain of pairs."""
     landing = Landing(spark, folder)
-    return currencies.anchor_values(landed_history(landing), landing["symbol_map"])
+    return currencies.anchor_values(history_prices(landing), landing["symbol_map"])
 
 
 def wide_frame_flatten(spark: SparkSession, folder: str) -> DataFrame:

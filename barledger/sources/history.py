@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
-from barledger.model import BAR_SCHEMA, KEY, PRICES
+from barledger.model import BAR_COLUMNS, BAR_SCHEMA, KEY, PRICES
+from barledger.operators.keep_last import keep_last
 from barledger.sources.landing import Landing
 from barledger.sources.normalise import complete_bars, normalised, with_utc_offset
 
@@ -26,21 +27,25 @@ def usable_lines(lines: DataFrame) -> DataFrame:
 
 
 def stored_bars(lines: DataFrame) -> DataFrame:
-    """The last usable line per key, with its `line_no` and `utc_offset`.
+    """The last usable line per key, whole, with the `utc_offset` it was written with."""
+    last_lines = keep_last(with_utc_offset(usable_lines(lines)), KEY, ("line_no",))
+    return last_lines.selectExpr(*BAR_COLUMNS, "line_no", "utc_offset")
 
-    Line numbers are unique, so picking each column apart still yields one whole line. It lets
-    Catalyst drop the columns that a reader does not use.
+
+def stored_prices(lines: DataFrame) -> DataFrame:
+    """The key and prices of `stored_bars`. Without text to carry, this needs no sort.
+
+    Line numbers are unique, so prices picked one by one still come from a single line.
     """
-    picked = [
-        expr(f"max_by({name}, line_no) AS {name}") for name in (*PRICES, "vendor", "utc_offset")
-    ]
-    return (
-        with_utc_offset(usable_lines(lines))
-        .groupBy(*KEY)
-        .agg(*picked, expr("max(line_no) AS line_no"))
-    )
+    picked = [expr(f"max_by({price}, line_no) AS {price}") for price in PRICES]
+    return usable_lines(lines).groupBy(*KEY).agg(*picked)
 
 
-def landed_history(landing: Landing) -> DataFrame:
+def history_bars(landing: Landing) -> DataFrame:
     """The stored bars of the landed history file."""
     return stored_bars(history_lines(landing))
+
+
+def history_prices(landing: Landing) -> DataFrame:
+    """The stored prices of the landed history file."""
+    return stored_prices(history_lines(landing))

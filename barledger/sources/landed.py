@@ -9,7 +9,10 @@ from barledger.sources.payloads import payload_bars
 
 
 def payloads_once(payloads: DataFrame) -> DataFrame:
-    """Payloads without the copies that landed again."""
+    """Payloads without the copies that landed again.
+
+    The shuffle costs a tenth of parsing, and spreads that work by text rather than by file size.
+    """
     return payloads.dropDuplicates(["fetch_id"])
 
 
@@ -24,13 +27,19 @@ def frames_once(frames: DataFrame) -> DataFrame:
 def landed_bars(landing: Landing, copies_once: bool = True, keep_empty: bool = False) -> DataFrame:
     """Every landed bar, under its vendor's ticker.
 
-    Where copies cannot change a result, `copies_once=False` saves a shuffle. See `payload_bars`
-    for `keep_empty`.
+    Where copies cannot change a result, `copies_once=False` leaves those of frame rows in and
+    saves a shuffle. See `payload_bars` for `keep_empty`.
     """
-    payloads, frames = landing["json_payloads"], landing["frame_rows"]
-    if copies_once:
-        payloads, frames = payloads_once(payloads), frames_once(frames)
-    return payload_bars(payloads, keep_empty).unionByName(frame_bars(frames))
+    payloads, frames = payloads_once(landing["json_payloads"]), landing["frame_rows"]
+    return payload_bars(payloads, keep_empty).unionByName(
+        frame_bars(frames_once(frames) if copies_once else frames)
+    )
+
+
+def landed_bars_with_copies(landing: Landing) -> DataFrame:
+    """Every landed bar as often as it landed."""
+    payloads = landing["json_payloads"].hint("rebalance")
+    return payload_bars(payloads).unionByName(frame_bars(landing["frame_rows"]))
 
 
 def of_job(extracts: DataFrame, runs: DataFrame, job: str) -> DataFrame:

@@ -9,7 +9,7 @@ from barledger import Landing
 from barledger.models.bad_bars import score_lines
 from barledger.models.high_low import estimate_highs_and_lows
 from barledger.queries.models import bad_bar_model, high_low_model, trading_calendar_model
-from barledger.sources.history import history_lines, landed_history
+from barledger.sources.history import history_lines, history_prices
 from tests.compare import rows_of
 from tests.zone import bar, hour
 
@@ -53,7 +53,7 @@ def test_the_latest_decided_review_is_the_verdict(spark, zone):
 
 
 def test_high_low_estimates_beat_the_body_without_seeing_later_wicks(spark, sample_folder):
-    bars = landed_history(Landing(spark, sample_folder)).where("timeframe = '1h'")
+    bars = history_prices(Landing(spark, sample_folder)).where("timeframe = '1h'")
     estimates = high_low_model(spark, sample_folder)
 
     def error(high: str, low: str) -> str:
@@ -74,7 +74,7 @@ def test_high_low_estimates_beat_the_body_without_seeing_later_wicks(spark, samp
 
 
 def test_high_low_estimates_make_every_dirty_bar_sound(spark, dirty_folder):
-    bars = landed_history(Landing(spark, dirty_folder)).where("timeframe = '1h'").collect()
+    bars = history_prices(Landing(spark, dirty_folder)).where("timeframe = '1h'").collect()
     estimates = {row[:2]: row for row in high_low_model(spark, dirty_folder).collect()}
     for row in bars:
         bottom, top = sorted([row.open_px, row.close_px])

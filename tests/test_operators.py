@@ -39,10 +39,10 @@ def test_keep_last_takes_whole_rows_and_equates_null_keys(spark):
 
 @pytest.mark.parametrize("reach", [1, 4])
 def test_neighbours_in_blocks_equal_a_plain_window(sequences, reach):
-    def columns(over: str) -> list[str]:
-        return [f"lag(place, {reach}) {over} AS back", f"lead(place, {reach}) {over} AS ahead"]
+    def columns(window: str) -> list[str]:
+        return [f"{side}(place, {reach}) OVER ({window}) AS {side}" for side in ("lag", "lead")]
 
-    plain = sequences.selectExpr("*", *columns("OVER (PARTITION BY key ORDER BY place)"))
+    plain = sequences.selectExpr("*", *columns("PARTITION BY key ORDER BY place"))
     assert rows_of(with_neighbours(sequences, IN_BLOCKS, reach, columns)) == rows_of(plain)
 
 
