@@ -8,6 +8,7 @@ A calendar is a set of the week's 168 hours, held as seven 24-bit masks from Mon
 2. The commonest patterns of open hours become calendars, unless a commoner calendar explains the
    pattern as itself with some hours missing.
 3. Each instrument takes the calendar that fits it best, or keeps its own hours if none does.
+   The calendars are estimated again from all their members' bars, and chosen once more.
 
 An instrument with a hole thus borrows its peers' calendar, and the hole shows as missing hours.
 """
@@ -19,6 +20,7 @@ from barledger.functions.sql import evaluated_once
 from barledger.functions.times import HOUR, period_number
 from barledger.operators.joins import join_summary
 from barledger.operators.keep_last import keep_last
+from barledger.operators.ordered import in_time_order, with_neighbours
 from barledger.plans.serving import on_utc_clock
 from barledger.storage.scratch import stage
 
@@ -28,11 +30,16 @@ _CANDIDATE_PATTERNS = 256
 # A pattern stands by itself once this many instruments with two weeks of bars have it, and this
 # share of those of the calendar that would otherwise explain it.
 _MIN_MEMBERS, _MIN_MEMBER_SHARE = 3, 0.05
-# A calendar explains an instrument that is open in at most this many of its closed hours, and
-# closed in at most this share of its open hours.
-_MAX_STRAY_HOURS, _MAX_IDLE_SHARE = 2, 0.4
+# A calendar explains an instrument whose extra and lacking hours are at most these shares of the
+# calendar's own.
+_MAX_STRAY_SHARE, _MAX_IDLE_SHARE = 0.08, 0.4
+# An hour that is lacking on this many days of the week is a daily break rather than a hole.
+_DAYS_OF_A_BREAK = 4
 # Bars get lost far more often than they appear in closed hours.
 _STRAY_COST = 5
+_MIN_UTC_SHARE = 0.75
+
+_IS_OPEN = "slot.seen > 0 AND 2 * slot.seen >= fill * slot.chances"
 
 _SESSIONS = """
     concat_ws(', ', transform(
@@ -54,13 +61,11 @@ def trading_calendars(bars: DataFrame, symbol_map: DataFrame) -> DataFrame:
     last, `missing_hours` are open hours without a bar, `closed_hours` closed ones without, and
     `stray_hours` closed ones with a bar.
     """
-    profiles = stage(_profiles(bars, symbol_map))
-    assigned = _assign(profiles, _learn_calendars(profiles))
+    assigned = _with_calendars(_hours(bars, symbol_map))
     sizes = assigned.groupBy("calendar").agg(expr("count(*) AS calendar_size"))
 
     def total(where: str, amount: str) -> str:
-        amounts = f"zip_with(slots, is_open, (slot, open) -> if({where}, {amount}, 0))"
-        return f"aggregate({amounts}, 0L, (sum, amount) -> sum + amount)"
+        return _array_sum(f"zip_with(slots, is_open, (slot, open) -> if({where}, {amount}, 0))")
 
     return (
         join_summary(assigned, sizes, ["calendar"])
@@ -71,11 +76,11 @@ def trading_calendars(bars: DataFrame, symbol_map: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "instrument",
-            "lower(lpad(hex(xxhash64(calendar)), 16, '0')) AS calendar_id",
+            "calendar_id",
             "calendar_size",
             "clock",
             f"{_SESSIONS} AS sessions",
-            f"{total('open', '1')} AS weekly_hours",
+            "weekly_hours",
             f"{total('open', 'slot.chances')} AS expected_hours",
             f"{total('open', 'slot.chances - slot.seen')} AS missing_hours",
             f"{total('NOT open', 'slot.chances - slot.seen')} AS closed_hours",
@@ -84,21 +89,65 @@ def trading_calendars(bars: DataFrame, symbol_map: DataFrame) -> DataFrame:
     )
 
 
-def _profiles(bars: DataFrame, symbol_map: DataFrame) -> DataFrame:
-    """Per instrument, its `clock`, its 168 `slots` and masks of its `open` and `closed` hours."""
-    hours = (
-        on_utc_clock(bars.where("timeframe = '1h'"), symbol_map)
+def outages(bars: DataFrame, symbol_map: DataFrame) -> DataFrame:
+    """The gaps between consecutive hourly bars that span hours in which the calendar is open."""
+    hours = stage(_hours(bars, symbol_map))
+    gaps = with_neighbours(
+        hours,
+        in_time_order("instrument"),
+        reach=1,
+        columns=lambda window: [f"lead(struct(bar_time, wall, utc)) OVER ({window}) AS next"],
+    ).where("next.wall > wall + 1")
+
+    def open_before(hour: str) -> str:
+        passed = f"int(least(greatest({hour} % 168 - day * 24, 0), 24))"
+        per_day = f"transform(calendar, (mask, day) -> bit_count(mask % shiftleft(1, {passed})))"
+        return f"({hour} DIV 168 * weekly_hours + {_array_sum(per_day)})"
+
+    return (
+        gaps.join(_with_calendars(hours), "instrument")
         .selectExpr(
-            "instrument",
-            f"{period_number('bar_time', HOUR)} AS wall",
-            f"{period_number('utc_time', HOUR)} AS utc",
+            "*",
+            "coalesce(if(clock = 'utc', utc, NULL), wall + shift) + 1 AS first_hour",
+            "coalesce(if(clock = 'utc', next.utc, NULL), next.wall + shift) AS end_hour",
         )
         .selectExpr(
             "instrument",
-            "stack(2, true, utc, 0L, false, wall, utc - wall) AS (on_utc, hour, to_utc)",
+            "calendar_id",
+            "bar_time AS gap_start",
+            "next.bar_time AS gap_end",
+            f"{open_before('end_hour')} - {open_before('first_hour')} AS missing_hours",
+            "end_hour - first_hour - missing_hours AS closed_hours",
         )
-        .where("hour IS NOT NULL")
+        .where("missing_hours > 0")
     )
+
+
+def _hours(bars: DataFrame, symbol_map: DataFrame) -> DataFrame:
+    """Each hourly bar's hour number on its `wall` clock and, if that is known, in `utc`."""
+    return on_utc_clock(bars.where("timeframe = '1h'"), symbol_map).selectExpr(
+        "instrument",
+        "bar_time",
+        f"{period_number('bar_time', HOUR)} AS wall",
+        f"{period_number('utc_time', HOUR)} AS utc",
+    )
+
+
+def _with_calendars(hours: DataFrame) -> DataFrame:
+    profiles = stage(_profiles(hours))
+    calendars = _pooled(_assign(profiles, _common_patterns(profiles)))
+    return _assign(profiles, calendars).selectExpr(
+        "*",
+        "lower(lpad(hex(xxhash64(calendar)), 16, '0')) AS calendar_id",
+        f"{_array_sum('transform(calendar, mask -> bit_count(mask))')} AS weekly_hours",
+    )
+
+
+def _profiles(bar_hours: DataFrame) -> DataFrame:
+    """Per instrument, its `clock`, its 168 `slots` and masks of its `open` and `closed` hours."""
+    hours = bar_hours.selectExpr(
+        "instrument", "stack(2, true, utc, 0L, false, wall, utc - wall) AS (on_utc, hour, to_utc)"
+    ).where("hour IS NOT NULL")
     latest_shift = "max_by(to_utc, if(to_utc IS NULL, NULL, {hour})) AS to_utc"
     per_clock = (
         hours.groupBy("instrument", "on_utc", expr("hour % 168 AS slot"))
@@ -118,6 +167,7 @@ def _profiles(bars: DataFrame, symbol_map: DataFrame) -> DataFrame:
         .selectExpr(
             "instrument",
             "on_utc",
+            "coalesce(to_utc, 0) AS shift",
             "CASE WHEN on_utc THEN 'utc' WHEN to_utc IS NULL THEN 'unknown' ELSE 'local' END"
             " AS clock",
             """
@@ -129,28 +179,46 @@ def _profiles(bars: DataFrame, symbol_map: DataFrame) -> DataFrame:
             """,
         )
     )
-    # The bars, each weighted by how reliably its hour of the week has one.
-    sharpness = """
-        aggregate(slots, 0L, (sum, s) -> sum + 100 * s.seen * s.seen DIV greatest(s.chances, 1))
-    """
-    return keep_last(per_clock, ["instrument"], (sharpness, "on_utc")).selectExpr(
+    scored = per_clock.selectExpr(
+        "*",
+        f"{_array_sum('slots.seen')} AS bars",
+        f"{_usual_fill('slots')} AS fill",
+    )
+    # The blur grows when a session's edge is spread over two hours, and hardly with lost bars.
+    # UTC wins a near tie, unless it is unknown for many bars.
+    blur = "bars * (2 - fill) - if(on_utc, 0.5, 0)"
+    candidates = scored.selectExpr(
+        "*", f"bars >= {_MIN_UTC_SHARE} * max(bars) OVER (PARTITION BY instrument) AS covers"
+    )
+    return keep_last(candidates, ["instrument"], ("covers", f"-({blur})", "on_utc")).selectExpr(
         "instrument",
         "clock",
+        "shift",
         "slots",
-        f"{_day_masks('slot.seen > 0 AND 2 * slot.seen >= slot.chances')} AS open",
-        f"{_day_masks('2 * slot.seen < slot.chances')} AS closed",
+        f"{_day_masks(_IS_OPEN)} AS open",
+        f"{_day_masks(f'slot.chances > 0 AND NOT ({_IS_OPEN})')} AS closed",
         "array_min(slots.chances) >= 2 AS is_seasoned",
     )
 
 
+def _usual_fill(slots: str) -> str:
+    """How often the average bar's hour of the week has a bar."""
+    weighted = f"aggregate({slots}, 0D, (sum, s) -> sum + s.seen / greatest(s.chances, 1) * s.seen)"
+    return f"{weighted} / {_array_sum(f'{slots}.seen')}"
+
+
+def _array_sum(numbers: str) -> str:
+    return f"aggregate({numbers}, 0L, (sum, number) -> sum + number)"
+
+
 def _day_masks(test: str) -> str:
     bits = f"(slot, hour) -> if({test}, shiftleft(1, hour), 0)"
     hours = f"transform(slice(slots, day * 24 + 1, 24), {bits})"
     return f"transform(sequence(0, 6), day -> aggregate({hours}, 0, (mask, bit) -> mask | bit))"
 
 
-def _learn_calendars(profiles: DataFrame) -> list[Calendar]:
-    """The shared calendars, commonest first."""
+def _common_patterns(profiles: DataFrame) -> list[Calendar]:
+    """The first guess at the shared calendars, commonest first."""
     patterns = (
         profiles.groupBy("open")
         .agg(expr("count_if(is_seasoned) AS seasoned"), expr("count(*) AS members"))
@@ -169,13 +237,35 @@ def _absorbs(calendar: Row, pattern: Row) -> bool:
         return False
     days = list(zip(calendar.open, pattern.open, strict=True))
     stray = sum((own & ~shared).bit_count() for shared, own in days)
-    idle = sum((shared & ~own).bit_count() for shared, own in days)
+    idle_days = [sum((shared & ~own) >> hour & 1 for shared, own in days) for hour in range(24)]
     hours = sum(shared.bit_count() for shared, _ in days)
-    return stray <= _MAX_STRAY_HOURS and idle <= _MAX_IDLE_SHARE * hours
+    return (
+        stray <= _MAX_STRAY_SHARE * hours
+        and sum(idle_days) <= _MAX_IDLE_SHARE * hours
+        and max(idle_days) < _DAYS_OF_A_BREAK
+    )
+
+
+def _pooled(assigned: DataFrame) -> list[Calendar]:
+    """Each shared calendar as its members' bars show it when taken together, commonest first."""
+    slots = (
+        assigned.where("shared IS NOT NULL")
+        .selectExpr("shared", "posexplode(slots) AS (place, slot)")
+        .groupBy("shared", "place")
+        .agg(
+            expr("count(*) AS members"),
+            expr("struct(place, sum(slot.seen) AS seen, sum(slot.chances) AS chances) AS slot"),
+        )
+        .groupBy("shared", "members")
+        .agg(expr("sort_array(collect_list(slot)) AS slots"))
+        .selectExpr("*", f"{_usual_fill('slots')} AS fill")
+    )
+    calendars = slots.selectExpr("members", _day_masks(_IS_OPEN)).collect()
+    return [days for _, days in sorted(calendars, reverse=True)]
 
 
 def _assign(profiles: DataFrame, calendars: list[Calendar]) -> DataFrame:
-    """Add the `calendar` with the least misfit; of equal ones, the commoner."""
+    """Add the `shared` calendar with the least misfit, if any, and the resulting `calendar`."""
 
     def hours(mask: str) -> str:
         return " + ".join(f"bit_count({mask.format(day=day)})" for day in range(7))
@@ -190,7 +280,12 @@ def _assign(profiles: DataFrame, calendars: list[Calendar]) -> DataFrame:
                 rank AS rank,
                 days AS days))
     """
-    explains = f"fit.stray <= {_MAX_STRAY_HOURS} AND fit.idle <= {_MAX_IDLE_SHARE} * fit.hours"
+    explains = (
+        f"fit.stray <= {_MAX_STRAY_SHARE} * fit.hours"
+        f" AND fit.idle <= {_MAX_IDLE_SHARE} * fit.hours"
+    )
     ranked = f"struct({_STRAY_COST} * fit.stray + fit.idle, fit.rank, fit.days AS days)"
     best = f"array_min(transform(filter({fits}, fit -> {explains}), fit -> {ranked})).days"
-    return profiles.selectExpr("*", f"{evaluated_once(f'coalesce({best}, open)')} AS calendar")
+    return profiles.selectExpr("*", f"{evaluated_once(best)} AS shared").selectExpr(
+        "*", "coalesce(shared, open) AS calendar"
+    )

@@ -19,13 +19,6 @@ from barledger.sources.symbols import mapped, with_target_flag
 
 LOG_COLUMNS = (*BAR_COLUMNS, "run_id", "job", "fetch_id", "bar_pos", "landed_at")
 
-# A repair discards frame rows without a close before it looks at their times.
-_BREAKS_FETCH = """
-    CASE WHEN job = 'initial' THEN time_broken
-         WHEN job = 'repair' AND vendor = 'framefeed' THEN time_broken AND close_px IS NOT NULL
-         ELSE time_broken OR price_broken END
-"""
-
 _FAULT = """
     CASE WHEN payload_fault IS NOT NULL THEN payload_fault
          WHEN time_broken THEN 'broken_time'
@@ -56,26 +49,13 @@ def judged_bars(
     options are those of `landed_bars`.
     """
     runs = landing["job_runs"].where(f"job IN ({', '.join(map(repr, jobs or JOBS))})")
-    how = "inner" if jobs else "left"
-
-    # A payload is a single row, so its bars are a bounded group, and they already lie together.
-    payloads = payloads_once(landing["json_payloads"].join(runs, "run_id", how))
-    from_payloads = payload_bars(payloads, keep_empty).selectExpr(
-        "*", f"min(if({_BREAKS_FETCH}, bar_pos, NULL)) OVER (PARTITION BY fetch_id) AS first_break"
-    )
-
-    # A frame fetch may have any number of rows, so only its broken ones are brought together.
-    frames = landing["frame_rows"].join(runs, "run_id", how)
-    with_copies = frame_bars(frames)
-    breaks = (
-        with_copies.where(f"time_broken AND {_BREAKS_FETCH}")
-        .groupBy("fetch_id")
-        .agg(expr("min(bar_pos) AS first_break"))
+    payloads, frames = landing["json_payloads"], landing["frame_rows"]
+    if jobs:
+        payloads, frames = (rows.join(runs, "run_id", "left_semi") for rows in (payloads, frames))
+    bars = _payload_bars_with_break(payloads, runs, keep_empty).unionByName(
+        _frame_bars_with_break(frames, runs, copies_once)
     )
-    rows = frame_bars(frames_once(frames)) if copies_once else with_copies
-    from_frames = join_summary(rows, breaks, ["fetch_id"], "left")
-
-    return from_payloads.unionByName(from_frames).selectExpr("*", f"{_FAULT} AS fault")
+    return bars.selectExpr("*", f"{_FAULT} AS fault")
 
 
 def for_eligible_instruments(judged: DataFrame, landing: Landing) -> DataFrame:
@@ -118,5 +98,33 @@ def with_instruments(decided: DataFrame, landing: Landing) -> DataFrame:
     return decided.join(routes, accepted_for, "left")
 
 
+def _payload_bars_with_break(payloads: DataFrame, runs: DataFrame, keep_empty: bool) -> DataFrame:
+    # A payload is a single row, so its bars are a bounded group, and they already lie together.
+    breaks = "time_broken OR price_broken AND job <> 'initial'"
+    bars = payload_bars(payloads_once(payloads.join(runs, "run_id", "left")), keep_empty)
+    return bars.selectExpr(
+        "*", f"min(if({breaks}, bar_pos, NULL)) OVER (PARTITION BY fetch_id) AS first_break"
+    )
+
+
+def _frame_bars_with_break(frames: DataFrame, runs: DataFrame, copies_once: bool) -> DataFrame:
+    # A frame fetch may have any number of rows, so only its broken ones are brought together.
+    with_copies = frame_bars(frames)
+    breaks = (
+        with_copies.where("time_broken")
+        .groupBy("fetch_id")
+        .agg(
+            expr("min(bar_pos) AS first_broken"),
+            expr("min(bar_pos) FILTER (WHERE close_px IS NOT NULL) AS first_broken_with_close"),
+        )
+    )
+    bars = frame_bars(frames_once(frames)) if copies_once else with_copies
+    # A repair discards frame rows without a close before it looks at their times.
+    return join_summary(bars.join(runs, "run_id", "left"), breaks, ["fetch_id"], "left").selectExpr(
+        "* EXCEPT (first_broken, first_broken_with_close)",
+        "if(job = 'repair', first_broken_with_close, first_broken) AS first_break",
+    )
+
+
 def _routes(landing: Landing) -> DataFrame:
     return with_target_flag(landing["symbol_map"], landing["hourly_targets"])

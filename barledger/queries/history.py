@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barledger.jobs.csv import export_csv
 from barledger.jobs.history import repair, repair_from_wide_frames, replay, seed, update_hourly
 from barledger.jobs.partitioned import load_partitions, refresh_weekly, upsert_hourly, upsert_report
-from barledger.model import BAR_COLUMNS
+from barledger.model import BAR_COLUMNS, IS_COMPLETE
 from barledger.plans import merges
 from barledger.plans.admission import accepted_bars
 from barledger.sources.history import history_bars, history_lines, history_prices, no_lines
@@ -37,6 +37,13 @@ def backfill_repair(spark: SparkSession, folder: str) -> DataFrame:
     return merges.merge_repair(history_lines(landing), accepted_bars(landing, ["repair"]))
 
 
+def careful_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The history after a repair in which only complete bars may replace stored ones."""
+    landing = Landing(spark, folder)
+    recovered = accepted_bars(landing, ["repair"], copies_once=False).where(IS_COMPLETE)
+    return merges.merge_repair(history_lines(landing), recovered)
+
+
 def run_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The history that results from applying every run in order, starting from none."""
     store = Store.temporary(spark)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barledger.models.bad_bars import score_lines
-from barledger.models.calendars import trading_calendars
+from barledger.models.calendars import outages, trading_calendars
 from barledger.models.high_low import estimate_highs_and_lows
 from barledger.sources.history import history_bars, history_lines, history_prices
 from barledger.sources.landing import Landing
@@ -30,3 +30,9 @@ def trading_calendar_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each instrument's learnt trading calendar, with its closed and its really missing hours."""
     landing = Landing(spark, folder)
     return trading_calendars(history_bars(landing), landing["symbol_map"])
+
+
+def session_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """The gaps that fall in open hours of the learnt calendars, and so are worth a repair."""
+    landing = Landing(spark, folder)
+    return outages(history_bars(landing), landing["symbol_map"])

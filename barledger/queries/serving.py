@@ -4,11 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barledger.model import BAR_COLUMNS, PRICES
+from barledger.model import BAR_COLUMNS, LINEAGE, PRICES
 from barledger.plans import currencies, serving
 from barledger.sources.frames import flatten_wide_frames
 from barledger.sources.history import history_bars, history_prices
+from barledger.sources.landed import landed_bars
 from barledger.sources.landing import Landing
+from barledger.sources.symbols import mapped
 
 
 def last_n_bars(spark: SparkSession, folder: str, count: int = 100) -> DataFrame:
@@ -41,6 +43,14 @@ def currency_values(spark: SparkSession, folder: str) -> DataFrame:
     return currencies.anchor_values(history_prices(landing), landing["symbol_map"])
 
 
+def normalised_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Both vendors' landed bars in one schema under their instruments, before any job's rules."""
+    landing = Landing(spark, folder)
+    return mapped(landed_bars(landing), landing["symbol_map"]).selectExpr(
+        *BAR_COLUMNS, *LINEAGE, "time_broken", "price_broken"
+    )
+
+
 def wide_frame_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """Many-ticker frames with two-level headers, as one row per ticker and time."""
     return flatten_wide_frames(Landing(spark, folder)["wide_frames"]).selectExpr(

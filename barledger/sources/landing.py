@@ -2,10 +2,9 @@
 
 from typing import Self
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from barledger.storage.files import Folder
-
 _PRICES = "open_px DOUBLE, high_px DOUBLE, low_px DOUBLE, close_px DOUBLE"
 
 # Only the columns that the jobs use; a frame's adjusted close and volume are never read.
@@ -56,9 +55,7 @@ class Landing:
         self._given = tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = self._given.get(name)
-        if rows is None:
-            rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._existing_path(name))
+        rows = self._given[name] if name in self._given else self._read(name)
         return self._of_chosen_runs(rows) if name in _TABLES_WITH_RUNS else rows
 
     def path(self, name: str) -> str:
@@ -66,8 +63,7 @@ class Landing:
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """An extract table as a stream of the files that land in it."""
-        self._existing_path(name)
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream.schema(self._read(name).schema)
         # Written as a pattern, the path may name a single file as well as a folder.
         pattern = f"{self.folder}/{{{name}.parquet}}"
         return self._of_chosen_runs(
@@ -81,11 +77,13 @@ class Landing:
         given = self._given | tables
         return type(self)(self.spark, self.folder, self.first_run, self.last_run, **given)
 
-    def _existing_path(self, name: str) -> str:
-        path = self.path(name)
-        if not Folder(self.spark, path).exists():
-            raise FileNotFoundError(f"the landing zone has no {path}")
-        return path
+    def _read(self, name: str) -> DataFrame:
+        try:
+            return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                raise FileNotFoundError(f"the landing zone has no {self.path(name)}") from error
+            raise
 
     def _of_chosen_runs(self, rows: DataFrame) -> DataFrame:
         if self.first_run is not None:

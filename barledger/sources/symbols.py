@@ -21,11 +21,13 @@ def mapped(bars: DataFrame, symbol_map: DataFrame) -> DataFrame:
 
 
 def with_target_flag(symbol_map: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add `is_target`: whether the instrument's hourly frames are wanted."""
-    listed = targets.selectExpr("instrument", "true AS listed").distinct()
-    return symbol_map.join(listed, "instrument", "left").selectExpr(
-        "* EXCEPT (listed)", "listed IS NOT NULL AS is_target"
-    )
+    """Add `is_target`: whether the instrument's hourly frames are wanted.
+
+    Unlike an outer join, a semi and an anti join leave Spark a true idea of the map's size.
+    """
+    names = targets.distinct()
+    listed = symbol_map.join(names, "instrument", "left_semi").selectExpr("*", "true AS is_target")
+    return listed.union(symbol_map.join(names, "instrument", "left_anti").selectExpr("*", "false"))
 
 
 def clocks(symbol_map: DataFrame) -> DataFrame:

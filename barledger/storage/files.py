@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -46,13 +47,22 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was written by another job")
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def create_temporary(self) -> Callable[[], None]:
+        """Create the folder, which must be new, and return a function that removes it again.
+
+        At the latest it is removed when the application ends.
+        """
         if self.exists():
             raise FileExistsError(self._root.toString())
         self._fs.mkdirs(self._root)
         self._fs.deleteOnExit(self._root)
 
+        def remove() -> None:
+            self._fs.cancelDeleteOnExit(self._root)
+            self._fs.delete(self._root, True)
+
+        return remove
+
     def _child(self, name: str):
         return self._path_class(self._root, name)
 

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +13,26 @@ from barledger.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path that all executors can reach. It lasts until the application ends."""
-    return f"{_own_folder(_shared_root(spark))}/{label}-{uuid.uuid4().hex}"
+    """A new path that all executors can reach. It lasts as long as the scope or application."""
+    parent = _scope.get() or _own_folder(_shared_root(spark))
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space used within the block at its end, as a long-running job must."""
+    path = scratch_path(spark, "scope")
+    remove = Folder(spark, path).create_temporary()
+    token = _scope.set(path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        remove()
 
 
 def stage(rows: DataFrame) -> DataFrame:

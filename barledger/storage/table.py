@@ -3,7 +3,6 @@
 from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
 from pyspark.sql.types import StructType
 
 from barledger.operators.joins import without_keys
@@ -30,8 +29,8 @@ class Table:
         self.spark = spark
         self.path = path
         self.partition_by = dict(partition_by or {})
-        self.sort_by = sort_by
         self.versions = Versions(spark, path)
+        self._layout = [*self.partition_by, *sort_by]
 
     @property
     def version(self) -> int:
@@ -114,12 +113,16 @@ class Table:
     def upsert(self, rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> set[str]:
         """Merge rows with unique keys. The last by `order` wins, and on a tie the new row.
 
-        The partition columns must follow from the key.
+        The partition and sort columns must follow from the key. A key has at most two rows, so
+        none is hot, and one range shuffle serves both the merge and the layout of the files.
         """
 
         def keep_later(held: DataFrame, new: DataFrame) -> DataFrame:
             both = held.unionByName(new.selectExpr("*", "true AS is_new"), allowMissingColumns=True)
-            return keep_last(both, key, (*order, "is_new")).drop("is_new")
+            if self.partition_by:
+                both = self._with_partition_columns(both).repartitionByRange(*self._layout)
+            same_key = list(dict.fromkeys([*self._layout, *key]))
+            return keep_last(both, same_key, (*order, "is_new")).drop("is_new")
 
         return self.merge(rows, keep_later)
 
@@ -133,12 +136,15 @@ class Table:
         folder = self.versions.new_folder()
         if self.partition_by:
             # Sorted by range, a small partition gets one file and a large one many tasks.
-            derived = {name: expr(value) for name, value in self.partition_by.items()}
-            rows = rows.withColumns(derived).orderBy(*self.partition_by, *self.sort_by)
+            rows = self._with_partition_columns(rows).orderBy(*self._layout)
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.versions.data_path}/{folder}")
         written = self._partition_folders(folder)
         self.versions.publish(kept + written, schema=rows.schema.jsonValue(), **notes)
 
+    def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
+        lacking = [name for name in self.partition_by if name not in rows.columns]
+        return rows.selectExpr("*", *(f"{self.partition_by[name]} AS {name}" for name in lacking))
+
     def _partition_folders(self, folder: str) -> list[str]:
         pattern = "/".join([folder, *(f"{name}=*" for name in self.partition_by)])
         return Folder(self.spark, self.versions.data_path).glob(pattern)

@@ -8,12 +8,14 @@ together they lose and double nothing.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from barledger.sources.landing import Landing
 from barledger.sources.payloads import allow_repeated_names
+from barledger.storage.scratch import scratch_scope
 
 EXTRACT_TABLES = ("json_payloads", "frame_rows")
 
@@ -46,16 +48,18 @@ def follow(
     """
     allow_repeated_names(landing.spark)
     streams = {name: landing.stream(name, pace.files_per_batch) for name in tables}
-    stream, *others = (rows.selectExpr("*", f"'{name}' AS origin") for name, rows in streams.items())
-    for other in others:
-        stream = stream.unionByName(other, allowMissingColumns=True)
+    stream = reduce(
+        lambda left, right: left.unionByName(right, allowMissingColumns=True),
+        (rows.selectExpr("*", f"'{name}' AS origin") for name, rows in streams.items()),
+    )
 
     def split(batch: DataFrame, _batch_id: int) -> None:
         extracts = {
             name: batch.where(f"origin = '{name}'").selectExpr(*rows.columns)
             for name, rows in streams.items()
         }
-        on_batch(landing.with_tables(**extracts))
+        with scratch_scope(landing.spark):
+            on_batch(landing.with_tables(**extracts))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)

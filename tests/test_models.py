@@ -8,7 +8,12 @@ from pyspark.sql.functions import expr
 from barledger import Landing
 from barledger.models.bad_bars import score_lines
 from barledger.models.high_low import estimate_highs_and_lows
-from barledger.queries.models import bad_bar_model, high_low_model, trading_calendar_model
+from barledger.queries.models import (
+    bad_bar_model,
+    high_low_model,
+    session_outages,
+    trading_calendar_model,
+)
 from barledger.sources.history import history_lines, history_prices
 from tests.compare import rows_of
 from tests.zone import bar, hour
@@ -111,16 +116,21 @@ def test_planted_calendars_are_recovered_and_an_outage_is_no_closure(spark, zone
         zone.lines(name, *map(bar, local))
 
     for number, clock_zone in enumerate(["UTC", "UTC", "Australia/Sydney", "Asia/Tokyo"]):
-        add(f"share{number}", "America/New_York", exchange)
-        add(f"pair{number}", clock_zone, weekdays)
+        add(f"share {number}", "America/New_York", exchange)
+        add(f"pair {number}", clock_zone, weekdays)
     add("coin", "UTC", lambda instant: True)
     one_week_less_a_day = [instant for instant in instants[:168] if instant.day != 3]
     add("pair with outage", "UTC", weekdays, one_week_less_a_day, lost=0)
 
-    found = {row.instrument: row for row in trading_calendar_model(spark, zone.land()).collect()}
-    groups = {(name[:4], row.calendar_id, row.calendar_size) for name, row in found.items()}
-    assert sorted((kind, size) for kind, _, size in groups) == [("coin", 1), ("pair", 5), ("shar", 4)]
-    assert found["share0"].sessions == "Mon 14-21, Tue 14-21, Wed 14-21, Thu 14-21, Fri 14-21"
-    assert (found["share0"].clock, found["pair2"].clock) == ("local", "utc")
+    folder = zone.land()
+    found = {row.instrument: row for row in trading_calendar_model(spark, folder).collect()}
+    groups = {(name.split()[0], row.calendar_size, row.calendar_id) for name, row in found.items()}
+    assert [group[:2] for group in sorted(groups)] == [("coin", 1), ("pair", 5), ("share", 4)]
+    assert found["share 0"].sessions == "Mon 14-21, Tue 14-21, Wed 14-21, Thu 14-21, Fri 14-21"
+    assert (found["share 0"].clock, found["pair 2"].clock) == ("local", "utc")
     outage = found["pair with outage"]
     assert (outage.missing_hours, outage.closed_hours, outage.stray_hours) == (24, 48, 0)
+
+    gaps = session_outages(spark, folder).collect()
+    for name, row in found.items():
+        assert sum(gap.missing_hours for gap in gaps if gap.instrument == name) == row.missing_hours

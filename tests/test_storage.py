@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from barledger.storage.scratch import scratch_path, stage
+from barledger.storage.scratch import scratch_path, scratch_scope, stage
 from barledger.storage.table import Table
 from tests.compare import rows_of
 from tests.stops import Stop, stop_before_publishing
@@ -76,3 +76,12 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "stage")
+
+
+def test_a_scope_frees_only_what_was_staged_within_it(spark):
+    outside = stage(spark.range(3))
+    with scratch_scope(spark):
+        files = [Path(file.removeprefix("file://")) for file in stage(outside).inputFiles()]
+        assert all(file.exists() for file in files)
+    assert files and not any(file.exists() for file in files)
+    assert outside.count() == 3
