@@ -85,7 +85,7 @@ def _partition(args):
 
 def _upsert(args):
     """Merge the hourly runs into the partitions that they touch."""
-    partitioned.upsert_hourly(args.landing, args.store)
+    partitioned.upsert_hourly(args.landing, args.store, args.with_repairs)
 
 
 def _refresh_weekly(args):
@@ -186,7 +186,8 @@ def _parser() -> argparse.ArgumentParser:
     add("replay", _replay, "landing", "store")
 
     add("partition", _partition, "landing", "store")
-    add("upsert", _upsert, "landing", "store")
+    upsert = add("upsert", _upsert, "landing", "store")
+    upsert.add_argument("--with-repairs", action="store_true", help="take repair runs too")
     add("refresh-weekly", _refresh_weekly, "store")
 
     add("log", _log, "landing", "store")

@@ -22,14 +22,16 @@ def load_partitions(lines: DataFrame, store: Store) -> None:
     store.bars.replace(clean_history(lines))
 
 
-def upsert_hourly(landing: Landing, store: Store) -> DataFrame:
+def upsert_hourly(landing: Landing, store: Store, with_repairs: bool = False) -> DataFrame:
     """Merge the hourly runs into the partitioned history, and return the bars that they offered.
 
     Bars are stored with their lineage. A fetch that is merged late, or again, therefore never
-    replaces one that comes after it in fetch order.
+    replaces one that comes after it in fetch order. `with_repairs` also takes the repair runs'
+    bars, of which this table can hold only the complete ones.
     """
     store.bars.require()
-    delta = accepted_bars(landing, ["hourly"], copies_once=False)
+    jobs = ["hourly", "repair"] if with_repairs else ["hourly"]
+    delta = accepted_bars(landing, jobs, copies_once=False)
     offered = stage(last_deliveries(delta).selectExpr(*BAR_COLUMNS, *LINEAGE))
     store.bars.upsert(offered, KEY, FETCH_ORDER)
     return offered

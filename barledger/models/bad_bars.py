@@ -10,7 +10,6 @@ from datetime import datetime
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
 
 from barledger.functions.prices import is_finite_positive
 from barledger.functions.times import time_literal

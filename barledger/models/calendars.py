@@ -1,111 +1,95 @@
-"""Learning shared trading calendars from the hours in which instruments have bars.
+"""Learning shared trading calendars. A calendar is the set of the week's slots that are open.
 
-A calendar is a set of the week's 168 hours, held as seven 24-bit masks from Monday on, in UTC.
-
-1. Each instrument gets a profile: for every hour of the week, how often it came round and how
-   often it had a bar. Sessions follow either UTC or the local clock through summer time, so both
-   are profiled and the sharper one is kept.
-2. The commonest patterns of open hours become calendars, unless a commoner calendar explains the
-   pattern as itself with some hours missing.
-3. Each instrument takes the calendar that fits it best, or keeps its own hours if none does.
-   The calendars are estimated again from all their members' bars, and chosen once more.
+1. The commonest sets of open slots become calendars, unless a commoner calendar explains the set
+   as itself with a hole.
+2. Each instrument takes the calendar that fits it best, or keeps its own slots if none does.
+3. The calendars are estimated again from all their members' bars, and chosen once more.
 
 An instrument with a hole thus borrows its peers' calendar, and the hole shows as missing hours.
 """
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.functions import expr
 
 from barledger.functions.sql import evaluated_once
-from barledger.functions.times import HOUR, period_number
+from barledger.models.weekly_profiles import (
+    SLOTS,
+    bar_hours,
+    slot_sum,
+    weekly_profiles,
+    with_open_slots,
+)
 from barledger.operators.joins import join_summary
-from barledger.operators.keep_last import keep_last
-from barledger.operators.ordered import in_time_order, with_neighbours
-from barledger.plans.serving import on_utc_clock
+from barledger.operators.ordered import in_time_order, with_next
 from barledger.storage.scratch import stage
 
 Calendar = list[int]
 
-_CANDIDATE_PATTERNS = 256
-# A pattern stands by itself once this many instruments with two weeks of bars have it, and this
-# share of those of the calendar that would otherwise explain it.
-_MIN_MEMBERS, _MIN_MEMBER_SHARE = 3, 0.05
-# A calendar explains an instrument whose extra and lacking hours are at most these shares of the
-# calendar's own.
-_MAX_STRAY_SHARE, _MAX_IDLE_SHARE = 0.08, 0.4
-# An hour that is lacking on this many days of the week is a daily break rather than a hole.
-_DAYS_OF_A_BREAK = 4
-# Bars get lost far more often than they appear in closed hours.
+_MAX_SHARED_CALENDARS = 256
+
+# A calendar explains an instrument whose extra (stray) and lacking (idle) slots are at most these
+# shares of its own. Bars get lost far more often than they appear in closed hours.
+_MAX_STRAY_SHARE = 0.08
+_MAX_IDLE_SHARE = 0.4
 _STRAY_COST = 5
-_MIN_UTC_SHARE = 0.75
 
-_IS_OPEN = "slot.seen > 0 AND 2 * slot.seen >= fill * slot.chances"
+# A set of slots is a calendar of its own, even if another explains it, once enough instruments
+# with two weeks of bars have it, or if it lacks the same hour on several days.
+_MIN_MEMBERS = 3
+_MIN_MEMBER_SHARE = 0.05
+_DAYS_OF_A_BREAK = 4
 
+# A calendar as text, such as "Mon 07-16, Tue 07-16".
 _SESSIONS = """
-    concat_ws(', ', transform(
-        filter(sequence(0, 167), slot ->
-            is_open[slot] AND (slot % 24 = 0 OR NOT is_open[slot - 1])),
-        start -> format_string('%s %02d-%02d',
-            array('Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat', 'Sun')[int(start DIV 24)],
-            start % 24,
-            start % 24 - 1 + array_position(
-                array_append(slice(is_open, start + 1, 24 - start % 24), false), false))))
+    concat_ws(', ', zip_with(
+        filter(calendar, slot -> slot % 24 = 0 OR NOT array_contains(calendar, slot - 1)),
+        filter(calendar, slot -> slot % 24 = 23 OR NOT array_contains(calendar, slot + 1)),
+        (opening, closing) -> format_string('%s %02d-%02d',
+            array('Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat', 'Sun')[int(opening DIV 24)],
+            opening % 24, closing % 24 + 1)))
 """
 
 
 def trading_calendars(bars: DataFrame, symbol_map: DataFrame) -> DataFrame:
     """One row per instrument with hourly bars: its calendar, and its hours sorted by it.
 
-    `sessions` are in UTC as of the instrument's newest bar, and `clock` tells whether they move
-    with local summer time; with an 'unknown' clock they are wall times. From the first bar to the
-    last, `missing_hours` are open hours without a bar, `closed_hours` closed ones without, and
+    `sessions` are in UTC; see `weekly_profiles` for `clock`. From the first bar to the last,
+    `missing_hours` are open hours without a bar, `closed_hours` closed ones without, and
     `stray_hours` closed ones with a bar.
     """
-    assigned = _with_calendars(_hours(bars, symbol_map))
-    sizes = assigned.groupBy("calendar").agg(expr("count(*) AS calendar_size"))
-
-    def total(where: str, amount: str) -> str:
-        return _array_sum(f"zip_with(slots, is_open, (slot, open) -> if({where}, {amount}, 0))")
-
-    return (
-        join_summary(assigned, sizes, ["calendar"])
-        .selectExpr(
-            "*",
-            "transform(slots, (_, slot) -> getbit(calendar[int(slot DIV 24)], slot % 24) = 1)"
-            " AS is_open",
-        )
-        .selectExpr(
-            "instrument",
-            "calendar_id",
-            "calendar_size",
-            "clock",
-            f"{_SESSIONS} AS sessions",
-            "weekly_hours",
-            f"{total('open', 'slot.chances')} AS expected_hours",
-            f"{total('open', 'slot.chances - slot.seen')} AS missing_hours",
-            f"{total('NOT open', 'slot.chances - slot.seen')} AS closed_hours",
-            f"{total('NOT open', 'slot.seen')} AS stray_hours",
-        )
+    assigned = _with_calendars(bar_hours(bars, symbol_map))
+    sizes = assigned.groupBy("calendar_id").agg(expr("count(*) AS calendar_size"))
+    is_open = "array_contains(calendar, s.slot)"
+    is_closed = f"NOT {is_open}"
+    return join_summary(assigned, sizes, ["calendar_id"]).selectExpr(
+        "instrument",
+        "calendar_id",
+        "calendar_size",
+        "clock",
+        f"{_SESSIONS} AS sessions",
+        "size(calendar) AS weekly_hours",
+        f"{slot_sum('s.chances', is_open)} AS expected_hours",
+        f"{slot_sum('s.chances - s.seen', is_open)} AS missing_hours",
+        f"{slot_sum('s.chances - s.seen', is_closed)} AS closed_hours",
+        f"{slot_sum('s.seen', is_closed)} AS stray_hours",
     )
 
 
 def outages(bars: DataFrame, symbol_map: DataFrame) -> DataFrame:
     """The gaps between consecutive hourly bars that span hours in which the calendar is open."""
-    hours = stage(_hours(bars, symbol_map))
-    gaps = with_neighbours(
-        hours,
-        in_time_order("instrument"),
-        reach=1,
-        columns=lambda window: [f"lead(struct(bar_time, wall, utc)) OVER ({window}) AS next"],
-    ).where("next.wall > wall + 1")
+    hours = stage(bar_hours(bars, symbol_map))
+    steps = with_next(hours, in_time_order("instrument"), "struct(bar_time, wall, utc)", "next")
 
-    def open_before(hour: str) -> str:
-        passed = f"int(least(greatest({hour} % 168 - day * 24, 0), 24))"
-        per_day = f"transform(calendar, (mask, day) -> bit_count(mask % shiftleft(1, {passed})))"
-        return f"({hour} DIV 168 * weekly_hours + {_array_sum(per_day)})"
+    def open_hours_before(hour: str) -> str:
+        this_week = f"size(filter(calendar, slot -> slot < {hour} % {SLOTS}))"
+        return f"({hour} DIV {SLOTS} * size(calendar) + {this_week})"
 
+    missing = f"{open_hours_before('end_hour')} - {open_hours_before('first_hour')}"
     return (
-        gaps.join(_with_calendars(hours), "instrument")
+        steps.where("next.wall > wall + 1")
+        .join(_with_calendars(hours), "instrument")
         .selectExpr(
             "*",
             "coalesce(if(clock = 'utc', utc, NULL), wall + shift) + 1 AS first_hour",
@@ -116,114 +100,29 @@ def outages(bars: DataFrame, symbol_map: DataFrame) -> DataFrame:
             "calendar_id",
             "bar_time AS gap_start",
             "next.bar_time AS gap_end",
-            f"{open_before('end_hour')} - {open_before('first_hour')} AS missing_hours",
+            f"{missing} AS missing_hours",
             "end_hour - first_hour - missing_hours AS closed_hours",
         )
         .where("missing_hours > 0")
     )
 
 
-def _hours(bars: DataFrame, symbol_map: DataFrame) -> DataFrame:
-    """Each hourly bar's hour number on its `wall` clock and, if that is known, in `utc`."""
-    return on_utc_clock(bars.where("timeframe = '1h'"), symbol_map).selectExpr(
-        "instrument",
-        "bar_time",
-        f"{period_number('bar_time', HOUR)} AS wall",
-        f"{period_number('utc_time', HOUR)} AS utc",
-    )
-
-
 def _with_calendars(hours: DataFrame) -> DataFrame:
-    profiles = stage(_profiles(hours))
-    calendars = _pooled(_assign(profiles, _common_patterns(profiles)))
-    return _assign(profiles, calendars).selectExpr(
-        "*",
-        "lower(lpad(hex(xxhash64(calendar)), 16, '0')) AS calendar_id",
-        f"{_array_sum('transform(calendar, mask -> bit_count(mask))')} AS weekly_hours",
-    )
-
-
-def _profiles(bar_hours: DataFrame) -> DataFrame:
-    """Per instrument, its `clock`, its 168 `slots` and masks of its `open` and `closed` hours."""
-    hours = bar_hours.selectExpr(
-        "instrument", "stack(2, true, utc, 0L, false, wall, utc - wall) AS (on_utc, hour, to_utc)"
-    ).where("hour IS NOT NULL")
-    latest_shift = "max_by(to_utc, if(to_utc IS NULL, NULL, {hour})) AS to_utc"
-    per_clock = (
-        hours.groupBy("instrument", "on_utc", expr("hour % 168 AS slot"))
-        .agg(
-            expr("count(DISTINCT hour) AS seen"),
-            expr("min(hour) AS first"),
-            expr("max(hour) AS last"),
-            expr(latest_shift.format(hour="hour")),
-        )
-        .groupBy("instrument", "on_utc")
-        .agg(
-            expr("map_from_entries(collect_list(struct(slot, seen))) AS seen"),
-            expr("min(first) AS first"),
-            expr("max(last) AS last"),
-            expr(latest_shift.format(hour="last")),
-        )
-        .selectExpr(
-            "instrument",
-            "on_utc",
-            "coalesce(to_utc, 0) AS shift",
-            "CASE WHEN on_utc THEN 'utc' WHEN to_utc IS NULL THEN 'unknown' ELSE 'local' END"
-            " AS clock",
-            """
-            transform(
-                transform(sequence(0, 167), slot -> pmod(slot - coalesce(to_utc, 0), 168)),
-                slot -> struct(coalesce(try_element_at(seen, slot), 0) AS seen,
-                               (last - slot) DIV 168 - (first - 1 - slot) DIV 168 AS chances)
-            ) AS slots
-            """,
-        )
-    )
-    scored = per_clock.selectExpr(
-        "*",
-        f"{_array_sum('slots.seen')} AS bars",
-        f"{_usual_fill('slots')} AS fill",
-    )
-    # The blur grows when a session's edge is spread over two hours, and hardly with lost bars.
-    # UTC wins a near tie, unless it is unknown for many bars.
-    blur = "bars * (2 - fill) - if(on_utc, 0.5, 0)"
-    candidates = scored.selectExpr(
-        "*", f"bars >= {_MIN_UTC_SHARE} * max(bars) OVER (PARTITION BY instrument) AS covers"
-    )
-    return keep_last(candidates, ["instrument"], ("covers", f"-({blur})", "on_utc")).selectExpr(
-        "instrument",
-        "clock",
-        "shift",
-        "slots",
-        f"{_day_masks(_IS_OPEN)} AS open",
-        f"{_day_masks(f'slot.chances > 0 AND NOT ({_IS_OPEN})')} AS closed",
-        "array_min(slots.chances) >= 2 AS is_seasoned",
-    )
-
-
-def _usual_fill(slots: str) -> str:
-    """How often the average bar's hour of the week has a bar."""
-    weighted = f"aggregate({slots}, 0D, (sum, s) -> sum + s.seen / greatest(s.chances, 1) * s.seen)"
-    return f"{weighted} / {_array_sum(f'{slots}.seen')}"
-
-
-def _array_sum(numbers: str) -> str:
-    return f"aggregate({numbers}, 0L, (sum, number) -> sum + number)"
-
-
-def _day_masks(test: str) -> str:
-    bits = f"(slot, hour) -> if({test}, shiftleft(1, hour), 0)"
-    hours = f"transform(slice(slots, day * 24 + 1, 24), {bits})"
-    return f"transform(sequence(0, 6), day -> aggregate({hours}, 0, (mask, bit) -> mask | bit))"
+    profiles = stage(weekly_profiles(hours))
+    first_choice = _assign(profiles, _common_patterns(profiles))
+    return _assign(profiles, _pooled_calendars(first_choice))
 
 
 def _common_patterns(profiles: DataFrame) -> list[Calendar]:
     """The first guess at the shared calendars, commonest first."""
     patterns = (
         profiles.groupBy("open")
-        .agg(expr("count_if(is_seasoned) AS seasoned"), expr("count(*) AS members"))
+        .agg(
+            expr("count_if(array_min(slots.chances) >= 2) AS seasoned"),
+            expr("count(*) AS members"),
+        )
         .orderBy("seasoned", "members", "open", ascending=False)
-        .take(_CANDIDATE_PATTERNS)
+        .take(_MAX_SHARED_CALENDARS)
     )
     chosen: list[Row] = []
     for pattern in patterns:
@@ -233,59 +132,49 @@ def _common_patterns(profiles: DataFrame) -> list[Calendar]:
 
 
 def _absorbs(calendar: Row, pattern: Row) -> bool:
-    if pattern.seasoned >= max(_MIN_MEMBERS, _MIN_MEMBER_SHARE * calendar.seasoned):
-        return False
-    days = list(zip(calendar.open, pattern.open, strict=True))
-    stray = sum((own & ~shared).bit_count() for shared, own in days)
-    idle_days = [sum((shared & ~own) >> hour & 1 for shared, own in days) for hour in range(24)]
-    hours = sum(shared.bit_count() for shared, _ in days)
+    shared, own = set(calendar.open), set(pattern.open)
+    idle_days_per_hour = Counter(slot % 24 for slot in shared - own)
     return (
-        stray <= _MAX_STRAY_SHARE * hours
-        and sum(idle_days) <= _MAX_IDLE_SHARE * hours
-        and max(idle_days) < _DAYS_OF_A_BREAK
+        len(own - shared) <= _MAX_STRAY_SHARE * len(shared)
+        and len(shared - own) <= _MAX_IDLE_SHARE * len(shared)
+        and pattern.seasoned < max(_MIN_MEMBERS, _MIN_MEMBER_SHARE * calendar.seasoned)
+        and all(days < _DAYS_OF_A_BREAK for days in idle_days_per_hour.values())
     )
 
 
-def _pooled(assigned: DataFrame) -> list[Calendar]:
+def _pooled_calendars(assigned: DataFrame) -> list[Calendar]:
     """Each shared calendar as its members' bars show it when taken together, commonest first."""
-    slots = (
+    pooled = (
         assigned.where("shared IS NOT NULL")
-        .selectExpr("shared", "posexplode(slots) AS (place, slot)")
-        .groupBy("shared", "place")
+        .selectExpr("calendar_id", "inline(slots)")
+        .groupBy("calendar_id", "slot")
         .agg(
-            expr("count(*) AS members"),
-            expr("struct(place, sum(slot.seen) AS seen, sum(slot.chances) AS chances) AS slot"),
+            expr("count(*) AS members"), expr("sum(seen) AS seen"), expr("sum(chances) AS chances")
         )
-        .groupBy("shared", "members")
-        .agg(expr("sort_array(collect_list(slot)) AS slots"))
-        .selectExpr("*", f"{_usual_fill('slots')} AS fill")
+        .groupBy("calendar_id", "members")
+        .agg(expr("sort_array(collect_list(struct(slot, seen, chances))) AS slots"))
     )
-    calendars = slots.selectExpr("members", _day_masks(_IS_OPEN)).collect()
-    return [days for _, days in sorted(calendars, reverse=True)]
+    calendars = with_open_slots(pooled).select("members", "open").collect()
+    return [calendar.open for calendar in sorted(calendars, reverse=True)]
 
 
 def _assign(profiles: DataFrame, calendars: list[Calendar]) -> DataFrame:
     """Add the `shared` calendar with the least misfit, if any, and the resulting `calendar`."""
-
-    def hours(mask: str) -> str:
-        return " + ".join(f"bit_count({mask.format(day=day)})" for day in range(7))
-
     fits = f"""
-        transform(
-            from_json('{calendars}', 'ARRAY<ARRAY<INT>>'),
-            (days, rank) -> struct(
-                {hours("open[{day}] & ~days[{day}]")} AS stray,
-                {hours("closed[{day}] & days[{day}]")} AS idle,
-                {hours("days[{day}]")} AS hours,
-                rank AS rank,
-                days AS days))
+        transform(from_json('{calendars}', 'ARRAY<ARRAY<INT>>'), (hours, rank) -> struct(
+            size(array_except(open, hours)) AS stray,
+            size(array_intersect(closed, hours)) AS idle,
+            rank AS rank,
+            hours AS hours))
     """
     explains = (
-        f"fit.stray <= {_MAX_STRAY_SHARE} * fit.hours"
-        f" AND fit.idle <= {_MAX_IDLE_SHARE} * fit.hours"
+        f"fit.stray <= {_MAX_STRAY_SHARE} * size(fit.hours)"
+        f" AND fit.idle <= {_MAX_IDLE_SHARE} * size(fit.hours)"
     )
-    ranked = f"struct({_STRAY_COST} * fit.stray + fit.idle, fit.rank, fit.days AS days)"
-    best = f"array_min(transform(filter({fits}, fit -> {explains}), fit -> {ranked})).days"
+    ranked = f"struct({_STRAY_COST} * fit.stray + fit.idle, fit.rank, fit.hours AS hours)"
+    best = f"array_min(transform(filter({fits}, fit -> {explains}), fit -> {ranked})).hours"
     return profiles.selectExpr("*", f"{evaluated_once(best)} AS shared").selectExpr(
-        "*", "coalesce(shared, open) AS calendar"
+        "*",
+        "coalesce(shared, open) AS calendar",
+        "format_string('%016x', xxhash64(calendar)) AS calendar_id",
     )

@@ -72,6 +72,16 @@ def with_neighbours(
     return inner.union(near_cuts).drop("block", "is_inner")
 
 
+def with_previous(rows: DataFrame, ordering: Ordering, value: str, name: str) -> DataFrame:
+    """Add a value of the row before; null for a group's first row."""
+    return with_neighbours(rows, ordering, 1, lambda by: [f"lag({value}) OVER ({by}) AS {name}"])
+
+
+def with_next(rows: DataFrame, ordering: Ordering, value: str, name: str) -> DataFrame:
+    """Add a value of the row after; null for a group's last row."""
+    return with_neighbours(rows, ordering, 1, lambda by: [f"lead({value}) OVER ({by}) AS {name}"])
+
+
 def values_around(column: str, reach: int, window: str) -> str:
     """An array of a column in the `reach` rows on either side; null beyond the group's ends."""
     values = (

@@ -88,7 +88,7 @@ def with_rejection_reason(judged: DataFrame, landing: Landing) -> DataFrame:
 
 
 def with_instruments(decided: DataFrame, landing: Landing) -> DataFrame:
-    """Each bar without a `reason` once per eligible `instrument`; a rejected one once, with null."""
+    """Each accepted bar once per eligible `instrument`, and each rejected one once, with null."""
     routes = _routes(landing).selectExpr(
         "instrument", "is_target", "vendor AS route_vendor", "ticker AS route_ticker"
     )

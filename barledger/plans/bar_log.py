@@ -15,6 +15,7 @@ from barledger.operators.ordered import (
     Ordering,
     cutting_only_crowded_groups,
     with_neighbours,
+    with_previous,
     with_running_count,
 )
 from barledger.plans.merges import last_deliveries
@@ -137,24 +138,14 @@ def window_yield(log: DataFrame, crowded_rows: int = CROWDED_GROUP_ROWS) -> Data
     """
 
     def compare(deliveries: DataFrame, ordering: Ordering) -> DataFrame:
-        compared = with_neighbours(
-            deliveries,
-            ordering,
-            reach=1,
-            columns=lambda window: [f"{_PRICES} <> lag({_PRICES}) OVER ({window}) AS revised"],
-        )
+        compared = with_previous(deliveries, ordering, _PRICES, "earlier")
         return compared.where("job = 'hourly'").selectExpr(
-            *_FETCH_FROM_NEWEST_BAR.key, "bar_time", "bar_pos", "revised"
+            *_FETCH_FROM_NEWEST_BAR.key, "bar_time", "bar_pos", f"earlier <> {_PRICES} AS revised"
         )
 
     def rank_times(bars: DataFrame, ordering: Ordering) -> DataFrame:
-        stepped = with_neighbours(
-            bars,
-            ordering,
-            reach=1,
-            columns=lambda window: [f"bar_time < lag(bar_time) OVER ({window}) AS is_older"],
-        )
-        return with_running_count(stepped, ordering, "is_older", "window_depth")
+        stepped = with_previous(bars, ordering, "bar_time", "newer_time")
+        return with_running_count(stepped, ordering, "bar_time < newer_time", "window_depth")
 
     deliveries = complete_bars(log).selectExpr(*BAR_COLUMNS, *LINEAGE, "job")
     hourly = stage(

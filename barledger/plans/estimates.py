@@ -1,13 +1,13 @@
 """Sketch-based sizing figures. Sketches merge, so each task sends on a fixed amount per group."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import expr
 
 from barledger.functions.prices import is_finite_positive
 from barledger.functions.sql import evaluated_once
 from barledger.functions.times import month_label, seconds
 from barledger.model import SERIES
-from barledger.operators.ordered import in_time_order, with_neighbours
+from barledger.operators.ordered import in_time_order, with_previous
 from barledger.sources.normalise import with_utc_offset
 from barledger.sources.symbols import INSTANT, clocks, mapped
 
@@ -51,17 +51,16 @@ def bar_ages(landed: DataFrame, symbol_map: DataFrame, runs: DataFrame) -> DataF
 def move_quantiles(bars: DataFrame) -> DataFrame:
     """Per series, quantiles of each close divided by the one before. `bars` have unique keys."""
     closes = bars.where(is_finite_positive("close_px")).selectExpr(*SERIES, "bar_time", "close_px")
-    moves = with_neighbours(
-        closes, in_time_order(*SERIES), 1, lambda window: [f"close_px / lag(close_px) OVER ({window}) AS move"]
-    )
     return (
-        moves.where("move IS NOT NULL")
+        with_previous(closes, in_time_order(*SERIES), "close_px", "previous_px")
+        .where("previous_px IS NOT NULL")
+        .selectExpr("*", "close_px / previous_px AS move")
         .groupBy(*SERIES)
         .agg(expr("count(*) AS moves"), *_quantiles("move", (1, 50, 99)))
     )
 
 
-def _quantiles(column: str, percents: tuple[int, ...]) -> list:
+def _quantiles(column: str, percents: tuple[int, ...]) -> list[Column]:
     # Equal aggregate calls share one sketch, which also keeps the quantiles in order.
     levels = ", ".join(str(percent / 100) for percent in percents)
     sketch = f"percentile_approx({column}, array({levels}), {_QUANTILE_ACCURACY})"

@@ -5,7 +5,7 @@ from pyspark.sql.functions import expr
 
 from barledger.functions.times import DAY, HOUR, WEEK, period_number, seconds, time_at
 from barledger.operators.joins import join_summary
-from barledger.operators.ordered import in_time_order, with_neighbours
+from barledger.operators.ordered import in_time_order, with_next
 from barledger.sources.normalise import complete_bars
 from barledger.storage.scratch import stage
 
@@ -13,9 +13,7 @@ from barledger.storage.scratch import stage
 def gaps(bars: DataFrame) -> DataFrame:
     """Consecutive hourly bars more than an hour apart, with the hours and weekday hours between."""
     times = bars.where("timeframe = '1h'").selectExpr("instrument", "bar_time")
-    steps = with_neighbours(
-        times, in_time_order("instrument"), 1, lambda window: [f"lead(bar_time) OVER ({window}) AS gap_end"]
-    )
+    steps = with_next(times, in_time_order("instrument"), "bar_time", "gap_end")
     first_hour = f"({period_number('bar_time', HOUR)} + 1)"
     return steps.where("gap_end > bar_time + INTERVAL 1 HOUR").selectExpr(
         "instrument",

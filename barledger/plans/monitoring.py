@@ -57,13 +57,13 @@ def daily_spells(payloads: DataFrame, frames: DataFrame) -> DataFrame:
     A sign is an hourly fetch with a bar. No silence fits within a day, so the signs in between
     do not matter.
     """
-    landings = (
-        envelopes(payloads)
-        .selectExpr("'jsonfeed' AS vendor", "ticker", "landed_at", "payload_fault IS NULL AS is_sign")
-        .union(frames.selectExpr("'framefeed'", "ticker", "landed_at", "timeframe = '1h'"))
+    from_payloads = envelopes(payloads).selectExpr(
+        "'jsonfeed' AS vendor", "ticker", "landed_at", "payload_fault IS NULL AS is_sign"
     )
+    from_frames = frames.selectExpr("'framefeed'", "ticker", "landed_at", "timeframe = '1h'")
     return (
-        landings.groupBy("vendor", "ticker", expr("CAST(landed_at AS DATE) AS landed_day"))
+        from_payloads.union(from_frames)
+        .groupBy("vendor", "ticker", expr("CAST(landed_at AS DATE) AS landed_day"))
         .agg(
             expr("min(landed_at) FILTER (WHERE is_sign) AS first_sign"),
             expr("max(landed_at) FILTER (WHERE is_sign) AS last_sign"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from barledger.functions.times import HOUR, month_label, period_number, time_at, time_literal
 from barledger.model import BAR_COLUMNS, SERIES
 from barledger.operators.keep_last import last_rows
-from barledger.operators.ordered import in_time_order, with_neighbours
+from barledger.operators.ordered import in_time_order, with_next
 from barledger.sources.symbols import INSTANT, clocks
 
 TRAILING_PERIODS = {"1h": "7 DAYS", "1wk": "5 YEARS"}
@@ -55,11 +55,8 @@ def close_grid(bars: DataFrame) -> DataFrame:
     hourly = bars.where("timeframe = '1h'").selectExpr(
         "instrument", "bar_time", "close_px", f"{period_number('bar_time', HOUR)} AS own_hour"
     )
-    spans = with_neighbours(
-        hourly,
-        in_time_order("instrument"),
-        reach=1,
-        columns=lambda window: [f"coalesce(lead(own_hour) OVER ({window}) - 1, own_hour) AS last_hour"],
+    spans = with_next(hourly, in_time_order("instrument"), "own_hour", "next_hour").selectExpr(
+        "*", "coalesce(next_hour - 1, own_hour) AS last_hour"
     )
     chunk_end = f"least(chunk + {_GRID_CHUNK_HOURS - 1}, last_hour)"
     return (

@@ -91,10 +91,8 @@ def level_drift(stored: DataFrame, repair_frames: DataFrame, tolerance: float =
 
 
 def _at_both_vendors(symbol_map: DataFrame) -> DataFrame:
-    counterparts = symbol_map.selectExpr(
-        "instrument",
-        "CASE vendor WHEN 'jsonfeed' THEN 'framefeed' WHEN 'framefeed' THEN 'jsonfeed' END AS vendor",
-    )
+    other = "CASE vendor WHEN 'jsonfeed' THEN 'framefeed' WHEN 'framefeed' THEN 'jsonfeed' END"
+    counterparts = symbol_map.selectExpr("instrument", f"{other} AS vendor")
     return symbol_map.join(counterparts, ["instrument", "vendor"], "left_semi")
 
 

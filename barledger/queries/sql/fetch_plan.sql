@@ -1,4 +1,5 @@
-SELECT unnest(['initial', 'hourly', 'repair']) AS job, instrument, vendor, '1h' AS timeframe, ticker,
+SELECT unnest(['initial', 'hourly', 'repair']) AS job,
+       instrument, vendor, '1h' AS timeframe, ticker,
        unnest([5000, 24, 100]) AS bar_count, NULL::VARCHAR AS lookback
 FROM symbol_map WHERE vendor = 'jsonfeed'
 UNION ALL

@@ -4,7 +4,8 @@ SELECT vendor, window_depth,
        count(*) FILTER (earlier IS NOT DISTINCT FROM prices) AS unchanged_bars
 FROM (SELECT *,
              lag(prices)
-                 OVER (PARTITION BY instrument, timeframe, bar_time ORDER BY fetch_order) AS earlier,
+                 OVER (PARTITION BY instrument, timeframe, bar_time ORDER BY fetch_order)
+                 AS earlier,
              dense_rank()
                  OVER (PARTITION BY vendor, fetch_id, instrument ORDER BY bar_time DESC) - 1
                  AS window_depth

@@ -9,5 +9,6 @@ FROM (SELECT line_no, unnest([
 WHERE problem IS NOT NULL
 UNION ALL
 SELECT line_no, 'superseded',
-       max(line_no) OVER (PARTITION BY instrument, timeframe, date_trunc('second', bar_time)) AS winner
+       max(line_no)
+           OVER (PARTITION BY instrument, timeframe, date_trunc('second', bar_time)) AS winner
 FROM lines WHERE complete QUALIFY line_no < winner

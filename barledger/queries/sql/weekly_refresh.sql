@@ -8,7 +8,8 @@ WITH weekly AS (
     FROM stored_bars h
     WHERE h.timeframe = '1h'
       AND NOT EXISTS (SELECT 1 FROM weekly w
-                      WHERE w.instrument = h.instrument AND date_trunc('week', w.bar_time) > h.bar_time)
+                      WHERE w.instrument = h.instrument
+                        AND date_trunc('week', w.bar_time) > h.bar_time)
     GROUP BY 1, instrument
 )
 SELECT * FROM derived

@@ -8,7 +8,8 @@ FROM (SELECT *, wall_time - INTERVAL 2 DAY AS back, wall_time + INTERVAL 2 DAY A
              timezone(clock_zone, timezone('UTC', back)) - back AS earlier,
              timezone(clock_zone, timezone('UTC', ahead)) - ahead AS later
       FROM (SELECT name AS clock_zone, date_trunc('second', bar_time) AS wall_time
-            FROM (SELECT clock_zone, bar_time FROM landed_bars JOIN symbol_map USING (vendor, ticker)
+            FROM (SELECT clock_zone, bar_time
+                  FROM landed_bars JOIN symbol_map USING (vendor, ticker)
                   UNION
                   SELECT clock_zone, bar_time FROM lines JOIN symbol_map USING (vendor, instrument))
             JOIN pg_timezone_names() ON name = clock_zone

@@ -10,7 +10,7 @@ from barledger.plans.monitoring import (
     joined_spells,
     silences,
 )
-from barledger.sources.landed import landed_bars
+from barledger.sources.landed import landed_bars, payloads_once
 from barledger.sources.landing import Landing
 from barledger.storage.scratch import stage
 from barledger.storage.store import Store
@@ -38,7 +38,7 @@ def stream_silence_alerts(landing: Landing, store: Store, pace: Pace = CATCH_UP)
     """
 
     def update(new: Landing) -> None:
-        spells = daily_spells(new["json_payloads"], new["frame_rows"])
+        spells = daily_spells(payloads_once(new["json_payloads"]), new["frame_rows"])
         if store.live_spells.exists():
             spells = spells.unionByName(store.live_spells.read())
         store.live_spells.replace(joined_spells(spells))

@@ -36,6 +36,16 @@ def test_a_stopped_upsert_loses_nothing_and_a_rerun_finishes_it(spark, zone, sto
     assert untouched and store.bars.read(HOURLY_SEPTEMBER).inputFiles() == untouched
 
 
+def test_a_repair_merged_late_heals_a_gap_but_yields_to_later_runs(spark, zone, store):
+    zone.frame(zone.run(1, "repair"), "G=F", bar(hour(0), 1), bar(hour(1), 1))
+    zone.frame(zone.run(2, "hourly"), "G=F", bar(hour(1), 2))
+    landing = Landing(spark, zone.land())
+    load_partitions(history_lines(landing), store)
+    upsert_hourly(landing, store)
+    upsert_hourly(landing.of_runs(1, 1), store, with_repairs=True)
+    assert rows_of(store.bars.read(), "bar_time", "close_px") == [(hour(0), 1), (hour(1), 2)]
+
+
 def test_odd_timeframes_get_partitions_of_their_own(spark, zone, store):
     timeframes = [None, "", "../x", "1H", "1h", "__HIVE_DEFAULT_PARTITION__", "é" * 300]
     for timeframe in timeframes:
@@ -78,5 +88,6 @@ def test_rollback_leaves_what_a_rebuild_without_the_runs_gives(spark, zone, stor
 
     actions = roll_back(log, spark.sql("SELECT 2L AS run_id"), store)
     assert rows_of(actions, "undo_action", "close_px") == [("delete", None), ("restore", 1)]
-    assert rows_of(store.bars.read(), *REBUILT_COLUMNS) == rows_of(rebuild(log.where("run_id <> 2")))
+    rebuilt = rebuild(log.where("run_id <> 2"))
+    assert rows_of(store.bars.read(), *REBUILT_COLUMNS) == rows_of(rebuilt)
     assert store.bars.read(HOURLY_SEPTEMBER).inputFiles() == []
