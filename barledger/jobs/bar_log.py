@@ -16,7 +16,8 @@ def append_to_log(landing: Landing, store: Store) -> DataFrame:
     Loading a run again adds only what has landed for it since.
     """
     accepted = accepted_bars(landing).selectExpr(*LOG_COLUMNS)
-    store.bar_log.append_new(accepted, ("run_id", "vendor", "fetch_id", "bar_pos", "instrument"))
+    delivery = ("run_id", "vendor", "fetch_id", "bar_pos", "instrument")
+    store.bar_log.append_new(accepted, delivery, made_from=landing["job_runs"])
     return store.bar_log.read()
 
 

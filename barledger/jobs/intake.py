@@ -12,11 +12,14 @@ from barledger.plans.admission import (
     with_rejection_reason,
 )
 from barledger.sources.answer_files import READERS
+from barledger.sources.landed import fetches
 from barledger.sources.landing import Landing
 from barledger.sources.payloads import rejected_payloads
 from barledger.storage.scratch import stage
 from barledger.storage.store import Store
 
+PAYLOAD_KEY = ("run_id", "fetch_id")
+
 _RAW_TEXTS = ("time_text", *(f"{field}_text" for field in PRICE_FIELDS))
 _LANDED_BAR = ("run_id", "vendor", "fetch_id", "bar_pos")
 
@@ -50,13 +53,13 @@ def take_in(landing: Landing, store: Store, jobs: Sequence[str]) -> DataFrame:
 def quarantine_bars(landing: Landing, store: Store) -> None:
     """Add every landed bar that no job accepts to the quarantine, with its raw values."""
     decided = with_rejection_reason(judged_bars(landing, jobs=None), landing)
-    store.rejected_bars.append_new(_quarantine_rows(decided), _LANDED_BAR)
+    store.rejected_bars.append_new(_quarantine_rows(decided), _LANDED_BAR, fetches(landing))
 
 
 def quarantine_payloads(landing: Landing, store: Store) -> None:
     """Add every payload that gives no bars to the quarantine, with its raw body."""
-    rejected = rejected_payloads(landing["json_payloads"])
-    store.rejected_payloads.append_new(rejected, ("run_id", "fetch_id"))
+    payloads = landing["json_payloads"]
+    store.rejected_payloads.append_new(rejected_payloads(payloads), PAYLOAD_KEY, payloads)
 
 
 def _quarantine_rows(decided: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ A line is described by how far its prices stand from each other and from its nei
 of the neighbours' usual range. That makes one random forest fit all instruments.
 """
 
-import math
 from datetime import datetime
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -25,6 +24,7 @@ _REACH = 3
 _DEFAULT_RANGE = 0.003
 _LEAST_RANGE = 0.0002
 _LABELS_PER_TASK = 100_000
+_MIN_TASKS = 4
 
 
 def _in_ranges(distance: str) -> str:
@@ -81,7 +81,7 @@ def score_lines(lines: DataFrame, reviews: DataFrame, test_from: datetime) -> Da
         examples.where("fold = 'train'").selectExpr("count(*)", "count_if(label)").first()
     )
     if 0 < bad < labels:
-        scored = _forest_scores(examples, math.ceil(labels / _LABELS_PER_TASK))
+        scored = _forest_scores(examples, max(_MIN_TASKS, labels // _LABELS_PER_TASK))
     else:
         scored = examples.selectExpr(
             "*", "greatest(features[0], tanh(array_max(features) / 4)) AS score"

@@ -81,6 +81,7 @@ def outages(bars: DataFrame, symbol_map: DataFrame) -> DataFrame:
     """The gaps between consecutive hourly bars that span hours in which the calendar is open."""
     hours = stage(bar_hours(bars, symbol_map))
     steps = with_next(hours, in_time_order("instrument"), "struct(bar_time, wall, utc)", "next")
+    calendars = _with_calendars(hours).drop("slots", "open", "closed", "shared")
 
     def open_hours_before(hour: str) -> str:
         this_week = f"size(filter(calendar, slot -> slot < {hour} % {SLOTS}))"
@@ -88,8 +89,7 @@ def outages(bars: DataFrame, symbol_map: DataFrame) -> DataFrame:
 
     missing = f"{open_hours_before('end_hour')} - {open_hours_before('first_hour')}"
     return (
-        steps.where("next.wall > wall + 1")
-        .join(_with_calendars(hours), "instrument")
+        join_summary(steps.where("next.wall > wall + 1"), calendars, ["instrument"])
         .selectExpr(
             "*",
             "coalesce(if(clock = 'utc', utc, NULL), wall + shift) + 1 AS first_hour",

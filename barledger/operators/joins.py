@@ -11,13 +11,17 @@ from barledger.storage.scratch import stage
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: list[str] | Column, how: str = "inner"
 ) -> DataFrame:
-    """Join rows to an aggregate that was grouped by the join key.
+    """Join rows to a smaller summary, which is broadcast only if it is under the threshold.
 
     Spark sizes an aggregate by its input, and adaptive execution cannot split a hot key in a
-    join that reuses the aggregate's partitioning. So a summary that Spark would not broadcast is
-    staged first. Its real size then decides between a broadcast and a join that can be split.
+    join that reuses the aggregate's partitioning. So a summary that looks too large is staged.
+    Its real size then decides between a broadcast and a shuffle join that can be split.
     """
-    return rows.join(summary if _is_under_broadcast_threshold(summary) else stage(summary), on, how)
+    if not _is_under_broadcast_threshold(summary):
+        summary = stage(summary)
+    if _is_under_broadcast_threshold(summary):
+        summary = summary.hint("broadcast")
+    return rows.join(summary, on, how)
 
 
 def without_keys(rows: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The order in which the history is written."""
+"""How rows are laid out over tasks."""
 
 from collections.abc import Sequence
 
@@ -9,3 +9,8 @@ from pyspark.sql.functions import expr
 def sorted_nulls_last(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort over all partitions. With a unique order, a hot series spreads over many of them."""
     return rows.orderBy(*(expr(part).asc_nulls_last() for part in order))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are few bytes but much work, which Spark would pack into one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))

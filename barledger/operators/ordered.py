@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from barledger.functions.times import WEEK, period_number
+from barledger.operators.layout import spread
 from barledger.storage.scratch import stage
 
 # With one row per second at most, a block holds up to 2.4 million rows, and the 300 years of
@@ -54,6 +55,14 @@ def with_neighbours(
     """
     if ordering.block is None:
         return rows.selectExpr("*", *columns(ordering.group_window))
+    inner, near_cuts = neighbours_in_two_parts(rows, ordering, reach, columns)
+    return inner.union(near_cuts)
+
+
+def neighbours_in_two_parts(
+    rows: DataFrame, ordering: Ordering, reach: int, columns: Callable[[str], Sequence[str]]
+) -> tuple[DataFrame, DataFrame]:
+    """`with_neighbours` as the rows whose neighbours are in their own block, and the others."""
     in_block = ordering.block_window
 
     def surrounded_by(count: int) -> str:
@@ -69,7 +78,7 @@ def with_neighbours(
         .selectExpr("* EXCEPT (is_deep)", *columns(ordering.group_window))
         .where("NOT is_inner")
     )
-    return inner.union(near_cuts).drop("block", "is_inner")
+    return inner.drop("block", "is_inner"), near_cuts.drop("block", "is_inner")
 
 
 def with_previous(rows: DataFrame, ordering: Ordering, value: str, name: str) -> DataFrame:
@@ -112,7 +121,7 @@ def with_running_count(rows: DataFrame, ordering: Ordering, condition: str, name
         .agg(expr(f"count_if({condition}) AS in_block"))
         .selectExpr(*block_key, f"sum(in_block) OVER ({by_block}) - in_block AS carried")
     )
-    return blocked.join(carried, block_key).selectExpr(
+    return blocked.join(carried.hint("merge"), block_key).selectExpr(
         "* EXCEPT (block, carried)", f"carried + {so_far(ordering.block_window)} AS {name}"
     )
 
@@ -133,7 +142,7 @@ def cutting_only_crowded_groups(
     crowded = stage(rows.groupBy(*key).count().where(f"count > {crowded_rows}"))
     if crowded.isEmpty():
         return compute(rows, uncut)
-    in_crowded = stage(rows.join(crowded, key, "left_semi").hint("rebalance"))
+    in_crowded = stage(spread(rows.join(crowded, key, "left_semi")))
     return compute(rows.join(crowded, key, "left_anti"), uncut).unionByName(
         stage(compute(in_crowded, ordering))
     )

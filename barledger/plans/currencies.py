@@ -47,14 +47,18 @@ def triangle_loops(bars: DataFrame, symbol_map: DataFrame, tolerance: float = 0.
         .agg(expr(f"min_by({_RATES}, struct(instrument, bar_time)) AS rate"))
     )
     pairs = stage(rates.groupBy("a", "b").count().selectExpr("count", "a", "b"))
-    legs = triangles(pairs).selectExpr(
+    sides = triangles(pairs).selectExpr(
         *(f"sort_array(sides)[{leg}].{end} AS {end}{leg}" for leg in range(3) for end in "ab")
     )
-    for leg in range(3):
-        quoted = rates.selectExpr(
+
+    def rates_of(leg: int) -> DataFrame:
+        return rates.selectExpr(
             f"a AS a{leg}", f"b AS b{leg}", "instant", f"struct(a, b, rate) AS leg{leg}"
         )
-        legs = legs.join(quoted, [f"a{leg}", f"b{leg}", *(["instant"] if leg else [])])
+
+    legs = join_summary(rates_of(0), sides, ["a0", "b0"])
+    for leg in (1, 2):
+        legs = legs.join(rates_of(leg).hint("merge"), [f"a{leg}", f"b{leg}", "instant"])
     # Sorted by their currencies, the legs are a-b, a-c and b-c.
     loops = legs.selectExpr("sort_array(array(leg0, leg1, leg2)) AS legs").selectExpr(
         "legs[0].a AS currency_a",

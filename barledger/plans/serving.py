@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from barledger.functions.times import HOUR, month_label, period_number, time_at, time_literal
 from barledger.model import BAR_COLUMNS, SERIES
 from barledger.operators.keep_last import last_rows
-from barledger.operators.ordered import in_time_order, with_next
+from barledger.operators.layout import spread
+from barledger.operators.ordered import in_time_order, neighbours_in_two_parts
 from barledger.sources.symbols import INSTANT, clocks
 
 TRAILING_PERIODS = {"1h": "7 DAYS", "1wk": "5 YEARS"}
 
-_GRID_CHUNK_HOURS = 1024
+_CHUNK_HOURS = 1024
 
 
 def newest_bars(bars: DataFrame, count: int) -> DataFrame:
@@ -49,20 +50,29 @@ def on_utc_clock(bars: DataFrame, symbol_map: DataFrame) -> DataFrame:
 def close_grid(bars: DataFrame) -> DataFrame:
     """Every hour from an instrument's first hourly bar to its last, with the latest close by then.
 
-    Each bar fills the hours up to its successor's, so no calendar is joined. A long hole is
-    expanded in chunks rather than as one array.
+    Each bar fills the hours up to its successor's, so no calendar is joined. A hole that crosses
+    a block may be years long, so it is cut into chunks that are filled in parallel.
     """
     hourly = bars.where("timeframe = '1h'").selectExpr(
         "instrument", "bar_time", "close_px", f"{period_number('bar_time', HOUR)} AS own_hour"
     )
-    spans = with_next(hourly, in_time_order("instrument"), "own_hour", "next_hour").selectExpr(
-        "*", "coalesce(next_hour - 1, own_hour) AS last_hour"
+    short_spans, long_spans = neighbours_in_two_parts(
+        hourly,
+        in_time_order("instrument"),
+        reach=1,
+        columns=lambda by: [f"coalesce(lead(own_hour) OVER ({by}) - 1, own_hour) AS last_hour"],
+    )
+    is_last_of_its_hour = "own_hour <= last_hour"
+    chunks = (
+        long_spans.where(is_last_of_its_hour)
+        .selectExpr("*", f"explode(sequence(own_hour, last_hour, {_CHUNK_HOURS})) AS chunk")
+        .selectExpr(*hourly.columns, "chunk", f"least(chunk + {_CHUNK_HOURS - 1}, last_hour)")
     )
-    chunk_end = f"least(chunk + {_GRID_CHUNK_HOURS - 1}, last_hour)"
     return (
-        spans.where("own_hour <= last_hour")
-        .selectExpr("*", f"explode(sequence(own_hour, last_hour, {_GRID_CHUNK_HOURS})) AS chunk")
-        .selectExpr("*", f"explode(sequence(chunk, {chunk_end})) AS grid_hour")
+        short_spans.where(is_last_of_its_hour)
+        .selectExpr(*hourly.columns, "own_hour AS first_hour", "last_hour")
+        .union(spread(chunks))
+        .selectExpr("*", "explode(sequence(first_hour, last_hour)) AS grid_hour")
         .selectExpr(
             "instrument",
             f"{time_at(f'grid_hour * {HOUR}')} AS grid_time",

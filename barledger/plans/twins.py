@@ -19,6 +19,7 @@ from pyspark.sql.functions import expr
 from barledger.operators.graph import connected_components
 from barledger.operators.joins import join_summary
 from barledger.operators.keep_last import last_rows
+from barledger.operators.layout import spread
 from barledger.operators.ordered import TIME_BLOCK
 from barledger.storage.scratch import stage
 
@@ -78,7 +79,7 @@ def _shared_marks(bars: DataFrame) -> DataFrame:
             """,
         )
     )
-    return marks.join(shared, _MARK).selectExpr("instrument", "mark")
+    return marks.join(shared.hint("merge"), _MARK).selectExpr("instrument", "mark")
 
 
 def _members(held: DataFrame, min_shared: int) -> DataFrame:
@@ -108,7 +109,7 @@ def _links_across_families(held: DataFrame, members: DataFrame, min_shared: int)
     families_in_word = other_rare.selectExpr("word", "other_family").distinct()
     pair = ["family", "variant", "other_family", "other_variant"]
     candidates = (
-        join_summary(rare, families_in_word, ["word"])
+        join_summary(spread(rare), families_in_word, ["word"])
         .where("family < other_family")
         .join(other_rare, ["word", "other_family"])
         .where("rare_bits & other_rare_bits <> 0")

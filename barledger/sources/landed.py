@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from barledger.model import PRICES
+from barledger.operators.layout import spread
 from barledger.sources.frames import frame_bars
 from barledger.sources.landing import Landing
 from barledger.sources.payloads import payload_bars
@@ -38,7 +39,7 @@ def landed_bars(landing: Landing, copies_once: bool = True, keep_empty: bool = F
 
 def landed_bars_with_copies(landing: Landing) -> DataFrame:
     """Every landed bar as often as it landed."""
-    payloads = landing["json_payloads"].hint("rebalance")
+    payloads = spread(landing["json_payloads"])
     return payload_bars(payloads).unionByName(frame_bars(landing["frame_rows"]))
 
 
@@ -57,7 +58,8 @@ def extracts_of_job(landing: Landing, job: str) -> Landing:
 
 
 def fetches(landing: Landing) -> DataFrame:
-    """Every fetch once, with its vendor and ticker."""
-    payloads = landing["json_payloads"].selectExpr("'jsonfeed' AS vendor", "ticker", "fetch_id")
-    frames = landing["frame_rows"].selectExpr("'framefeed' AS vendor", "ticker", "fetch_id")
+    """Every fetch once, with its vendor, ticker and run."""
+    columns = ("ticker", "fetch_id", "run_id")
+    payloads = landing["json_payloads"].selectExpr("'jsonfeed' AS vendor", *columns)
+    frames = landing["frame_rows"].selectExpr("'framefeed' AS vendor", *columns)
     return payloads.union(frames).distinct()

@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 from barledger.operators.joins import without_keys
 from barledger.operators.keep_last import keep_last
 from barledger.storage.files import Folder
-from barledger.storage.scratch import stage
 from barledger.storage.versions import Versions
 
 
@@ -71,17 +70,20 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         self._publish(rows, kept=self.versions.current.folders)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def append_new(
+        self, rows: DataFrame, key: Sequence[str], made_from: DataFrame | None = None
+    ) -> None:
         """Append the rows whose key the table lacks, so that a repeated load adds nothing.
 
         The key starts with a whole number that rises from load to load, such as `run_id`. Only
-        that range of the table is compared, and Parquet statistics skip the rest.
+        the load's range of it is compared, and Parquet statistics skip the rest of the table.
+        The range is read from `made_from`, if the rows are costly and their input has it too.
         """
         if not self.exists():
             self.append(rows)
             return
-        rows = stage(rows)
-        first, last = rows.selectExpr(f"min({key[0]})", f"max({key[0]})").first()
+        source = rows if made_from is None else made_from
+        first, last = source.selectExpr(f"min({key[0]})", f"max({key[0]})").first()
         if first is not None:
             held = self.read().where(f"{key[0]} BETWEEN {first} AND {last}")
             self.append(without_keys(rows, held, key))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from barledger.jobs.intake import quarantine_payloads
+from barledger.jobs.intake import PAYLOAD_KEY, quarantine_payloads
 from barledger.jobs.partitioned import upsert_hourly
 from barledger.model import BAR_COLUMNS, FETCH_ORDER, KEY, LINEAGE, PRICES, SERIES
 from barledger.operators.keep_last import keep_last
@@ -42,8 +42,9 @@ def stream_payload_bars(landing: Landing, store: Store, pace: Pace = CATCH_UP) -
 
     def ingest(new: Landing) -> None:
         quarantine_payloads(new, store)
-        bars = payload_bars(payloads_once(new["json_payloads"]))
-        store.payload_bars.append_new(bars.selectExpr(*PAYLOAD_BAR_COLUMNS), ("run_id", "fetch_id"))
+        payloads = new["json_payloads"]
+        bars = payload_bars(payloads_once(payloads)).selectExpr(*PAYLOAD_BAR_COLUMNS)
+        store.payload_bars.append_new(bars, PAYLOAD_KEY, made_from=payloads)
 
     return follow(landing, store.stream_checkpoint("payload_bars"), ingest, pace, ["json_payloads"])
 
@@ -72,7 +73,7 @@ def stream_daily_bars(landing: Landing, store: Store, pace: Pace = CATCH_UP) ->
         months = store.hourly_bars.upsert(hours, KEY, FETCH_ORDER)
         days = roll_up(store.hourly_bars.read(months), date)
         changed = hours.selectExpr("instrument", date).distinct()
-        store.daily_bars.upsert(stage(days.join(changed, day)), day)
+        store.daily_bars.upsert(stage(days.join(changed.hint("merge"), day)), day)
 
     return follow(landing, store.stream_checkpoint("daily_bars"), update, pace)
 
