@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import datetime
 
-from barledger.jobs import bar_log, csv, history, intake, partitioned
+from barledger.jobs import bar_log, csv_exchange, history, intake, partitioned
 from barledger.queries import catalogue
 from barledger.session import build_session
 from barledger.sources.answer_files import READERS
@@ -47,7 +47,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(error, file=sys.stderr)
         return 1
     if isinstance(outcome, history.RunReport):
-        print(json.dumps(asdict(outcome)))
+        counts = {name: value for name, value in asdict(outcome).items() if value is not None}
+        print(json.dumps(counts))
         return int(args.command == "seed" and not outcome.written)
     return 0
 
@@ -128,13 +129,13 @@ def _land(args):
 def _import_csv(args):
     """Load a CSV history into the partitioned one."""
     lines = read_csv(args.store.spark, args.path, multiline=not args.split_files)
-    csv.import_csv(lines, args.store)
+    csv_exchange.import_csv(lines, args.store)
 
 
 def _export_csv(args):
     """Export a stored history as sorted CSV files and print their folder."""
     table = args.store.bars if args.partitioned else args.store.history
-    print(csv.export_csv(table.read(), args.store))
+    print(csv_exchange.export_csv(table.read(), args.store))
 
 
 def _stream(args):
@@ -158,9 +159,8 @@ def _query(args):
 
 def _unused(args):
     """List the folders that no current version needs."""
-    for table in args.store.tables().values():
-        for folder in table.unused_folders():
-            print(folder)
+    for folder in args.store.unused_folders():
+        print(folder)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barledger.jobs.csv import export_csv
+from barledger.jobs.csv_exchange import export_csv
 from barledger.jobs.history import repair, repair_from_wide_frames, replay, seed, update_hourly
 from barledger.jobs.partitioned import load_partitions, refresh_weekly, upsert_hourly, upsert_report
 from barledger.model import BAR_COLUMNS, IS_COMPLETE

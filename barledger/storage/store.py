@@ -59,8 +59,10 @@ class Store:
         """An empty store in scratch space, for trying a job without touching a real one."""
         return cls(spark, scratch_path(spark, "store"))
 
-    def tables(self) -> dict[str, Table]:
-        return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
+    def unused_folders(self) -> list[str]:
+        """The folders that no table's current version, nor the current export, needs."""
+        tables = [table.versions for table in vars(self).values() if isinstance(table, Table)]
+        return [folder for each in (*tables, self.csv_export) for folder in each.unused_folders()]
 
     def stream_checkpoint(self, name: str) -> str:
         return f"{self.root}/stream_checkpoints/{name}"

@@ -7,7 +7,6 @@ from pyspark.sql.types import StructType
 
 from barledger.operators.joins import without_keys
 from barledger.operators.keep_last import keep_last
-from barledger.storage.files import Folder
 from barledger.storage.versions import Versions
 
 
@@ -28,7 +27,7 @@ class Table:
         self.spark = spark
         self.path = path
         self.partition_by = dict(partition_by or {})
-        self.versions = Versions(spark, path)
+        self.versions = Versions(spark, path, list(self.partition_by))
         self._layout = [*self.partition_by, *sort_by]
 
     @property
@@ -128,29 +127,19 @@ class Table:
 
         return self.merge(rows, keep_later)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and stopped writes, for a retention job to remove."""
-        current = set(self.versions.current.folders)
-        written = self._partition_folders("write=*")
-        return [f"{self.versions.data_path}/{name}" for name in written if name not in current]
-
     def _publish(self, rows: DataFrame, kept: list[str], **notes) -> None:
         folder = self.versions.new_folder()
         if self.partition_by:
             # Sorted by range, a small partition gets one file and a large one many tasks.
             rows = self._with_partition_columns(rows).orderBy(*self._layout)
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.versions.data_path}/{folder}")
-        written = self._partition_folders(folder)
+        written = self.versions.folders_in(folder)
         self.versions.publish(kept + written, schema=rows.schema.jsonValue(), **notes)
 
     def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
         lacking = [name for name in self.partition_by if name not in rows.columns]
         return rows.selectExpr("*", *(f"{self.partition_by[name]} AS {name}" for name in lacking))
 
-    def _partition_folders(self, folder: str) -> list[str]:
-        pattern = "/".join([folder, *(f"{name}=*" for name in self.partition_by)])
-        return Folder(self.spark, self.versions.data_path).glob(pattern)
-
 
 def _partition(folder: str) -> str:
     return folder.partition("/")[2]

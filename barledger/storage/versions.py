@@ -7,6 +7,7 @@ small version file appears, so a stopped job leaves the previous version intact.
 
 import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 
@@ -31,10 +32,11 @@ class Versions:
     published since, `publish` raises rather than discard that job's work.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition_columns: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.data_path = f"{path}/data"
+        self._levels = [f"{name}=*" for name in partition_columns]
 
     @cached_property
     def current(self) -> Version:
@@ -46,6 +48,15 @@ class Versions:
         """An unused folder name for the next version's files."""
         return f"write={self.current.number + 1:08d}-{uuid.uuid4().hex[:12]}"
 
+    def folders_in(self, write: str) -> list[str]:
+        """The partition folders of a write, or its own folder if there are no partitions."""
+        return Folder(self.spark, self.data_path).glob("/".join([write, *self._levels]))
+
+    def unused_folders(self) -> list[str]:
+        """Folders of earlier versions and stopped writes, for a retention job to remove."""
+        unused = set(self.folders_in("write=*")) - set(self.current.folders)
+        return [f"{self.data_path}/{folder}" for folder in sorted(unused)]
+
     def publish(self, folders: list[str], **notes) -> None:
         """Make `folders` current. Earlier notes stay unless given again."""
         version = Version(self.current.number + 1, folders, self.current.notes | notes)

@@ -35,7 +35,7 @@ def test_upsert_rewrites_only_the_touched_partitions(spark, tmp_path, table):
     reopened = open_table(spark, tmp_path)
     assert rows_of(reopened.read(), "id", "text") == [(1, "a"), (2, "new"), (11, "c"), (25, "d")]
     assert reopened.read({"tens=1"}).inputFiles() == untouched
-    assert [Path(folder).name for folder in reopened.unused_folders()] == ["tens=0"]
+    assert [Path(folder).name for folder in reopened.versions.unused_folders()] == ["tens=0"]
 
 
 def test_a_partition_left_without_rows_is_gone(spark, table):

@@ -34,12 +34,12 @@ def landing(spark, tmp_path_factory) -> Landing:
 
 def run_with_a_stop(stream, landing: Landing, store: Store, table: str):
     """Stop the first batch just before it publishes its last table, then resume."""
-    with stop_before_publishing(store.tables()[table]), pytest.raises(StreamingQueryException):
+    with stop_before_publishing(getattr(store, table)), pytest.raises(StreamingQueryException):
         stream(landing, store, FILE_BY_FILE).awaitTermination()
     resumed = stream(landing, Store(store.spark, store.root), FILE_BY_FILE)
     resumed.awaitTermination()
     assert resumed.lastProgress.batchId == 1
-    return Store(store.spark, store.root).tables()[table].read()
+    return getattr(Store(store.spark, store.root), table).read()
 
 
 @pytest.mark.parametrize(
