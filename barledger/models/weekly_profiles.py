@@ -1,7 +1,7 @@
 """When in the week an instrument has bars.
 
 The week has 168 hourly `slots`, numbered in UTC from Monday 00:00. A profile tells for each slot
-how often it came round between the instrument's first and last bar (`chances`) and how often it
+how often it occurred between the instrument's first and last bar (`chances`) and how often it
 had a bar (`seen`).
 """
 
@@ -48,7 +48,7 @@ def weekly_profiles(hours: DataFrame) -> DataFrame:
 def with_open_slots(profiles: DataFrame) -> DataFrame:
     """Add the `open` and `closed` slots, the `bars`, and the `fill` of the average bar's slot.
 
-    A slot is open if it is at least half as full as that. One that never came round is neither.
+    A slot is open if it is at least half as full as that. One that never occurred is neither.
     """
     is_open = "s.seen > 0 AND 2 * s.seen >= fill * s.chances"
     return profiles.selectExpr(
