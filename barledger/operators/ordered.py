@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from barledger.functions.times import WEEK, period_number
+from barledger.operators.joins import join_summary
 from barledger.operators.layout import spread
 from barledger.storage.scratch import stage
 
@@ -20,6 +21,7 @@ from barledger.storage.scratch import stage
 TIME_BLOCK = period_number("bar_time", 4 * WEEK)
 
 CROWDED_GROUP_ROWS = 20_000
+_MIN_PIECE_ROWS = 100
 
 
 @dataclass(frozen=True)
@@ -27,11 +29,13 @@ class Ordering:
     """Groups by `key`, each sorted by `order`.
 
     `block` is an expression that never decreases along the order; None leaves groups uncut.
+    `finer_block` does the same within a block, for `cutting_only_crowded_groups` to fall back on.
     """
 
     key: Sequence[str]
     order: Sequence[str]
     block: str | None
+    finer_block: str | None = None
 
     @property
     def group_window(self) -> str:
@@ -143,6 +147,21 @@ def cutting_only_crowded_groups(
     if crowded.isEmpty():
         return compute(rows, uncut)
     in_crowded = stage(spread(rows.join(crowded, key, "left_semi")))
-    return compute(rows.join(crowded, key, "left_anti"), uncut).unionByName(
-        stage(compute(in_crowded, ordering))
+    cut = compute(_with_parts(in_crowded, ordering, crowded_rows), replace(ordering, block="part"))
+    return compute(rows.join(crowded, key, "left_anti"), uncut).unionByName(stage(cut.drop("part")))
+
+
+def _with_parts(rows: DataFrame, ordering: Ordering, crowded_rows: int) -> DataFrame:
+    """Add `part`: the block, cut finer where it is crowded and that gives few, large pieces."""
+    blocked = rows.selectExpr(
+        "*", f"{ordering.block} AS coarse", f"{ordering.finer_block or 0} AS fine"
+    )
+    block_key = [*ordering.key, "coarse"]
+    to_cut = (
+        blocked.groupBy(*block_key)
+        .agg(expr("count(*) AS block_rows"), expr("count(DISTINCT fine) AS pieces"))
+        .where(f"block_rows > {crowded_rows} AND block_rows > {_MIN_PIECE_ROWS} * pieces")
+    )
+    return join_summary(blocked, stage(to_cut), block_key, "left").selectExpr(
+        *rows.columns, "struct(coarse, if(pieces IS NULL, NULL, fine) AS fine) AS part"
     )

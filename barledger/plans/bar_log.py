@@ -31,10 +31,16 @@ _DELIVERY = struct(*PRICES, "vendor", "run_id", "fetch_id")
 _ORDER = struct(*FETCH_ORDER)
 
 _DELIVERIES_OF_A_KEY = Ordering(
-    KEY, FETCH_ORDER, block=struct(*FETCH_ORDER[:2], "shiftright(fetch_id, 10)")
+    KEY,
+    FETCH_ORDER,
+    block=struct(*FETCH_ORDER[:2], "shiftright(fetch_id, 10)"),
+    finer_block=struct("fetch_id", "shiftright(bar_pos, 12)"),
 )
 _FETCH_FROM_NEWEST_BAR = Ordering(
-    ("vendor", "fetch_id", "instrument"), ("bar_time DESC", "bar_pos"), block=f"-{TIME_BLOCK}"
+    ("vendor", "fetch_id", "instrument"),
+    ("bar_time DESC", "bar_pos"),
+    block=f"-{TIME_BLOCK}",
+    finer_block=struct(f"-{seconds('bar_time')}", "shiftright(bar_pos, 12)"),
 )
 
 

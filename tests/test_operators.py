@@ -14,6 +14,7 @@ from barledger.plans.bar_log import versions, window_yield
 from barledger.queries.sql import plain_sql
 from barledger.storage.scratch import stage
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.zone import bar, hour
 
 IN_BLOCKS = Ordering(("key",), ("place",), block="place DIV 20")
 
@@ -59,6 +60,15 @@ def test_cutting_crowded_keys_changes_no_result(spark, dirty_folder, plan, sql):
     assert_matches_sql(plan(log, crowded_rows=2), plain_sql(sql), dirty_folder)
 
 
+@pytest.mark.parametrize("plan", [versions, window_yield])
+def test_cutting_within_one_long_fetch_changes_no_result(spark, zone, plan):
+    repeats = (bar(hour(place % 2), place // 3000) for place in range(10_000))
+    zone.frame(zone.run(1, "hourly"), "G=F", *repeats)
+    zone.frame(zone.run(2, "hourly"), "G=F", bar(hour(0), 3), bar(hour(1), 4))
+    log = stage(accepted_bars(Landing(spark, zone.land())).select(*LOG_COLUMNS))
+    assert rows_of(plan(log, crowded_rows=1000)) == rows_of(plan(log))
+
+
 def test_median_is_exact_even_with_a_coarse_sketch(spark):
     chance = random.Random(0)
     groups = [[chance.random() for _ in range(size)] for size in (1, 2, 3, 4, 99, 5000, 5001)]
