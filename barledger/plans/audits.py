@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from barledger.functions.sql import struct
 from barledger.functions.times import instant, is_blank, whole_second
 from barledger.model import KEY, VENDORS
 from barledger.operators.joins import join_summary
-from barledger.operators.ordered import Ordering, with_running_count
+from barledger.operators.ordered import (
+    CROWDED_GROUP_ROWS,
+    Ordering,
+    cutting_only_crowded_groups,
+    with_running_count,
+)
 from barledger.operators.reshape import count_by, one_row_per_label
 from barledger.sources.history import HAS_SERIES
 from barledger.sources.normalise import complete_bars, cut_to_seconds, with_utc_offset
@@ -32,7 +38,10 @@ _FETCH_OUTCOMES = {
 }
 
 _FETCHES_OF_A_TICKER = Ordering(
-    ("ticker",), ("run_id", "fetch_id"), block="struct(run_id, shiftright(fetch_id, 12))"
+    ("ticker",),
+    ("run_id", "fetch_id"),
+    block="shiftright(run_id, 10)",
+    finer_block="struct(run_id, shiftright(fetch_id, 12))",
 )
 
 
@@ -42,7 +51,7 @@ def line_problems(lines: DataFrame) -> DataFrame:
         "line_no", "problem", "CAST(NULL AS BIGINT) AS winner_line_no"
     )
     # As one struct, the key joins with its null parts equal.
-    contenders = complete_bars(lines).selectExpr("line_no", f"struct({', '.join(KEY)}) AS key")
+    contenders = complete_bars(lines).selectExpr("line_no", f"{struct(*KEY)} AS key")
     contested = (
         contenders.groupBy("key")
         .agg(expr("max(line_no) AS winner_line_no"), expr("count(*) AS contenders"))
@@ -169,16 +178,22 @@ def payload_fields(payloads: DataFrame) -> DataFrame:
     )
 
 
-def failure_streaks(payloads: DataFrame, min_failures: int = 2) -> DataFrame:
+def failure_streaks(
+    payloads: DataFrame, min_failures: int = 2, crowded_rows: int = CROWDED_GROUP_ROWS
+) -> DataFrame:
     """Stretches of a ticker's payloads, without copies, that all came without bars."""
     outcomes = stage(
         envelopes(payloads).selectExpr(
             "ticker", "run_id", "fetch_id", "payload_fault IS NOT NULL AS failed"
         )
     )
+
+    def count_successes(fetches: DataFrame, ordering: Ordering) -> DataFrame:
+        return with_running_count(fetches, ordering, "NOT failed", "successes")
+
     # A success is grouped with the failures that it ends.
     return (
-        with_running_count(outcomes, _FETCHES_OF_A_TICKER, "NOT failed", "successes")
+        cutting_only_crowded_groups(outcomes, _FETCHES_OF_A_TICKER, count_successes, crowded_rows)
         .groupBy("ticker", expr("successes - if(failed, 0, 1) AS streak"))
         .agg(
             expr("min(struct(run_id, fetch_id)).fetch_id AS first_fetch_id"),

@@ -10,8 +10,10 @@ from barledger.operators.keep_last import keep_last
 from barledger.operators.median import exact_median
 from barledger.operators.ordered import Ordering, with_neighbours, with_running_count
 from barledger.plans.admission import LOG_COLUMNS, accepted_bars
+from barledger.plans.audits import failure_streaks
 from barledger.plans.bar_log import versions, window_yield
 from barledger.queries.sql import plain_sql
+from barledger.sources.landed import payloads_once
 from barledger.storage.scratch import stage
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.zone import bar, hour
@@ -60,6 +62,12 @@ def test_cutting_crowded_keys_changes_no_result(spark, dirty_folder, plan, sql):
     assert_matches_sql(plan(log, crowded_rows=2), plain_sql(sql), dirty_folder)
 
 
+def test_cutting_crowded_tickers_changes_no_streak(spark, dirty_folder):
+    payloads = payloads_once(Landing(spark, dirty_folder)["json_payloads"])
+    streaks = failure_streaks(payloads, crowded_rows=25)
+    assert_matches_sql(streaks, plain_sql("fetch_failure_streaks"), dirty_folder)
+
+
 @pytest.mark.parametrize("plan", [versions, window_yield])
 def test_cutting_within_one_long_fetch_changes_no_result(spark, zone, plan):
     repeats = (bar(hour(place % 2), place // 3000) for place in range(10_000))
