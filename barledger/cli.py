@@ -126,6 +126,12 @@ def _land(args):
     intake.land_answer_files(args.path, args.table, args.landing)
 
 
+def _land_csv(args):
+    """Put an existing CSV history in the landing zone, for the merges to start from."""
+    lines = read_csv(args.landing.spark, args.path, multiline=not args.split_files)
+    csv_exchange.land_csv(lines, args.landing)
+
+
 def _import_csv(args):
     """Load a CSV history into the partitioned one."""
     lines = read_csv(args.store.spark, args.path, multiline=not args.split_files)
@@ -199,9 +205,9 @@ def _parser() -> argparse.ArgumentParser:
     land = add("land", _land, "landing")
     land.add_argument("table", choices=READERS)
     land.add_argument("path")
-    load = add("import-csv", _import_csv, "store")
-    load.add_argument("path")
-    load.add_argument("--split-files", action="store_true", help="no value holds a line break")
+    for load in (add("land-csv", _land_csv, "landing"), add("import-csv", _import_csv, "store")):
+        load.add_argument("path")
+        load.add_argument("--split-files", action="store_true", help="no value holds a line break")
     export = add("export-csv", _export_csv, "store")
     export.add_argument("--partitioned", action="store_true", help="instead of the sorted history")
 

@@ -25,8 +25,40 @@ def test_seed_then_hourly_then_repair_then_export(folders, store, capsys):
     assert [line.split(",")[4] for line in exported] == ["1.0", "3.0", "2.0"]
 
 
+def test_merges_start_from_a_landed_csv_history(spark, folders, store, tmp_path):
+    file = tmp_path / "history.csv"
+    file.write_text(
+        "DateTime,Open,High,Low,Close,Instrument,TimeFrame,Source\n"
+        f"{hour(2)},7,7,7,7,GOLD,1h,old\n"
+        f"{hour(-1)},8,,,8,GOLD,1h,old\n"
+    )
+    assert main(["land-csv", str(file), *folders[:2]]) == 0
+    assert main(["hourly", *folders]) == 0
+    history = Store(spark, store.root).history.read()
+    assert rows_of(history, "bar_time", "close_px") == [(hour(-1), 8), (hour(2), 2)]
+
+
+def test_the_partitioned_commands_work_together(spark, folders, store, capsys):
+    only_store = folders[2:]
+    for command in (
+        ["replay", *folders, "--last-run", "1"],
+        ["partition", *folders],
+        ["stream", "history", *folders],
+        ["upsert", *folders, "--with-repairs"],
+        ["refresh-weekly", *only_store],
+        ["quarantine", *folders],
+        ["export-csv", "--partitioned", *only_store],
+    ):
+        assert main(command) == 0
+    export = capsys.readouterr().out.splitlines()[-1]
+    assert csv_lines(export)[-1] == "2024-10-21 00:00:00,1.0,3.0,1.0,2.0,GOLD,1wk,derived"
+    assert main(["import-csv", export, *only_store]) == 0
+    assert Store(spark, store.root).bars.read().count() == 4
+
+
 def test_log_then_rebuild_then_rollback(spark, folders, store):
     assert main(["log", *folders]) == 0
+    assert main(["versions", "--store", store.root]) == 0
     assert main(["rebuild", "--store", store.root]) == 0
     assert main(["rollback", "2", "--store", store.root]) == 0
     assert rows_of(Store(spark, store.root).bars.read(), "close_px") == [(1,), (3,)]
