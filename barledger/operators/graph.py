@@ -9,20 +9,24 @@ from pyspark.sql.functions import expr
 from barledger.operators.joins import join_summary
 from barledger.storage.scratch import stage
 
+_STEPS_PER_HASH = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges (`a`, `b`), every `node` with a `component` that is one of its nodes.
 
     Each step merges every node into the neighbour, or itself, with the least hash. A fresh hash
-    per step shrinks any graph by a constant share, so even long chains take few steps
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    shrinks any graph by a constant share, so even long chains take few steps (Bögeholz, Brand
+    and Todor, "In-database connected component analysis", 2020). A hash is kept for a few steps,
+    because under one hash a star of any size is done in two.
     """
     steps = []
     for step in count():
+        seed = step // _STEPS_PER_HASH
         merges = stage(
             edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, near)")
             .groupBy("node")
-            .agg(expr(f"min_by(near, xxhash64({step}, near)) AS component"))
+            .agg(expr(f"min_by(near, xxhash64({seed}, near)) AS component"))
         )
         steps.append(merges)
         edges = stage(
