@@ -13,3 +13,8 @@ def evaluated_once(expression: str) -> str:
     the filter, once per mention. It does not do so through a generator.
     """
     return f"explode(array({expression}))"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """One expression in which `body` reads `value` as `name`, computed once however often."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -18,8 +18,13 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path that all executors can reach. It lasts as long as the scope or application."""
-    parent = _scope.get() or _own_folder(_shared_root(spark))
-    return f"{parent}/{label}-{uuid.uuid4().hex}"
+    scope = _scope.get()
+    return f"{scope}/{label}-{uuid.uuid4().hex}" if scope else lasting_scratch_path(spark, label)
+
+
+def lasting_scratch_path(spark: SparkSession, label: str) -> str:
+    """A new shared path that lasts as long as the application, also if made within a scope."""
+    return f"{_own_folder(_shared_root(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
