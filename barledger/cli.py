@@ -13,7 +13,7 @@ from barledger.jobs import bar_log, csv_exchange, history, intake, partitioned
 from barledger.queries import catalogue
 from barledger.session import build_session
 from barledger.sources.answer_files import READERS
-from barledger.sources.history_csv import read_csv
+from barledger.sources.history_csv import HeaderError, read_csv
 from barledger.sources.landing import Landing
 from barledger.storage.store import Store
 from barledger.streaming import bars, monitoring
@@ -43,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         args.store = Store(spark, args.store)
     try:
         outcome = args.run(args)
-    except (FileNotFoundError, history.BrokenHistoryError) as error:
+    except (FileNotFoundError, HeaderError, history.BrokenHistoryError) as error:
         print(error, file=sys.stderr)
         return 1
     if isinstance(outcome, history.RunReport):
@@ -128,14 +128,12 @@ def _land(args):
 
 def _land_csv(args):
     """Put an existing CSV history in the landing zone, for the merges to start from."""
-    lines = read_csv(args.landing.spark, args.path, multiline=not args.split_files)
-    csv_exchange.land_csv(lines, args.landing)
+    csv_exchange.land_csv(read_csv(args.landing.spark, args.path), args.landing)
 
 
 def _import_csv(args):
     """Load a CSV history into the partitioned one."""
-    lines = read_csv(args.store.spark, args.path, multiline=not args.split_files)
-    csv_exchange.import_csv(lines, args.store)
+    csv_exchange.import_csv(read_csv(args.store.spark, args.path), args.store)
 
 
 def _export_csv(args):
@@ -205,9 +203,8 @@ def _parser() -> argparse.ArgumentParser:
     land = add("land", _land, "landing")
     land.add_argument("table", choices=READERS)
     land.add_argument("path")
-    for load in (add("land-csv", _land_csv, "landing"), add("import-csv", _import_csv, "store")):
-        load.add_argument("path")
-        load.add_argument("--split-files", action="store_true", help="no value holds a line break")
+    add("land-csv", _land_csv, "landing").add_argument("path")
+    add("import-csv", _import_csv, "store").add_argument("path")
     export = add("export-csv", _export_csv, "store")
     export.add_argument("--partitioned", action="store_true", help="instead of the sorted history")
 

@@ -5,6 +5,8 @@ of the usual shape are read with a typed schema. The rest are read as `VARIANT`,
 three times slower but keeps the type of every value.
 """
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barledger.functions.prices import parse_price
@@ -17,17 +19,19 @@ _BAR_TEXTS = """
 """
 
 # Spark's JSON readers stop after the first value and ignore what follows. As the first element
-# of this list, a body is whole exactly if the marker turns up as the second.
-_LISTED_BODY = """concat('[', body, ', {"end_of_body": true}]')"""
+# of this list, a body is whole exactly if the marker turns up as the second. The names are drawn
+# at random, so that no body can close the list early and supply a marker or a list of its own.
+_LIST, _MARKER = (f"{role}_{secrets.token_hex(8)}" for role in ("list", "end"))
+_LISTED_BODY = f"""concat('[', body, ', {{"{_MARKER}": true}}]')"""
 
 _TYPED_READING = f"""
     from_json(
-        concat('{{"listed_body": ', {_LISTED_BODY}, '}}'),
-        'listed_body ARRAY<STRUCT<values: {_BAR_TEXTS}, end_of_body: BOOLEAN>>, misfit STRING',
+        concat('{{"{_LIST}": ', {_LISTED_BODY}, '}}'),
+        '{_LIST} ARRAY<STRUCT<values: {_BAR_TEXTS}, {_MARKER}: BOOLEAN>>, misfit STRING',
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
             'columnNameOfCorruptRecord', 'misfit'))
 """
-_TYPED_VALUES = "get(typed.listed_body, 0).values"
+_TYPED_VALUES = f"get(typed.{_LIST}, 0).values"
 # The typed reading puts quotes around a number that overflows a double.
 _OVERFLOWED = " OR ".join(
     f"""arrays_overlap({_TYPED_VALUES}.{field}, array('"Infinity"', '"-Infinity"'))"""
@@ -35,7 +39,7 @@ _OVERFLOWED = " OR ".join(
 )
 _IS_USUAL = f"""
     typed.misfit IS NULL
-    AND array_size(typed.listed_body) = 2 AND get(typed.listed_body, 1).end_of_body
+    AND array_size(typed.{_LIST}) = 2 AND get(typed.{_LIST}, 1).{_MARKER}
     AND array_size({_TYPED_VALUES}) > 0 AND ({_OVERFLOWED}) IS NOT TRUE
 """
 
@@ -51,9 +55,9 @@ def with_document(payloads: DataFrame, wanted: str = "true") -> DataFrame:
     listed = f"CASE WHEN {wanted} THEN try_parse_json({_LISTED_BODY}) END"
     return payloads.selectExpr("*", f"{evaluated_once(listed)} AS listed").selectExpr(
         "* EXCEPT (listed)",
-        r"""
-        CASE WHEN try_variant_get(listed, '$[1].end_of_body', 'BOOLEAN')
-              AND variant_get(listed, '$[2]') IS NULL AND body RLIKE r'\A\s*\{'
+        rf"""
+        CASE WHEN try_variant_get(listed, '$[1].{_MARKER}', 'BOOLEAN')
+              AND variant_get(listed, '$[2]') IS NULL AND body RLIKE r'\A\s*\{{'
              THEN variant_get(listed, '$[0]') END AS document
         """,
     )

@@ -1,10 +1,16 @@
+import math
 import os
 from datetime import UTC
 from pathlib import Path
 
+import pandas as pd
+import pytest
+
 from barledger import Landing
+from barledger.jobs.history import seed
 from barledger.jobs.intake import land_answer_files
 from barledger.model import PRICES
+from barledger.sources.answer_files import read_frame_files
 from barledger.sources.frames import flatten_wide_frames
 from barledger.sources.landed import landed_bars
 from tests.compare import rows_of
@@ -56,3 +62,40 @@ def test_two_header_lines_may_come_in_either_order(spark, tmp_path):
         for fetch_id in (1, 2)
         for values in [("X", hour(0), 1, 2), ("Y", hour(0), None, 3)]
     ]
+
+
+@pytest.mark.parametrize("named", [True, False])
+@pytest.mark.parametrize("ticker", ["G=F", "Close", 'a "b",\nc'])
+def test_a_frame_that_pandas_wrote_seeds_its_bars_under_any_header(
+    spark, zone, store, tmp_path, named, ticker
+):
+    names = ["Price", "Ticker"] if named else None
+    frame = pd.DataFrame(
+        [[4.0, 1.0, 100], [math.inf, 0.1 + 0.2, 100]],
+        index=pd.DatetimeIndex([hour(0), hour(1)], name="Datetime" if named else None),
+        columns=pd.MultiIndex.from_product([["Close", "Open", "Volume"], [ticker]], names=names),
+    )
+    forms = [frame, frame.swaplevel(axis=1), frame.droplevel(1, axis=1)]
+    for fetch_id, form in enumerate(forms):
+        folder = f"frames/run_id=1/fetch_id={fetch_id}/ticker=G%3DF/timeframe=1h"
+        save(tmp_path / folder / "answer.csv", form.to_csv())
+    zone.run(1, "initial")
+    landing = Landing(spark, zone.land())
+    land_answer_files(str(tmp_path / "frames"), "frame_rows", landing)
+
+    seed(landing, store)
+    assert rows_of(store.history.read().groupBy("bar_time", "open_px", "close_px").count()) == [
+        (hour(0), 1, 4, 3),
+        (hour(1), 0.1 + 0.2, math.inf, 3),
+    ]
+    assert store.rejected_bars.read().isEmpty()
+
+
+def test_data_lines_that_look_like_a_header_stay_data(spark, tmp_path):
+    folder = tmp_path / "run_id=1/fetch_id=1/ticker=X/timeframe=1h"
+    save(folder / "answer.csv", "Datetime,open,close", "Ticker,,", "Datetime,,", '"a,""b",1,2')
+    assert rows_of(read_frame_files(spark, str(tmp_path)), "row_no", "time_text", "close_px") == [
+        (0, "Ticker", None),
+        (1, "Datetime", None),
+        (2, 'a,"b', 2),
+    ]

@@ -24,6 +24,7 @@ PRICE_TOKENS = ["1e999", "-1e999", "-0", "0.1234567890123456789", "9" * 45, "tru
 BODIES = [
     *(None, "", " ", "null", "[]", f"[{GOOD}]", json.dumps(GOOD), "{}", f"\n {GOOD}\r\n\t"),
     *(GOOD + tail for tail in (" x", GOOD, f",{GOOD}", "]", "}", ",", "]}", ",{}]}", "\0")),
+    *(f'{GOOD}, {{"end_of_body": true}}]}} junk', f'{{}}], "listed_body": [{GOOD}'),
     *("\ufeff" + GOOD, GOOD.replace('"', "'"), GOOD.replace("values", "Values")),
     *(f'{{"values":{values}}}' for values in ("null", "[]", "{}", '""', '"[1]"', "[NaN]", "[{},]")),
     f'{{"values":[null,5,{json.dumps(BAR)},[{BAR}],{BAR},{{"open":1,"open":"x","open":3}}]}}',
