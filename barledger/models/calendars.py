@@ -1,46 +1,19 @@
-"""Learning shared trading calendars. A calendar is the set of the week's slots that are open.
+"""Trading calendars learnt from the bars, so that closed markets are not taken for outages.
 
-1. The commonest sets of open slots become calendars, unless a commoner calendar explains the set
-   as itself with a hole.
-2. Each instrument takes the calendar that fits it best, or keeps its own slots if none does.
-3. The calendars are estimated again from all their members' bars, and chosen once more.
-
-An instrument with a hole thus borrows its peers' calendar, and the hole shows as missing hours.
+`shared_calendars` finds the hours of the week in which an instrument trades, and `holidays` the
+days on which its whole market was closed. A bar is missing only in the hours that remain.
 """
 
-from collections import Counter
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from barledger.functions.sql import evaluated_once
-from barledger.models.weekly_profiles import (
-    SLOTS,
-    bar_hours,
-    slot_sum,
-    weekly_profiles,
-    with_open_slots,
-)
+from barledger.models.holidays import holiday_hours
+from barledger.models.shared_calendars import with_calendars
+from barledger.models.weekly_profiles import SLOTS, bar_hours, slot_sum, weekly_profiles
 from barledger.operators.joins import join_summary
 from barledger.operators.ordered import in_time_order, with_next
 from barledger.storage.scratch import stage
 
-Calendar = list[int]
-
-_MAX_SHARED_CALENDARS = 256
-
-# A calendar explains an instrument whose extra (stray) and lacking (idle) slots are at most these
-# shares of its own. Bars get lost far more often than they appear in closed hours.
-_MAX_STRAY_SHARE = 0.08
-_MAX_IDLE_SHARE = 0.4
-_STRAY_COST = 5
-
-# A set of slots is a calendar of its own, even if another explains it, once enough instruments
-# with two weeks of bars have it, or if it lacks the same hour on several days.
-_MIN_MEMBERS = 3
-_MIN_MEMBER_SHARE = 0.05
-_DAYS_OF_A_BREAK = 4
-
 # A calendar as text, such as "Mon 07-16, Tue 07-16".
 _SESSIONS = """
     concat_ws(', ', zip_with(
@@ -57,124 +30,79 @@ def trading_calendars(bars: DataFrame, symbol_map: DataFrame) -> DataFrame:
 
     `sessions` are in UTC; see `weekly_profiles` for `clock`. From the first bar to the last,
     `missing_hours` are open hours without a bar, `closed_hours` closed ones without, and
-    `stray_hours` closed ones with a bar.
+    `stray_hours` closed ones with a bar. `holiday_hours` are those closed only for a holiday.
     """
-    assigned = _with_calendars(bar_hours(bars, symbol_map))
+    assigned, holidays = _learn(stage(bar_hours(bars, symbol_map)))
     sizes = assigned.groupBy("calendar_id").agg(expr("count(*) AS calendar_size"))
+    shared = sizes.join(holidays, "calendar_id", "left")
     is_open = "array_contains(calendar, s.slot)"
     is_closed = f"NOT {is_open}"
-    return join_summary(assigned, sizes, ["calendar_id"]).selectExpr(
-        "instrument",
-        "calendar_id",
-        "calendar_size",
-        "clock",
-        f"{_SESSIONS} AS sessions",
-        "size(calendar) AS weekly_hours",
-        f"{slot_sum('s.chances', is_open)} AS expected_hours",
-        f"{slot_sum('s.chances - s.seen', is_open)} AS missing_hours",
-        f"{slot_sum('s.chances - s.seen', is_closed)} AS closed_hours",
-        f"{slot_sum('s.seen', is_closed)} AS stray_hours",
+    return (
+        join_summary(assigned, shared, ["calendar_id"])
+        .selectExpr("*", f"{_holidays_between('first_hour', 'last_hour')} AS holiday_hours")
+        .selectExpr(
+            "instrument",
+            "calendar_id",
+            "calendar_size",
+            "clock",
+            f"{_SESSIONS} AS sessions",
+            "size(calendar) AS weekly_hours",
+            f"{slot_sum('s.chances', is_open)} - holiday_hours AS expected_hours",
+            f"{slot_sum('s.chances - s.seen', is_open)} - holiday_hours AS missing_hours",
+            f"{slot_sum('s.chances - s.seen', is_closed)} + holiday_hours AS closed_hours",
+            f"{slot_sum('s.seen', is_closed)} AS stray_hours",
+            "holiday_hours",
+        )
     )
 
 
 def outages(bars: DataFrame, symbol_map: DataFrame) -> DataFrame:
-    """The gaps between consecutive hourly bars that span hours in which the calendar is open."""
+    """The gaps between consecutive hourly bars that span hours in which the market was open."""
     hours = stage(bar_hours(bars, symbol_map))
+    assigned, holidays = _learn(hours)
     steps = with_next(hours, in_time_order("instrument"), "struct(bar_time, wall, utc)", "next")
-    calendars = _with_calendars(hours).drop("slots", "open", "closed", "shared")
+    calendars = assigned.select("instrument", "clock", "shift", "calendar", "calendar_id")
 
     def open_hours_before(hour: str) -> str:
         this_week = f"size(filter(calendar, slot -> slot < {hour} % {SLOTS}))"
         return f"({hour} DIV {SLOTS} * size(calendar) + {this_week})"
 
-    missing = f"{open_hours_before('end_hour')} - {open_hours_before('first_hour')}"
+    usually_open = f"{open_hours_before('end_hour')} - {open_hours_before('first_hour')}"
+    gaps = join_summary(steps.where("next.wall > wall + 1"), calendars, ["instrument"]).selectExpr(
+        "*",
+        f"{_on_calendar_clock('wall', 'utc')} + 1 AS first_hour",
+        f"{_on_calendar_clock('next.wall', 'next.utc')} AS end_hour",
+    )
     return (
-        join_summary(steps.where("next.wall > wall + 1"), calendars, ["instrument"])
-        .selectExpr(
-            "*",
-            "coalesce(if(clock = 'utc', utc, NULL), wall + shift) + 1 AS first_hour",
-            "coalesce(if(clock = 'utc', next.utc, NULL), next.wall + shift) AS end_hour",
-        )
+        join_summary(gaps, holidays, ["calendar_id"], "left")
         .selectExpr(
             "instrument",
             "calendar_id",
             "bar_time AS gap_start",
             "next.bar_time AS gap_end",
-            f"{missing} AS missing_hours",
+            f"{usually_open} - {_holidays_between('first_hour', 'end_hour - 1')} AS missing_hours",
             "end_hour - first_hour - missing_hours AS closed_hours",
         )
         .where("missing_hours > 0")
     )
 
 
-def _with_calendars(hours: DataFrame) -> DataFrame:
-    profiles = stage(weekly_profiles(hours))
-    first_choice = _assign(profiles, _common_patterns(profiles))
-    return _assign(profiles, _pooled_calendars(first_choice))
-
-
-def _common_patterns(profiles: DataFrame) -> list[Calendar]:
-    """The first guess at the shared calendars, commonest first."""
-    patterns = (
-        profiles.groupBy("open")
-        .agg(
-            expr("count_if(array_min(slots.chances) >= 2) AS seasoned"),
-            expr("count(*) AS members"),
-        )
-        .orderBy("seasoned", "members", "open", ascending=False)
-        .take(_MAX_SHARED_CALENDARS)
+def _learn(hours: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The instruments' profiles with their calendars, and the calendars' holidays."""
+    assigned = stage(with_calendars(stage(weekly_profiles(hours))))
+    clocks = assigned.select("instrument", "clock", "shift", "calendar_id")
+    placed = join_summary(hours, clocks, ["instrument"]).selectExpr(
+        "instrument",
+        "coalesce(vendor, '') AS vendor",
+        "calendar_id",
+        f"{_on_calendar_clock('wall', 'utc')} AS hour",
     )
-    chosen: list[Row] = []
-    for pattern in patterns:
-        if not any(_absorbs(calendar, pattern) for calendar in chosen):
-            chosen.append(pattern)
-    return [pattern.open for pattern in chosen]
+    return assigned, stage(holiday_hours(placed, assigned.select("calendar_id", "calendar").distinct()))
 
 
-def _absorbs(calendar: Row, pattern: Row) -> bool:
-    shared, own = set(calendar.open), set(pattern.open)
-    idle_days_per_hour = Counter(slot % 24 for slot in shared - own)
-    return (
-        len(own - shared) <= _MAX_STRAY_SHARE * len(shared)
-        and len(shared - own) <= _MAX_IDLE_SHARE * len(shared)
-        and pattern.seasoned < max(_MIN_MEMBERS, _MIN_MEMBER_SHARE * calendar.seasoned)
-        and all(days < _DAYS_OF_A_BREAK for days in idle_days_per_hour.values())
-    )
+def _on_calendar_clock(wall: str, utc: str) -> str:
+    return f"coalesce(if(clock = 'utc', {utc}, NULL), {wall} + shift)"
 
 
-def _pooled_calendars(assigned: DataFrame) -> list[Calendar]:
-    """Each shared calendar as its members' bars show it when taken together, commonest first."""
-    pooled = (
-        assigned.where("shared IS NOT NULL")
-        .selectExpr("calendar_id", "inline(slots)")
-        .groupBy("calendar_id", "slot")
-        .agg(
-            expr("count(*) AS members"), expr("sum(seen) AS seen"), expr("sum(chances) AS chances")
-        )
-        .groupBy("calendar_id", "members")
-        .agg(expr("sort_array(collect_list(struct(slot, seen, chances))) AS slots"))
-    )
-    calendars = with_open_slots(pooled).select("members", "open").collect()
-    return [calendar.open for calendar in sorted(calendars, reverse=True)]
-
-
-def _assign(profiles: DataFrame, calendars: list[Calendar]) -> DataFrame:
-    """Add the `shared` calendar with the least misfit, if any, and the resulting `calendar`."""
-    fits = f"""
-        transform(from_json('{calendars}', 'ARRAY<ARRAY<INT>>'), (hours, rank) -> struct(
-            size(array_except(open, hours)) AS stray,
-            size(array_intersect(closed, hours)) AS idle,
-            rank AS rank,
-            hours AS hours))
-    """
-    explains = (
-        f"fit.stray <= {_MAX_STRAY_SHARE} * size(fit.hours)"
-        f" AND fit.idle <= {_MAX_IDLE_SHARE} * size(fit.hours)"
-    )
-    ranked = f"struct({_STRAY_COST} * fit.stray + fit.idle, fit.rank, fit.hours AS hours)"
-    best = f"array_min(transform(filter({fits}, fit -> {explains}), fit -> {ranked})).hours"
-    return profiles.selectExpr("*", f"{evaluated_once(best)} AS shared").selectExpr(
-        "*",
-        "coalesce(shared, open) AS calendar",
-        "format_string('%016x', xxhash64(calendar)) AS calendar_id",
-    )
+def _holidays_between(first: str, last: str) -> str:
+    return f"coalesce(bigint(array_size(filter(holidays, h -> h >= {first} AND h <= {last}))), 0)"

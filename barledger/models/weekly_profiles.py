@@ -22,6 +22,7 @@ def bar_hours(bars: DataFrame, symbol_map: DataFrame) -> DataFrame:
     """Each hourly bar's hour number on its `wall` clock and, if that is known, in `utc`."""
     return on_utc_clock(bars.where("timeframe = '1h'"), symbol_map).selectExpr(
         "instrument",
+        "vendor",
         "bar_time",
         f"{period_number('bar_time', HOUR)} AS wall",
         f"{period_number('utc_time', HOUR)} AS utc",
@@ -41,7 +42,8 @@ def weekly_profiles(hours: DataFrame) -> DataFrame:
     # Sharpness falls when a session's edge is spread over two slots, and hardly with lost bars.
     sharpness = "bars * (fill - 2) + if(clock = 'utc', 0.5, 0)"
     return keep_last(per_clock, ["instrument"], ("has_enough", sharpness, "clock")).selectExpr(
-        "instrument", "clock", "shift", "slots", "open", "closed"
+        *("instrument", "clock", "shift", "slots", "open", "closed"),
+        *(f"{end}_hour + shift AS {end}_hour" for end in ("first", "last")),
     )
 
 
@@ -85,6 +87,8 @@ def _slots_per_clock(hours: DataFrame) -> DataFrame:
         "instrument",
         "CASE WHEN on_utc THEN 'utc' WHEN to_utc IS NULL THEN 'unknown' ELSE 'local' END AS clock",
         "coalesce(to_utc, 0) AS shift",
+        "first_hour",
+        "last_hour",
         f"""
         transform(sequence(0, {SLOTS - 1}), slot -> struct(
             slot AS slot,

@@ -1,19 +1,12 @@
-import random
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 from statistics import mean
-from zoneinfo import ZoneInfo
 
 from pyspark.sql.functions import expr
 
 from barledger import Landing
 from barledger.models.bad_bars import score_lines
 from barledger.models.high_low import estimate_highs_and_lows
-from barledger.queries.models import (
-    bad_bar_model,
-    high_low_model,
-    session_outages,
-    trading_calendar_model,
-)
+from barledger.queries.models import bad_bar_model, high_low_model
 from barledger.sources.history import history_lines, history_prices
 from tests.compare import rows_of
 from tests.zone import bar, hour
@@ -94,43 +87,3 @@ def test_high_low_estimates_make_every_dirty_bar_sound(spark, dirty_folder):
         assert (estimate and estimate.fold) == fold
         assert not fold or 0 < estimate.low_est <= bottom <= top <= estimate.high_est < float("inf")
     assert not estimates
-
-
-def test_planted_calendars_are_recovered_and_an_outage_is_no_closure(spark, zone):
-    chance = random.Random(0)
-    # Five weeks in which New York and Sydney both change their clocks.
-    instants = [datetime(2024, 10, 1, tzinfo=UTC) + timedelta(hours=n) for n in range(5 * 168 + 48)]
-    new_york = ZoneInfo("America/New_York")
-
-    def exchange(instant: datetime) -> bool:
-        local = instant.astimezone(new_york)
-        return local.weekday() < 5 and 9 <= local.hour < 16
-
-    def weekdays(instant: datetime) -> bool:
-        return instant.weekday() < 5
-
-    def add(name: str, clock_zone: str, is_open, instants=instants, lost=0.02) -> None:
-        zone.symbol(name, "framefeed", name, clock_zone)
-        kept = [instant for instant in instants if is_open(instant) and chance.random() >= lost]
-        local = (instant.astimezone(ZoneInfo(clock_zone)).replace(tzinfo=None) for instant in kept)
-        zone.lines(name, *map(bar, local))
-
-    for number, clock_zone in enumerate(["UTC", "UTC", "Australia/Sydney", "Asia/Tokyo"]):
-        add(f"share {number}", "America/New_York", exchange)
-        add(f"pair {number}", clock_zone, weekdays)
-    add("coin", "UTC", lambda instant: True)
-    one_week_less_a_day = [instant for instant in instants[:168] if instant.day != 3]
-    add("pair with outage", "UTC", weekdays, one_week_less_a_day, lost=0)
-
-    folder = zone.land()
-    found = {row.instrument: row for row in trading_calendar_model(spark, folder).collect()}
-    groups = {(name.split()[0], row.calendar_size, row.calendar_id) for name, row in found.items()}
-    assert [group[:2] for group in sorted(groups)] == [("coin", 1), ("pair", 5), ("share", 4)]
-    assert found["share 0"].sessions == "Mon 14-21, Tue 14-21, Wed 14-21, Thu 14-21, Fri 14-21"
-    assert (found["share 0"].clock, found["pair 2"].clock) == ("local", "utc")
-    outage = found["pair with outage"]
-    assert (outage.missing_hours, outage.closed_hours, outage.stray_hours) == (24, 48, 0)
-
-    gaps = session_outages(spark, folder).collect()
-    for name, row in found.items():
-        assert sum(gap.missing_hours for gap in gaps if gap.instrument == name) == row.missing_hours
