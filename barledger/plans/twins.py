@@ -5,8 +5,9 @@ marks. Pairing all holders of a mark would be quadratic in the copies of a feed,
 found without it:
 
 * Instruments with the same shared marks are one `variant` and are handled once.
-* Instruments whose most widely held marks, as many as a link needs, are the same form a `family`.
-  They are linked to each other by those marks alone, so they are counted and never paired.
+* Two instruments that hold `a` and `b` of a *core* of `c` marks share at least `a + b - c`. Those
+  that hold enough of a core to be linked by this alone form a `family`, which is counted and never
+  paired. Copies of a feed are one family, whichever bars each of them has lost.
 * Variants of different families are compared only if they share a mark that is, for both, past
   the marks that are too few for a link. Every link has such a mark, and a placeholder bar that
   all instruments hold is not one (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
@@ -18,7 +19,7 @@ from pyspark.sql.functions import expr
 
 from barledger.operators.graph import connected_components
 from barledger.operators.joins import join_summary
-from barledger.operators.keep_last import last_rows
+from barledger.operators.keep_last import keep_last, last_rows
 from barledger.operators.layout import spread
 from barledger.operators.ordered import TIME_BLOCK
 from barledger.storage.scratch import stage
@@ -30,7 +31,7 @@ def twin_groups(bars: DataFrame, min_shared: int = 10) -> DataFrame:
     """Every linked instrument with its group, the group's size and its number of direct links."""
     held = stage(_shared_marks(bars))
     members = stage(_members(held, min_shared))
-    links = stage(_links_across_families(held, members, min_shared))
+    links = stage(_twins_per_family(_links_across_families(held, members, min_shared), members))
 
     components = connected_components(links.selectExpr("family AS a", "other_family AS b"))
     grouped = members.join(components.toDF("family", "component"), "family", "left").selectExpr(
@@ -40,15 +41,7 @@ def twin_groups(bars: DataFrame, min_shared: int = 10) -> DataFrame:
         expr("min(instrument) AS group_id"), expr("count(*) AS group_size")
     )
     families = members.groupBy("family").agg(expr("count(*) - 1 AS in_family"))
-    variants = members.groupBy(expr("variant AS other_variant")).count()
-    both_ways = links.selectExpr(
-        "stack(2, variant, other_variant, other_variant, variant) AS (variant, other_variant)"
-    )
-    outside = (
-        join_summary(both_ways, variants, ["other_variant"])
-        .groupBy("variant")
-        .agg(expr("sum(count) AS outside_family"))
-    )
+    outside = links.groupBy("variant").agg(expr("sum(twins) AS outside_family"))
     for summary, key in ((groups, "component"), (families, "family"), (outside, "variant")):
         grouped = join_summary(grouped, summary, [key], "left")
     return grouped.selectExpr(
@@ -83,16 +76,68 @@ def _shared_marks(bars: DataFrame) -> DataFrame:
 
 
 def _members(held: DataFrame, min_shared: int) -> DataFrame:
-    """Per instrument with enough shared marks: its variant, family and the family's rarest mark."""
+    """Per instrument with enough shared marks: its variant, its family, and its `cutoff`.
+
+    The cutoff is the last of its most widely held marks, as many as a link needs. Those marks are
+    a core too, so every instrument has one. Of its cores it joins the one that is open to most.
+    """
     # Two order-free 64-bit hashes name a set of marks without collecting it.
     name = "struct(bit_xor(xxhash64(1, mark)) AS high, bit_xor(xxhash64(2, mark)) AS low)"
-    families = (
+    commonest = stage(
         last_rows(held, ["instrument"], ["mark"], min_shared)
         .groupBy("instrument")
         .agg(expr(f"{name} AS family"), expr("min(mark) AS cutoff"), expr("count(*) AS marks"))
         .where(f"marks = {min_shared}")
     )
-    return families.join(held.groupBy("instrument").agg(expr(f"{name} AS variant")), "instrument")
+    options = stage(commonest.select("instrument", "family").union(_cores_held(held, min_shared)))
+    sized = join_summary(options, options.groupBy("family").count(), ["family"])
+    return (
+        keep_last(sized, ["instrument"], ("count", "family"))
+        .join(commonest.select("instrument", "cutoff"), "instrument")
+        .join(held.groupBy("instrument").agg(expr(f"{name} AS variant")), "instrument")
+        .drop("count")
+    )
+
+
+def _cores_held(held: DataFrame, min_shared: int) -> DataFrame:
+    """Each instrument with the cores of which it holds enough to be in their `family`.
+
+    All marks numbered along one holder are a core, which suits copies with many holes. So is each
+    word, which suits copies of different lengths.
+    """
+    cores = """explode(array(
+        struct(word.holder AS high, 0L AS low), struct(word.holder AS high, xxhash64(word) AS low)
+    )) AS family"""
+    words = held.groupBy("instrument", "mark.word").agg(expr("bit_or(mark.bit) AS bits"))
+    sizes = (
+        words.groupBy("word")
+        .agg(expr("bit_count(bit_or(bits)) AS marks"))
+        .selectExpr("marks", cores)
+        .groupBy("family")
+        .agg(expr("sum(marks) AS core_marks"))
+    )
+    holdings = (
+        words.selectExpr("instrument", "bits", cores)
+        .groupBy("instrument", "family")
+        .agg(expr("sum(bit_count(bits)) AS marks"))
+    )
+    enough = join_summary(holdings, sizes, ["family"]).where(f"2 * marks - core_marks >= {min_shared}")
+    return enough.select("instrument", "family")
+
+
+def _twins_per_family(links: DataFrame, members: DataFrame) -> DataFrame:
+    """Per variant and other family, the number of instruments there that it is linked to."""
+    both_ways = links.selectExpr("""
+        stack(2, family, variant, other_family, other_variant,
+                 other_family, other_variant, family, variant)
+        AS (family, variant, other_family, other_variant)
+    """)
+    variants = members.groupBy(expr("variant AS other_variant")).count()
+    return (
+        join_summary(both_ways, variants, ["other_variant"])
+        .groupBy("family", "variant", "other_family")
+        .agg(expr("sum(count) AS twins"))
+    )
 
 
 def _links_across_families(held: DataFrame, members: DataFrame, min_shared: int) -> DataFrame:
