@@ -10,6 +10,7 @@ from dataclasses import asdict
 from datetime import datetime
 
 from barledger.jobs import bar_log, csv_exchange, history, intake, partitioned
+from barledger.jobs.reports import RunReport
 from barledger.queries import catalogue
 from barledger.session import build_session
 from barledger.sources.answer_files import READERS
@@ -21,6 +22,7 @@ from barledger.streaming.follow import Pace
 
 STREAMS = {
     "history": bars.stream_history,
+    "fetch-accounts": bars.stream_fetch_accounts,
     "payload-bars": bars.stream_payload_bars,
     "latest-bars": bars.stream_latest_bars,
     "daily-bars": bars.stream_daily_bars,
@@ -29,6 +31,7 @@ STREAMS = {
 }
 
 _FOLDER_HELP = {"landing": "folder with the landed tables", "store": "folder for the results"}
+_REFUSALS = (FileNotFoundError, HeaderError, history.BrokenHistoryError, bar_log.RollbackError)
 _PARSE_AS = {datetime: datetime.fromisoformat, bool: json.loads, int: int, str: str}
 
 
@@ -36,6 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The status is 1 if an input is missing or broken, or a seed has no bars."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("barledger").setLevel(logging.INFO)
     spark = build_session(f"barledger {args.command}")
     if "landing" in args:
         args.landing = Landing(spark, args.landing, args.first_run, args.last_run)
@@ -43,10 +47,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         args.store = Store(spark, args.store)
     try:
         outcome = args.run(args)
-    except (FileNotFoundError, HeaderError, history.BrokenHistoryError) as error:
+    except _REFUSALS as error:
         print(error, file=sys.stderr)
         return 1
-    if isinstance(outcome, history.RunReport):
+    if isinstance(outcome, RunReport):
         counts = {name: value for name, value in asdict(outcome).items() if value is not None}
         print(json.dumps(counts))
         return int(args.command == "seed" and not outcome.written)
@@ -59,15 +63,20 @@ def _seed(args):
 
 
 def _hourly(args):
-    """Merge the hourly runs into the sorted history."""
+    """Merge the new fetches of hourly runs into the sorted history."""
     return history.update_hourly(args.landing, args.store)
 
 
 def _repair(args):
-    """Merge the repair runs into the sorted history."""
+    """Merge the new fetches of repair runs into the sorted history."""
     return history.repair(args.landing, args.store, args.strict, args.complete_only)
 
 
+def _merge(args):
+    """Merge the new fetches of hourly and repair runs, and refresh the CSV."""
+    return history.merge_landed(args.landing, args.store, csv=True)
+
+
 def _wide_repair(args):
     """Repair the sorted history from many-ticker frames."""
     report, _ = history.repair_from_wide_frames(args.landing, args.store)
@@ -75,18 +84,32 @@ def _wide_repair(args):
 
 
 def _replay(args):
-    """Apply all seed, hourly and repair runs that are not applied yet, in order."""
+    """Apply the new fetches of seed, hourly and repair runs, in order."""
     return history.replay(args.landing, args.store)
 
 
 def _partition(args):
     """Load the sorted history into the partitioned one."""
-    partitioned.load_partitions(history.current_lines(args.landing, args.store), args.store)
+    lines = history.current_lines(args.landing, args.store)
+    partitioned.load_partitions(lines, args.store, args.keep_incomplete)
 
 
 def _upsert(args):
     """Merge the hourly runs into the partitions that they touch."""
-    partitioned.upsert_hourly(args.landing, args.store, args.with_repairs)
+    report, _ = partitioned.upsert_hourly(args.landing, args.store, args.with_repairs)
+    return _with_csv(report, args)
+
+
+def _repair_partitions(args):
+    """Merge the repair runs into the partitions that they touch; recovered bars win."""
+    report, _ = partitioned.repair_partitions(args.landing, args.store)
+    return _with_csv(report, args)
+
+
+def _with_csv(report: RunReport, args) -> RunReport:
+    if args.csv and report.written:
+        csv_exchange.publish_csv(args.store.bars.read(), args.store)
+    return report
 
 
 def _refresh_weekly(args):
@@ -99,6 +122,11 @@ def _log(args):
     bar_log.append_to_log(args.landing, args.store)
 
 
+def _compact_log(args):
+    """Merge the bar log's files and drop superseded deliveries up to a horizon."""
+    bar_log.compact_log(args.store, args.horizon)
+
+
 def _rebuild(args):
     """Rebuild the partitioned history from the bar log."""
     bar_log.rebuild_history(args.store.bar_log.read(), args.store)
@@ -139,7 +167,7 @@ def _import_csv(args):
 def _export_csv(args):
     """Export a stored history as sorted CSV files and print their folder."""
     table = args.store.bars if args.partitioned else args.store.history
-    print(csv_exchange.export_csv(table.read(), args.store))
+    print(csv_exchange.export_csv(table.read(), args.store, follows_history=not args.partitioned))
 
 
 def _stream(args):
@@ -186,15 +214,21 @@ def _parser() -> argparse.ArgumentParser:
     repair = add("repair", _repair, "landing", "store")
     repair.add_argument("--strict", action="store_true", help="stop on a broken history time")
     repair.add_argument("--complete-only", action="store_true", help="keep incomplete bars out")
+    add("merge", _merge, "landing", "store")
     add("wide-repair", _wide_repair, "landing", "store")
     add("replay", _replay, "landing", "store")
 
-    add("partition", _partition, "landing", "store")
+    partition = add("partition", _partition, "landing", "store")
+    partition.add_argument("--keep-incomplete", action="store_true", help="as a repair would")
     upsert = add("upsert", _upsert, "landing", "store")
     upsert.add_argument("--with-repairs", action="store_true", help="take repair runs too")
+    for merge in (upsert, add("repair-partitions", _repair_partitions, "landing", "store")):
+        merge.add_argument("--csv", action="store_true", help="export the whole table afterwards")
     add("refresh-weekly", _refresh_weekly, "store")
 
     add("log", _log, "landing", "store")
+    compact = add("compact-log", _compact_log, "store")
+    compact.add_argument("horizon", type=datetime.fromisoformat, help="a landing time in UTC")
     add("rebuild", _rebuild, "store")
     add("rollback", _rollback, "store").add_argument("runs", type=int, nargs="+")
     add("versions", _versions, "store")

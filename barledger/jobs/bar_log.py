@@ -1,49 +1,100 @@
 """The jobs around the bar log: filling it, and rebuilding or correcting the history from it."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
+from barledger.functions.times import time_literal
 from barledger.model import KEY
 from barledger.plans.admission import LOG_COLUMNS, accepted_bars
-from barledger.plans.bar_log import rebuild, undo_actions, versions, without_runs
+from barledger.plans.bar_log import compacted, rebuild, undo_actions, versions, without_runs
 from barledger.sources.landing import Landing
 from barledger.storage.scratch import stage
 from barledger.storage.store import Store
 
+_FETCH = ("run_id", "vendor", "fetch_id", "instrument")
+
+
+class RollbackError(ValueError):
+    """The log cannot tell what the history would be without some runs."""
+
 
 def append_to_log(landing: Landing, store: Store) -> DataFrame:
-    """Append the accepted bars that the log lacks, and return the whole log.
+    """Append the accepted bars that the log has never had, and return the whole log.
 
-    Loading a run again adds only what has landed for it since.
+    Loading a run again adds only what has landed for it since. Only the partitions of the landing
+    zone's chosen runs are opened.
     """
+    runs = landing["job_runs"]
     accepted = accepted_bars(landing).selectExpr(*LOG_COLUMNS)
-    delivery = ("run_id", "vendor", "fetch_id", "bar_pos", "instrument")
-    store.bar_log.append_new(accepted, delivery, made_from=landing["job_runs"])
-    return store.bar_log.read()
+    uncompacted = store.compacted_fetches.lacking(accepted, _FETCH, made_from=runs)
+    store.bar_log.append_new(uncompacted, (*_FETCH, "bar_pos"), made_from=runs)
+    return read_log(store)
+
+
+def read_log(store: Store) -> DataFrame:
+    return store.bar_log.read().selectExpr(*LOG_COLUMNS)
+
+
+def compact_log(store: Store, horizon: datetime) -> DataFrame:
+    """Rewrite the log in few files, less the superseded deliveries that landed by `horizon`.
+
+    Its fetches up to then are recorded first, so that no load brings their rows back. Old rows of
+    withdrawn runs go too. Runs that landed by the horizon can no longer be rolled back.
+    """
+    log = read_log(store)
+    is_old = f"landed_at <= {time_literal(horizon)}"
+    store.compacted_fetches.append_new(stage(log.where(is_old).select(*_FETCH).distinct()), _FETCH)
+    old = compacted(without_withdrawn(log.where(is_old), store))
+    store.bar_log.replace(old.unionByName(log.where(f"NOT {is_old}")))
+    return read_log(store)
 
 
 def rebuild_history(log: DataFrame, store: Store) -> None:
-    """Replace the partitioned history by the log's last complete delivery per key."""
-    store.bars.replace(rebuild(log))
+    """Replace the partitioned history by the last complete delivery per key that is not withdrawn."""
+    store.bars.replace(rebuild(without_withdrawn(log, store)), **_follows_from_log(store))
 
 
 def roll_back(log: DataFrame, withdrawn_runs: DataFrame, store: Store) -> DataFrame:
-    """Take runs out of a history that was rebuilt from the log; returns the restores and deletes.
+    """Withdraw runs for good, and take them out of the history. Returns the restores and deletes.
 
-    `withdrawn_runs` has a `run_id` column. The log keeps their rows, so it should also name the
-    runs that were withdrawn earlier.
+    `withdrawn_runs` has a `run_id` column. The log keeps their rows, but later rollbacks, rebuilds
+    and upserts pass them over. `RollbackError` is raised, before any write, if the history holds
+    bars that do not stem from the log, or if compaction has dropped what a run replaced.
     """
     store.bars.require()
-    revised = stage(without_runs(log, withdrawn_runs))
+    if store.bars.notes.get("from_log_at") != store.bars.version:
+        raise RollbackError("the history was not built from the bar log alone; rebuild it first")
+    runs = stage(withdrawn_runs.selectExpr("bigint(run_id) AS run_id").distinct())
+    if store.compacted_fetches.lacking(runs, ["run_id"]).count() < runs.count():
+        raise RollbackError("the bar log is compacted beyond one of these runs")
+
+    live = without_withdrawn(log, store, but_for=runs)
+    store.withdrawn_runs.append_new(runs, ["run_id"])
+    revised = stage(without_runs(live, runs))
     restored = revised.where("deliveries > 0").drop("withdrawn_run_id")
 
     def revise(held: DataFrame) -> DataFrame:
         kept = held.join(revised, list(KEY), "left_anti")
         return kept.unionByName(restored, allowMissingColumns=True)
 
-    store.bars.rewrite(revised, revise)
+    store.bars.rewrite(revised, revise, **_follows_from_log(store))
     return undo_actions(revised)
 
 
+def without_withdrawn(rows: DataFrame, store: Store, but_for: DataFrame | None = None) -> DataFrame:
+    """The rows whose `run_id` has not been rolled back, or is among the runs `but_for`."""
+    if not store.withdrawn_runs.exists():
+        return rows
+    withdrawn = store.withdrawn_runs.read()
+    return rows.join(withdrawn if but_for is None else withdrawn.subtract(but_for), "run_id", "anti")
+
+
 def compact_versions(log: DataFrame, store: Store) -> None:
     """Replace the version table, which tells from which run to which each value of a bar held."""
     store.bar_versions.replace(versions(log))
+
+
+def _follows_from_log(store: Store) -> dict:
+    """A note that holds for the next version alone, so that any other writer voids it."""
+    return {"from_log_at": store.bars.version + 1}

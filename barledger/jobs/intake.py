@@ -30,24 +30,26 @@ def land_answer_files(path: str, table: str, landing: Landing) -> None:
 
 
 def take_in(landing: Landing, store: Store, jobs: Sequence[str]) -> DataFrame:
-    """Parse the extracts of some jobs once, quarantine what the jobs lose, and return the rest.
+    """Parse the extracts of some jobs once, quarantine what the jobs lose, and return all, staged.
 
-    The quarantine gets payloads without bars, rejected bars, and the accepted ones that a seed
-    or an hourly merge will drop as incomplete.
+    A bar that `is_accepted` has a row per instrument. Any other has one row, as has a payload
+    without bars. The quarantine gets the rows with a `loss`: the rejected ones, and the accepted
+    ones that a seed or an hourly merge will drop as incomplete.
     """
     decided = with_rejection_reason(judged_bars(landing, jobs, keep_empty=True), landing)
     staged = stage(
         with_instruments(decided, landing).selectExpr(
             *LOG_COLUMNS,
             "ticker",
+            "if(vendor = 'jsonfeed', 'json_payloads', 'frame_rows') AS origin",
             "reason IS NULL AS is_accepted",
             f"coalesce(reason, if(job <> 'repair', {WHY_INCOMPLETE}, NULL)) AS loss",
             *(f"if(loss IS NULL, NULL, {text}) AS {text}" for text in _RAW_TEXTS),
         )
     )
     lost = _quarantine_rows(staged.withColumnRenamed("loss", "reason")).distinct()
-    store.rejected_bars.append_new(lost, _LANDED_BAR)
-    return staged.where("is_accepted")
+    store.rejected_bars.append_new(lost, _LANDED_BAR, made_from=staged)
+    return staged
 
 
 def quarantine_bars(landing: Landing, store: Store) -> None:

@@ -1,62 +1,149 @@
 """The jobs that keep the history in partitions by timeframe and month.
 
 A change rewrites only the partitions it falls in, so an hourly run costs the same however long
-the history is.
+the history is. Bars are stored with their lineage. A fetch that is merged late, or again, therefore
+never replaces one that comes after it in fetch order. Withdrawn runs are never merged.
 """
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 
+from barledger.functions.sql import struct
 from barledger.functions.times import month_label
-from barledger.model import BAR_COLUMNS, FETCH_ORDER, KEY, LINEAGE
+from barledger.jobs.bar_log import without_withdrawn
+from barledger.jobs.intake import take_in
+from barledger.jobs.reports import RunReport, report_repair, reported
+from barledger.model import BAR_COLUMNS, FETCH_ORDER, IS_COMPLETE, KEY, LINEAGE
+from barledger.operators.joins import without_keys
+from barledger.operators.keep_last import keep_last
 from barledger.operators.reshape import count_by
-from barledger.plans.admission import accepted_bars
-from barledger.plans.merges import clean_history, last_deliveries
+from barledger.plans.fetch_accounts import batch_accounts, combine_accounts
+from barledger.plans.merges import clean_history, last_deliveries, repairable_history
 from barledger.plans.rollups import derived_weeks, replace_weeks
 from barledger.sources.landing import Landing
 from barledger.storage.scratch import stage
 from barledger.storage.store import Store
 
 
-def load_partitions(lines: DataFrame, store: Store) -> None:
-    """Replace the partitioned history by the last complete line per key."""
-    store.bars.replace(clean_history(lines))
+@dataclass(frozen=True)
+class Upsert:
+    """The bars `offered` to the history, and the partitions that they touch, before and after."""
+
+    offered: DataFrame
+    before: DataFrame
+    after: DataFrame
+    written: bool
 
 
-def upsert_hourly(landing: Landing, store: Store, with_repairs: bool = False) -> DataFrame:
-    """Merge the hourly runs into the partitioned history, and return the bars that they offered.
+def load_partitions(lines: DataFrame, store: Store, keep_incomplete: bool = False) -> None:
+    """Replace the partitioned history by the last complete line per key.
 
-    Bars are stored with their lineage. A fetch that is merged late, or again, therefore never
-    replaces one that comes after it in fetch order. `with_repairs` also takes the repair runs'
-    bars, of which this table can hold only the complete ones.
+    With `keep_incomplete` it takes what a repair would keep instead: the last line per key unless
+    its time is broken, whatever it lacks, and with its fraction of a second.
     """
-    store.bars.require()
-    jobs = ["hourly", "repair"] if with_repairs else ["hourly"]
-    delta = accepted_bars(landing, jobs, copies_once=False)
-    offered = stage(last_deliveries(delta).selectExpr(*BAR_COLUMNS, *LINEAGE))
-    store.bars.upsert(offered, KEY, FETCH_ORDER)
-    return offered
+    store.bars.replace(repairable_history(lines) if keep_incomplete else clean_history(lines))
+
+
+def upsert_hourly(
+    landing: Landing, store: Store, with_repairs: bool = False
+) -> tuple[RunReport, Upsert]:
+    """Merge the hourly runs into the partitioned history, and quarantine what they lose.
+
+    `with_repairs` also takes the complete bars of the repair runs, under the hourly rules.
+    """
+    judged = _take_in(landing, store, ["hourly", "repair"] if with_repairs else ["hourly"])
+    upsert = _upsert(_staged_offer(last_deliveries(judged.where("is_accepted"))), store)
+    return _total(upsert, store), upsert
+
+
+def upsert_with_accounts(landing: Landing, store: Store) -> RunReport:
+    """`upsert_hourly`, which also keeps an account of every fetch in `store.fetch_accounts`.
+
+    The accounts are written first, while the history still shows which fetches lose rows.
+    """
+    judged = _take_in(landing, store, ["hourly"])
+    offered = _staged_offer(last_deliveries(judged.where("is_accepted")))
+    held = store.bars.read(store.bars.partitions_of(offered))
+    store.fetch_accounts.merge(stage(batch_accounts(judged, offered, held)), combine_accounts)
+    return _total(_upsert(offered, store), store)
+
+
+def repair_partitions(landing: Landing, store: Store) -> tuple[RunReport, Upsert]:
+    """Merge the repair runs into the partitioned history, and quarantine what they lose.
+
+    A recovered bar replaces whatever was asked for before it, even if it is incomplete, and keeps
+    its fraction of a second. `store.repair_report` gets the touched partitions' counts per series.
+    """
+    recovered = _take_in(landing, store, ["repair"]).where("is_accepted")
+    upsert = _upsert(_staged_offer(keep_last(recovered, KEY, FETCH_ORDER)), store)
+    if not upsert.written:
+        return RunReport(written=False), upsert
+    totals = report_repair(store, upsert.before, recovered, upsert.after)
+    return reported("repair", **totals | {"total_rows": store.bars.row_count()}), upsert
 
 
-def upsert_report(before: DataFrame, offered: DataFrame, after: DataFrame) -> DataFrame:
-    """Per partition, its rows before and after an upsert and the held keys that were offered."""
+def partition_changes(upsert: Upsert, bars: DataFrame) -> DataFrame:
+    """Per partition of `bars`, its rows before and after an upsert and the held keys offered."""
     month = f"{month_label('bar_time')} AS bar_month"
-    return count_by(
+    counts = count_by(
         ("timeframe", "bar_month"),
-        rows_before=before,
-        rows_after=after,
-        offered=offered.selectExpr("timeframe", month),
-    ).selectExpr(
-        "* EXCEPT (offered)",
+        touched_before=upsert.before,
+        rows_after=bars,
+        offered=upsert.offered.selectExpr("timeframe", month),
+    )
+    return counts.selectExpr(
+        "timeframe",
+        "bar_month",
+        "if(offered > 0, touched_before, rows_after) AS rows_before",
+        "rows_after",
         "rows_before + offered - rows_after AS replaced",
         "offered > 0 AS rewritten",
     )
 
 
+def row_changes(upsert: Upsert, bars: DataFrame) -> DataFrame:
+    """Each of `bars` with its `row_state` after an upsert, and if its partition was `rewritten`.
+
+    Only the touched partitions are compared; the others are passed through.
+    """
+    touched = upsert.after.select("timeframe_part", "bar_month").distinct()
+    untouched = without_keys(bars, touched, ("timeframe_part", "bar_month"))
+    sources = count_by(KEY, held=upsert.before, offered=upsert.offered).where("offered > 0")
+    states = sources.selectExpr(f"{struct(*KEY)} AS key", "if(held > 0, 'replaced', 'added') AS state")
+    rewritten = upsert.after.selectExpr("*", f"{struct(*KEY)} AS key").join(states, "key", "left")
+    columns = (*BAR_COLUMNS, f"{month_label('bar_time')} AS bar_month")
+    return rewritten.selectExpr(
+        *columns, "coalesce(state, 'kept') AS row_state", "true AS rewritten"
+    ).union(untouched.selectExpr(*columns, "'kept'", "false"))
+
+
 def refresh_weekly(store: Store) -> None:
     """Bring the weekly bars up to date from the hourly ones, whose files stay as they are."""
-    derived = stage(derived_weeks(store.bars.read()))
+    derived = stage(derived_weeks(store.bars.read().where(IS_COMPLETE)))
     # A week may end in the next month, and a stored bar that it replaces may lie there.
     week_ends = derived.selectExpr(
         "timeframe", "explode(array(bar_time, bar_time + INTERVAL 6 DAYS)) AS bar_time"
     )
     store.bars.rewrite(week_ends, lambda weekly: replace_weeks(weekly, derived))
+
+
+def _take_in(landing: Landing, store: Store, jobs: list[str]) -> DataFrame:
+    store.bars.require()
+    runs = without_withdrawn(landing["job_runs"], store)
+    return take_in(landing.with_tables(job_runs=runs), store, jobs)
+
+
+def _upsert(offered: DataFrame, store: Store) -> Upsert:
+    version = store.bars.version
+    touched = store.bars.upsert(offered, KEY, FETCH_ORDER)
+    before = store.bars.read_version(version, touched)
+    return Upsert(offered, before, store.bars.read(touched), written=bool(touched))
+
+
+def _total(upsert: Upsert, store: Store) -> RunReport:
+    return replace(reported("upsert", total_rows=store.bars.row_count()), written=upsert.written)
+
+
+def _staged_offer(bars: DataFrame) -> DataFrame:
+    return stage(bars.selectExpr(*BAR_COLUMNS, *LINEAGE))

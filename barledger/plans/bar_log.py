@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from barledger.functions.sql import struct
-from barledger.functions.times import HOUR, seconds, time_literal
-from barledger.model import BAR_COLUMNS, FETCH_ORDER, KEY, LINEAGE, PRICES, SERIES
+from barledger.functions.times import HOUR, seconds, time_literal, whole_second
+from barledger.model import BAR_COLUMNS, FETCH_ORDER, IS_COMPLETE, KEY, LINEAGE, PRICES, SERIES
 from barledger.operators.keep_last import keep_last
 from barledger.operators.ordered import (
     CROWDED_GROUP_ROWS,
@@ -55,6 +55,12 @@ def rebuild(log: DataFrame) -> DataFrame:
     )
 
 
+def compacted(log: DataFrame) -> DataFrame:
+    """The last complete delivery per key, unchanged: its time keeps its fraction of a second."""
+    key = (*SERIES, whole_second("bar_time"))
+    return keep_last(log.where(IS_COMPLETE), key, FETCH_ORDER)
+
+
 def known_at(log: DataFrame, as_of: datetime) -> DataFrame:
     """The history from what had landed by `as_of`, and whether each bar was revised later."""
     landed = f"landed_at <= {time_literal(as_of)}"

@@ -43,23 +43,12 @@ def last_deliveries(delta: DataFrame) -> DataFrame:
     return keep_last(complete_bars(delta), KEY, FETCH_ORDER)
 
 
-def merge_hourly(lines: DataFrame, delta: DataFrame) -> DataFrame:
-    """The history after an hourly merge.
+def repairable_history(lines: DataFrame) -> DataFrame:
+    """What a repair keeps of the lines themselves: the last per key, unless its time is broken.
 
-    Incomplete rows go first, so they never replace a good bar. Times are cut to seconds.
+    It may be incomplete, and its time keeps its fraction.
     """
-    merged = keep_last(complete_bars(stacked(lines, delta)), KEY, MERGE_ORDER)
-    return merged.selectExpr(*BAR_COLUMNS)
-
-
-def merge_repair(lines: DataFrame, delta: DataFrame) -> DataFrame:
-    """The history after a repair.
-
-    A recovered bar wins even if it is incomplete, and times keep their fractions. Only lines
-    with a broken time are lost.
-    """
-    merged = keep_last(stacked(_repairable(lines), delta), KEY, MERGE_ORDER)
-    return merged.selectExpr(*BAR_COLUMNS)
+    return keep_last(_repairable(lines), KEY, ("line_no",)).selectExpr(*BAR_COLUMNS)
 
 
 def hourly_changes(lines: DataFrame, delta: DataFrame) -> DataFrame:

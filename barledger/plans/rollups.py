@@ -7,7 +7,7 @@ from barledger.functions.prices import is_finite
 from barledger.functions.sql import struct
 from barledger.functions.times import WEEK, period_start, seconds
 from barledger.model import BAR_COLUMNS, PRICE_FIELDS, PRICES
-from barledger.operators.joins import without_keys
+from barledger.operators.joins import join_summary, without_keys
 
 _WEEK_START = period_start("bar_time", WEEK)
 
@@ -31,10 +31,11 @@ def derived_weeks(bars: DataFrame) -> DataFrame:
         .agg(expr(f"{period_start('max(bar_time)', WEEK)} AS newest_week"))
     )
     hourly = bars.where("timeframe = '1h' AND instrument IS NOT NULL")
+    recent = join_summary(hourly, newest, ["instrument"], "left").where(
+        "newest_week IS NULL OR bar_time >= newest_week"
+    )
     return (
-        roll_up(hourly, f"{_WEEK_START} AS week")
-        .join(newest, "instrument", "left")
-        .where("newest_week IS NULL OR week >= newest_week")
+        roll_up(recent, f"{_WEEK_START} AS week")
         .selectExpr("*", "week AS bar_time", "'1wk' AS timeframe", "'derived' AS vendor")
         .selectExpr(*BAR_COLUMNS, "hourly_bars")
     )

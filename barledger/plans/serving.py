@@ -1,25 +1,33 @@
 """Views of the history for its readers. `bars` have unique keys and whole-second times."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from barledger.functions.times import HOUR, month_label, period_number, time_at, time_literal
 from barledger.model import BAR_COLUMNS, SERIES
+from barledger.operators.joins import without_keys
 from barledger.operators.keep_last import last_rows
 from barledger.operators.layout import spread
-from barledger.operators.ordered import in_time_order, neighbours_in_two_parts
+from barledger.operators.ordered import TIME_BLOCK, in_time_order, neighbours_in_two_parts
 from barledger.sources.symbols import INSTANT, clocks
+from barledger.storage.partitions import timeframe_folder
+from barledger.storage.scratch import stage
 
 TRAILING_PERIODS = {"1h": "7 DAYS", "1wk": "5 YEARS"}
 
 _CHUNK_HOURS = 1024
+# Above the count in this setting, Spark would send a whole series to one task.
+_LIMIT_BEFORE_SHUFFLE = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def newest_bars(bars: DataFrame, count: int) -> DataFrame:
     """The newest `count` bars of every series, with `recency` 1 for the newest."""
-    return last_rows(bars.selectExpr(*BAR_COLUMNS), SERIES, ("bar_time",), count)
+    bars = bars.selectExpr(*BAR_COLUMNS)
+    if count > int(bars.sparkSession.conf.get(_LIMIT_BEFORE_SHUFFLE)):
+        bars = _in_newest_blocks(stage(bars), count)
+    return last_rows(bars, SERIES, ("bar_time",), count)
 
 
 def trailing_bars(
@@ -27,17 +35,34 @@ def trailing_bars(
 ) -> DataFrame:
     """The bars after `as_of` less their timeframe's period, an SQL interval, up to `as_of`.
 
-    On a partitioned table, only the months of the longest period are scanned.
+    On a partitioned table, only the months of each timeframe's own period are scanned.
     """
-    end = time_literal(as_of)
-    starts = {timeframe: f"{end} - INTERVAL {period}" for timeframe, period in periods.items()}
-    if "bar_month" in bars.columns:
-        earliest = f"array_min(array({', '.join(starts.values())}))"
-        bars = bars.where(f"bar_month BETWEEN {month_label(earliest)} AND {month_label(end)}")
-    in_period = " OR ".join(
-        f"timeframe = '{timeframe}' AND bar_time > {start}" for timeframe, start in starts.items()
-    )
-    return bars.where(f"bar_time <= {end} AND ({in_period})").selectExpr(*BAR_COLUMNS)
+
+    def in_months(timeframe: str, start: str, end: str) -> str:
+        months = f"bar_month BETWEEN {month_label(start)} AND {month_label(end)}"
+        return f"timeframe_part = {timeframe_folder(timeframe)} AND {months}"
+
+    def in_period(timeframe: str, start: str, end: str) -> str:
+        return f"timeframe = {timeframe} AND bar_time > {start} AND bar_time <= {end}"
+
+    if "timeframe_part" in bars.columns:
+        bars = bars.where(_for_any_period(in_months, as_of, periods))
+    return bars.where(_for_any_period(in_period, as_of, periods)).selectExpr(*BAR_COLUMNS)
+
+
+def trailing_texts(
+    lines: DataFrame, as_of: datetime, periods: Mapping[str, str] = TRAILING_PERIODS
+) -> DataFrame:
+    """The unparsed lines that `trailing_bars` could need, by a filter that reaches the scan.
+
+    A readable time text starts with its date, or with a space.
+    """
+
+    def in_days(timeframe: str, start: str, end: str) -> str:
+        days = f"time_text >= string(date({start})) AND time_text < string(date({end}) + 1)"
+        return f"timeframe = {timeframe} AND ({days} OR startswith(time_text, ' '))"
+
+    return lines.where(_for_any_period(in_days, as_of, periods))
 
 
 def on_utc_clock(bars: DataFrame, symbol_map: DataFrame) -> DataFrame:
@@ -81,3 +106,21 @@ def close_grid(bars: DataFrame) -> DataFrame:
             "grid_hour > own_hour AS is_filled",
         )
     )
+
+
+def _for_any_period(
+    condition: Callable[[str, str, str], str], as_of: datetime, periods: Mapping[str, str]
+) -> str:
+    end = time_literal(as_of)
+    return " OR ".join(
+        condition(repr(timeframe), f"{end} - INTERVAL {period}", end)
+        for timeframe, period in periods.items()
+    )
+
+
+def _in_newest_blocks(bars: DataFrame, count: int) -> DataFrame:
+    """Leave out the blocks of time that have `count` bars of their series after them."""
+    blocked = bars.selectExpr("*", f"{TIME_BLOCK} AS block")
+    newer = f"sum(count) OVER (PARTITION BY {', '.join(SERIES)} ORDER BY block DESC) - count"
+    sizes = blocked.groupBy(*SERIES, "block").count().selectExpr("*", f"{newer} AS newer")
+    return without_keys(blocked, sizes.where(f"newer >= {count}"), (*SERIES, "block")).drop("block")

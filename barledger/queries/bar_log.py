@@ -4,8 +4,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barledger.jobs.bar_log import append_to_log, compact_versions, rebuild_history, roll_back
+from barledger.jobs.bar_log import (
+    append_to_log,
+    compact_log,
+    compact_versions,
+    rebuild_history,
+    roll_back,
+)
 from barledger.jobs.intake import quarantine_bars, quarantine_payloads
+from barledger.model import JOBS
 from barledger.plans import bar_log
 from barledger.plans.admission import accepted_bars, for_eligible_instruments, judged_bars
 from barledger.sources.landing import Landing
@@ -17,6 +24,17 @@ def bar_log_append(spark: SparkSession, folder: str) -> DataFrame:
     return append_to_log(Landing(spark, folder), Store.temporary(spark))
 
 
+def bar_log_compaction(
+    spark: SparkSession, folder: str, horizon: datetime = datetime(2024, 11, 2)
+) -> DataFrame:
+    """The bar log, loaded job by job, after what is superseded up to a horizon in UTC is dropped."""
+    landing, store = Landing(spark, folder), Store.temporary(spark)
+    runs = landing["job_runs"]
+    for job in JOBS:
+        append_to_log(landing.with_tables(job_runs=runs.where(runs.job == job)), store)
+    return compact_log(store, horizon)
+
+
 def history_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """A clean history with unique keys, rebuilt from the accepted bars."""
     store = Store.temporary(spark)
@@ -75,7 +93,7 @@ def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every payload that gives no bars, with the reason and the vendor's error."""
     store = Store.temporary(spark)
     quarantine_payloads(Landing(spark, folder), store)
-    return store.rejected_payloads.read().drop("landed_at", "body")
+    return store.rejected_payloads.read().drop("landed_at", "body", "run_range")
 
 
 def quarantine_recovery(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,16 +1,28 @@
 """Seeding, merging and repairing the history, and reports on what those jobs do."""
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from barledger.jobs.csv_exchange import export_csv
-from barledger.jobs.history import repair, repair_from_wide_frames, replay, seed, update_hourly
-from barledger.jobs.partitioned import load_partitions, refresh_weekly, upsert_hourly, upsert_report
-from barledger.model import BAR_COLUMNS, IS_COMPLETE
+from barledger.jobs import partitioned
+from barledger.jobs.csv_exchange import current_csv, export_csv, refresh_csv
+from barledger.jobs.history import (
+    merge_landed,
+    repair,
+    repair_from_wide_frames,
+    replay,
+    seed,
+    start_history,
+    update_hourly,
+)
+from barledger.model import BAR_COLUMNS
 from barledger.plans import merges
 from barledger.plans.admission import accepted_bars
 from barledger.sources.history import history_bars, history_lines, history_prices, no_lines
 from barledger.sources.history_csv import HEADER, read_csv
 from barledger.sources.landing import Landing
+from barledger.sources.normalise import normalised
 from barledger.storage.store import Store
 
 
@@ -29,19 +41,39 @@ def hourly_update(spark: SparkSession, folder: str) -> DataFrame:
     return merges.clean_history(history_lines(landing))
 
 
-def backfill_repair(spark: SparkSession, folder: str) -> DataFrame:
+def backfill_repair(spark: SparkSession, folder: str, complete_only: bool = False) -> DataFrame:
     """The history with the repair runs merged in; recovered bars always win."""
     landing, store = Landing(spark, folder), Store.temporary(spark)
-    if repair(landing, store).written:
+    if repair(landing, store, complete_only=complete_only).written:
         return _written_history(store)
-    return merges.merge_repair(history_lines(landing), accepted_bars(landing, ["repair"]))
+    return merges.repairable_history(history_lines(landing))
 
 
 def careful_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The history after a repair in which only complete bars may replace stored ones."""
-    landing = Landing(spark, folder)
-    recovered = accepted_bars(landing, ["repair"], copies_once=False).where(IS_COMPLETE)
-    return merges.merge_repair(history_lines(landing), recovered)
+    return backfill_repair(spark, folder, complete_only=True)
+
+
+def scheduled_merge(
+    spark: SparkSession,
+    folder: str,
+    first_start: datetime = datetime(2024, 10, 25, 12),
+    second_start: datetime = datetime(2024, 11, 5, 16),
+) -> DataFrame:
+    """The CSV's lines after each of three starts of the scheduled merge, the last one now.
+
+    A start sees what had landed by then, so the later ones meet late fetches of merged runs.
+    """
+    landing, store = Landing(spark, folder), Store.temporary(spark)
+    start_history(merges.clean_history(history_lines(landing)), store)
+    exports = []
+    for seen in (landing.landed_by(first_start), landing.landed_by(second_start), landing):
+        if not merge_landed(seen, store, csv=True).written and not exports:
+            refresh_csv(store, always=True)
+        lines = normalised(read_csv(spark, current_csv(store)))
+        start_no = f"{len(exports) + 1} AS start_no"
+        exports.append(lines.selectExpr(start_no, "line_no AS file_line", *BAR_COLUMNS))
+    return reduce(DataFrame.union, exports)
 
 
 def run_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,10 +92,17 @@ def wide_frame_repair(spark: SparkSession, folder: str) -> DataFrame:
 def partition_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Per partition of the history, what merging the hourly runs did to it."""
     landing, store = Landing(spark, folder), Store.temporary(spark)
-    load_partitions(history_lines(landing), store)
-    before = store.bars.read()
-    offered = upsert_hourly(landing, store)
-    return upsert_report(before, offered, store.bars.read())
+    partitioned.load_partitions(history_lines(landing), store)
+    _, upsert = partitioned.upsert_hourly(landing, store)
+    return partitioned.partition_changes(upsert, store.bars.read())
+
+
+def partition_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The partitioned history after the repair runs, with what they did to each row."""
+    landing, store = Landing(spark, folder), Store.temporary(spark)
+    partitioned.load_partitions(history_lines(landing), store, keep_incomplete=True)
+    _, upsert = partitioned.repair_partitions(landing, store)
+    return partitioned.row_changes(upsert, store.bars.read())
 
 
 def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +110,7 @@ def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     store = Store.temporary(spark)
     bars = history_bars(Landing(spark, folder))
     store.bars.replace(bars.selectExpr(*BAR_COLUMNS, "bigint(NULL) AS hourly_bars"))
-    refresh_weekly(store)
+    partitioned.refresh_weekly(store)
     return store.bars.read().where("timeframe_part = '1wk'").selectExpr(*BAR_COLUMNS, "hourly_bars")
 
 

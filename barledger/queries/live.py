@@ -19,7 +19,7 @@ def stream_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Daily bars from the overlapping hourly extracts, corrections included."""
     store = Store.temporary(spark)
     bars.stream_daily_bars(Landing(spark, folder), store).awaitTermination()
-    return store.daily_bars.read().drop("bar_year")
+    return store.daily_bars.read().drop("bar_month")
 
 
 def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:

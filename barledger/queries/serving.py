@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barledger.model import BAR_COLUMNS, LINEAGE, PRICES
 from barledger.plans import currencies, serving
+from barledger.plans.indicators import with_indicators
 from barledger.sources.frames import flatten_wide_frames
-from barledger.sources.history import history_bars, history_prices
+from barledger.sources.history import history_bars, history_prices, stored_bars
 from barledger.sources.landed import landed_bars
 from barledger.sources.landing import Landing
+from barledger.sources.normalise import normalised
 from barledger.sources.symbols import mapped
 
 
@@ -23,7 +25,13 @@ def trailing_period(
     spark: SparkSession, folder: str, as_of: datetime = datetime(2024, 10, 23, 12)
 ) -> DataFrame:
     """Seven days of hourly bars and five years of weekly ones, up to a wall time."""
-    return serving.trailing_bars(history_bars(Landing(spark, folder)), as_of)
+    lines = serving.trailing_texts(Landing(spark, folder)["history_lines"], as_of)
+    return serving.trailing_bars(stored_bars(normalised(lines)), as_of)
+
+
+def bar_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hourly bar's move, volatility, moving average and last finished weekly close."""
+    return with_indicators(history_prices(Landing(spark, folder)))
 
 
 def history_to_utc(spark: SparkSession, folder: str) -> DataFrame:

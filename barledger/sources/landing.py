@@ -1,10 +1,13 @@
 """The landing zone: the tables that the fetchers write and the jobs read."""
 
+from datetime import datetime
 from typing import Self
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from barledger.functions.times import time_literal
+
 _PRICES = "open_px DOUBLE, high_px DOUBLE, low_px DOUBLE, close_px DOUBLE"
 
 # Only the columns that the jobs use; a frame's adjusted close and volume are never read.
@@ -30,7 +33,9 @@ SCHEMAS = {
     "bar_reviews": "review_id BIGINT, line_no BIGINT, reviewed_at TIMESTAMP_NTZ, is_bad BOOLEAN",
 }
 
-_TABLES_WITH_RUNS = ("job_runs", "json_payloads", "frame_rows", "wide_frames")
+EXTRACT_TABLES = ("json_payloads", "frame_rows")
+
+_TABLES_WITH_RUNS = ("job_runs", *EXTRACT_TABLES, "wide_frames")
 
 
 class Landing:
@@ -73,6 +78,11 @@ class Landing:
     def of_runs(self, first_run: int, last_run: int) -> Self:
         return type(self)(self.spark, self.folder, first_run, last_run, **self._given)
 
+    def landed_by(self, moment: datetime) -> Self:
+        """The zone as it was at a moment in UTC, without the payloads and frames that came later."""
+        has_landed = f"landed_at <= {time_literal(moment)}"
+        return self.with_tables(**{name: self[name].where(has_landed) for name in EXTRACT_TABLES})
+
     def with_tables(self, **tables: DataFrame) -> Self:
         given = self._given | tables
         return type(self)(self.spark, self.folder, self.first_run, self.last_run, **given)

@@ -4,20 +4,20 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
-from barledger.functions.times import month_label
+from barledger.storage.partitions import (
+    BY_LANDING_DAY,
+    BY_MONTH,
+    BY_MONTH_OF_DATE,
+    BY_RUN_RANGE,
+    BY_TIMEFRAME_AND_MONTH,
+    BY_VERSION_RANGE,
+)
 from barledger.storage.scratch import scratch_path
 from barledger.storage.table import Table
 from barledger.storage.versions import Versions
 
-# A dirty timeframe may be null, empty or differ from another only in case, which a folder name
-# cannot tell apart. Such values get a hashed folder; the files keep the exact text.
-_TIMEFRAME_FOLDER = r"""
-    CASE WHEN timeframe IN ('1h', '1wk') OR timeframe RLIKE r'\A[0-9a-z]{1,16}\z' THEN timeframe
-         ELSE concat('other-', hex(xxhash64(timeframe))) END
-"""
-_BY_MONTH = {"bar_month": month_label("bar_time")}
-_BY_TIMEFRAME_AND_MONTH = {"timeframe_part": _TIMEFRAME_FOLDER, **_BY_MONTH}
-_BY_LANDING_DAY = {"landed_day": "CAST(window_start AS DATE)"}
+_BY_FETCH = (BY_RUN_RANGE, ("run_id", "fetch_id"))
+_BY_DELIVERY = (BY_RUN_RANGE, ("run_id", "fetch_id", "bar_pos"))
 _BAR_ORDER = ("instrument", "bar_time")
 
 
@@ -30,26 +30,28 @@ class Store:
 
         # The history in two forms: one sorted whole, and partitions that change one by one.
         self.history = self._table("history")
-        self.bars = self._table("bars", _BY_TIMEFRAME_AND_MONTH, _BAR_ORDER)
+        self.bars = self._table("bars", BY_TIMEFRAME_AND_MONTH, _BAR_ORDER)
         self.csv_export = Versions(spark, f"{root}/csv_export")
+        self.merged_fetches = self._table("merged_fetches", *_BY_DELIVERY)
 
-        self.bar_log = self._table("bar_log")
+        self.bar_log = self._table("bar_log", *_BY_DELIVERY)
+        self.compacted_fetches = self._table("compacted_fetches", *_BY_FETCH)
+        self.withdrawn_runs = self._table("withdrawn_runs")
         self.bar_versions = self._table("bar_versions")
         self.seed_report = self._table("seed_report")
         self.repair_report = self._table("repair_report")
 
-        self.rejected_bars = self._table("rejected_bars")
-        self.rejected_payloads = self._table("rejected_payloads")
-        self.rejected_lines = self._table("rejected_lines")
+        self.rejected_bars = self._table("rejected_bars", *_BY_DELIVERY)
+        self.rejected_payloads = self._table("rejected_payloads", *_BY_FETCH)
+        self.rejected_lines = self._table("rejected_lines", BY_VERSION_RANGE, ("line_no",))
         self.rejected_csv_lines = self._table("rejected_csv_lines")
 
-        self.payload_bars = self._table("payload_bars")
+        self.payload_bars = self._table("payload_bars", *_BY_DELIVERY)
         self.latest_bars = self._table("latest_bars")
-        self.hourly_bars = self._table("hourly_bars", _BY_MONTH, _BAR_ORDER)
-        self.daily_bars = self._table(
-            "daily_bars", {"bar_year": "year(bar_date)"}, ("instrument", "bar_date")
-        )
-        self.fetch_ledger = self._table("fetch_ledger", _BY_LANDING_DAY, ("fetch_id", "chunk"))
+        self.hourly_bars = self._table("hourly_bars", BY_MONTH, _BAR_ORDER)
+        self.daily_bars = self._table("daily_bars", BY_MONTH_OF_DATE, ("instrument", "bar_date"))
+        self.fetch_accounts = self._table("fetch_accounts", *_BY_FETCH)
+        self.fetch_ledger = self._table("fetch_ledger", BY_LANDING_DAY, ("fetch_id", "chunk"))
         self.feed_health = self._table("feed_health")
         self.live_spells = self._table("live_spells")
         self.silence_alerts = self._table("silence_alerts")

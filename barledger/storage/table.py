@@ -1,13 +1,18 @@
 """A Parquet table that is replaced, appended to or partly rewritten in one atomic step."""
 
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import expr
 from pyspark.sql.types import StructType
 
 from barledger.operators.joins import without_keys
 from barledger.operators.keep_last import keep_last
-from barledger.storage.versions import Versions
+from barledger.storage.scratch import stage
+from barledger.storage.versions import Version, Versions
+
+MAX_FOLDERS_PER_PARTITION = 16
 
 
 class Table:
@@ -29,6 +34,7 @@ class Table:
         self.partition_by = dict(partition_by or {})
         self.versions = Versions(spark, path, list(self.partition_by))
         self._layout = [*self.partition_by, *sort_by]
+        self._folder_rows: dict[str, int] = {}
 
     @property
     def version(self) -> int:
@@ -48,14 +54,22 @@ class Table:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some that `partitions_of` named."""
         self.require()
-        schema = StructType.fromJson(self.notes["schema"])
-        paths = [
-            f"{self.versions.data_path}/{folder}"
-            for folder in self.versions.current.folders
-            if partitions is None or _partition(folder) in partitions
-        ]
-        reader = self.spark.read.schema(schema).option("basePath", self.versions.data_path)
-        return reader.parquet(*paths).selectExpr(*schema.names)
+        return self._rows_of(self.versions.current, partitions)
+
+    def read_version(self, number: int, partitions: Collection[str] | None = None) -> DataFrame:
+        """`read` for a pinned version, or for one that the running job has itself replaced."""
+        return self._rows_of(self.versions.numbered(number), partitions)
+
+    def row_count(self) -> int:
+        """The number of rows. Folders never change, so an instance counts each only once."""
+        current = self.versions.current
+        if new := [folder for folder in current.folders if folder not in self._folder_rows]:
+            rows = self._rows_of(Version(current.number, new, current.notes), None)
+            folder = r"regexp_extract(_metadata.file_path, r'.*/(write=.*)/[^/]*\z')"
+            self._folder_rows |= dict.fromkeys(new, 0)
+            self._folder_rows |= rows.groupBy(expr(folder)).count().collect()
+        self._folder_rows = {folder: self._folder_rows[folder] for folder in current.folders}
+        return sum(self._folder_rows.values())
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that rows belong to. An unpartitioned table has one, named ''."""
@@ -64,39 +78,50 @@ class Table:
         return {name for (name,) in names.collect()}
 
     def replace(self, rows: DataFrame, **notes) -> None:
-        self._publish(rows, kept=[], **notes)
+        self._publish(self._laid_out(rows), kept=[], **notes)
 
     def append(self, rows: DataFrame) -> None:
-        self._publish(rows, kept=self.versions.current.folders)
+        """Add rows without shuffling them. No rows leave an existing table as it is.
+
+        A partition that has gathered `MAX_FOLDERS_PER_PARTITION` appends is merged into one
+        folder, so the list of folders follows the partitions and not the number of appends.
+        `rows` is looked at twice, so stage it if it is costly.
+        """
+        if self.exists() and rows.isEmpty():
+            return
+        self._publish(self._with_partition_columns(rows), kept=self.versions.current.folders)
+        folders = Counter(map(_partition, self.versions.current.folders))
+        crowded = {name for name, count in folders.items() if count >= MAX_FOLDERS_PER_PARTITION}
+        self._rewrite(crowded, lambda held: held)
 
     def append_new(
         self, rows: DataFrame, key: Sequence[str], made_from: DataFrame | None = None
     ) -> None:
-        """Append the rows whose key the table lacks, so that a repeated load adds nothing.
+        """Append the rows whose key the table lacks, so that a repeated load adds nothing."""
+        self.append(stage(self.lacking(rows, key, made_from)) if self.exists() else rows)
 
-        The key starts with a whole number that rises from load to load, such as `run_id`. Only
-        the load's range of it is compared, and Parquet statistics skip the rest of the table.
-        The range is read from `made_from`, if the rows are costly and their input has it too.
+    def lacking(
+        self, rows: DataFrame, key: Sequence[str], made_from: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows whose key the table lacks. Only the partitions that they belong to are opened.
+
+        The partitions must follow from the key. They are read off `made_from`, if the rows are
+        costly and their input tells them too.
         """
         if not self.exists():
-            self.append(rows)
-            return
-        source = rows if made_from is None else made_from
-        first, last = source.selectExpr(f"min({key[0]})", f"max({key[0]})").first()
-        if first is not None:
-            held = self.read().where(f"{key[0]} BETWEEN {first} AND {last}")
-            self.append(without_keys(rows, held, key))
+            return rows
+        partitions = self.partitions_of(rows if made_from is None else made_from)
+        return without_keys(rows, self.read(partitions), key)
 
-    def rewrite(self, touching: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> set[str]:
+    def rewrite(
+        self, touching: DataFrame, revise: Callable[[DataFrame], DataFrame], **notes
+    ) -> set[str]:
         """Replace the partitions that `touching` falls in by `revise` of their rows.
 
         Other partitions keep their files; one left without rows is gone. Returns the partitions.
         """
         touched = self.partitions_of(touching)
-        if touched:
-            folders = self.versions.current.folders
-            kept = [folder for folder in folders if _partition(folder) not in touched]
-            self._publish(revise(self.read(touched).drop(*self.partition_by)), kept)
+        self._rewrite(touched, revise, **notes)
         return touched
 
     def merge(
@@ -127,15 +152,35 @@ class Table:
 
         return self.merge(rows, keep_later)
 
+    def _rows_of(self, version: Version, partitions: Collection[str] | None) -> DataFrame:
+        schema = StructType.fromJson(version.notes["schema"])
+        paths = [
+            f"{self.versions.data_path}/{folder}"
+            for folder in version.folders
+            if partitions is None or _partition(folder) in partitions
+        ]
+        reader = self.spark.read.schema(schema).option("basePath", self.versions.data_path)
+        return reader.parquet(*paths).selectExpr(*schema.names)
+
+    def _rewrite(
+        self, partitions: set[str], revise: Callable[[DataFrame], DataFrame], **notes
+    ) -> None:
+        if partitions:
+            folders = self.versions.current.folders
+            kept = [folder for folder in folders if _partition(folder) not in partitions]
+            revised = revise(self.read(partitions).drop(*self.partition_by))
+            self._publish(self._laid_out(revised), kept, **notes)
+
     def _publish(self, rows: DataFrame, kept: list[str], **notes) -> None:
         folder = self.versions.new_folder()
-        if self.partition_by:
-            # Sorted by range, a small partition gets one file and a large one many tasks.
-            rows = self._with_partition_columns(rows).orderBy(*self._layout)
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.versions.data_path}/{folder}")
         written = self.versions.folders_in(folder)
         self.versions.publish(kept + written, schema=rows.schema.jsonValue(), **notes)
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Sorted by range, a small partition gets one file and a large one many tasks."""
+        return self._with_partition_columns(rows).orderBy(*self._layout) if self._layout else rows
+
     def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
         lacking = [name for name in self.partition_by if name not in rows.columns]
         return rows.selectExpr("*", *(f"{self.partition_by[name]} AS {name}" for name in lacking))

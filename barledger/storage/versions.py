@@ -42,7 +42,11 @@ class Versions:
     def current(self) -> Version:
         """The newest version; its number is 0 if nothing is published."""
         names = self._folder.glob("*.json")
-        return Version(**json.loads(self._folder.read_text(names[-1]))) if names else Version()
+        return self.numbered(int(names[-1].removesuffix(".json"))) if names else Version()
+
+    def numbered(self, number: int) -> Version:
+        """Any published version. Its files are sure to exist only while it is current or pinned."""
+        return Version(**json.loads(self._folder.read_text(f"{number:08d}.json")))
 
     def new_folder(self) -> str:
         """An unused folder name for the next version's files."""
@@ -53,8 +57,12 @@ class Versions:
         return Folder(self.spark, self.data_path).glob("/".join([write, *self._levels]))
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and stopped writes, for a retention job to remove."""
-        unused = set(self.folders_in("write=*")) - set(self.current.folders)
+        """Folders of earlier versions and stopped writes, for a retention job to remove.
+
+        The versions that the note `pinned` lists are still in use.
+        """
+        in_use = [self.current, *map(self.numbered, self.current.notes.get("pinned", []))]
+        unused = set(self.folders_in("write=*")).difference(*(each.folders for each in in_use))
         return [f"{self.data_path}/{folder}" for folder in sorted(unused)]
 
     def publish(self, folders: list[str], **notes) -> None:

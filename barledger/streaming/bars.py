@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from barledger.jobs.intake import PAYLOAD_KEY, quarantine_payloads
-from barledger.jobs.partitioned import upsert_hourly
+from barledger.jobs.partitioned import upsert_hourly, upsert_with_accounts
 from barledger.model import BAR_COLUMNS, FETCH_ORDER, KEY, LINEAGE, PRICES, SERIES
+from barledger.operators.joins import join_summary
 from barledger.operators.keep_last import keep_last
 from barledger.plans.rollups import roll_up
 from barledger.sources.landed import landed_bars, payloads_once
@@ -30,13 +31,23 @@ PAYLOAD_BAR_COLUMNS = (
 
 
 def stream_history(landing: Landing, store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Upsert hourly extracts into the partitioned history, which must exist, as they land."""
+    """Upsert hourly extracts into the partitioned history, which must exist, as they land.
+
+    Each batch quarantines what it loses and logs the history's total rows.
+    """
     store.bars.require()
     return follow(
         landing, store.stream_checkpoint("history"), lambda new: upsert_hourly(new, store), pace
     )
 
 
+def stream_fetch_accounts(landing: Landing, store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """`stream_history`, which also accounts for every fetch in `store.fetch_accounts`."""
+    store.bars.require()
+    checkpoint = store.stream_checkpoint("fetch_accounts")
+    return follow(landing, checkpoint, lambda new: upsert_with_accounts(new, store), pace)
+
+
 def stream_payload_bars(landing: Landing, store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append each payload's bars to `store.payload_bars` once, or quarantine it if it has none."""
 
@@ -71,9 +82,9 @@ def stream_daily_bars(landing: Landing, store: Store, pace: Pace = CATCH_UP) ->
     def update(new: Landing) -> None:
         hours = stage(keep_last(_deliveries(new).where("timeframe = '1h'"), KEY, FETCH_ORDER))
         months = store.hourly_bars.upsert(hours, KEY, FETCH_ORDER)
-        days = roll_up(store.hourly_bars.read(months), date)
-        changed = hours.selectExpr("instrument", date).distinct()
-        store.daily_bars.upsert(stage(days.join(changed.hint("merge"), day)), day)
+        held = store.hourly_bars.read(months).selectExpr("*", date)
+        changed = join_summary(held, hours.selectExpr("instrument", date).distinct(), day, "semi")
+        store.daily_bars.upsert(stage(roll_up(changed, "bar_date")), day)
 
     return follow(landing, store.stream_checkpoint("daily_bars"), update, pace)
 

@@ -13,12 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from barledger.sources.landing import Landing
+from barledger.sources.landing import EXTRACT_TABLES, Landing
 from barledger.sources.payloads import allow_repeated_names
 from barledger.storage.scratch import scratch_scope
 
-EXTRACT_TABLES = ("json_payloads", "frame_rows")
-
 
 @dataclass(frozen=True)
 class Pace:

@@ -3,11 +3,13 @@
 from unittest.mock import patch
 
 from barledger.storage.table import Table
+from barledger.storage.versions import Versions
 
 
 class Stop(Exception):
     """Stands for a job being killed."""
 
 
-def stop_before_publishing(table: Table):
-    return patch.object(table.versions, "publish", side_effect=Stop)
+def stop_before_publishing(result: Table | Versions):
+    versions = result.versions if isinstance(result, Table) else result
+    return patch.object(versions, "publish", side_effect=Stop)

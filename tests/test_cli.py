@@ -45,6 +45,7 @@ def test_the_partitioned_commands_work_together(spark, folders, store, capsys):
         ["partition", *folders],
         ["stream", "history", *folders],
         ["upsert", *folders, "--with-repairs"],
+        ["repair-partitions", *folders, "--csv"],
         ["refresh-weekly", *only_store],
         ["quarantine", *folders],
         ["export-csv", "--partitioned", *only_store],
@@ -62,6 +63,17 @@ def test_log_then_rebuild_then_rollback(spark, folders, store):
     assert main(["rebuild", "--store", store.root]) == 0
     assert main(["rollback", "2", "--store", store.root]) == 0
     assert rows_of(Store(spark, store.root).bars.read(), "close_px") == [(1,), (3,)]
+    assert main(["compact-log", "2024-11-01", "--store", store.root]) == 0
+    assert main(["rollback", "3", "--store", store.root]) == 1
+
+
+def test_a_scheduled_merge_takes_only_what_is_new(folders, capsys):
+    for command in ("seed", "merge", "merge"):
+        assert main([command, *folders]) == 0
+    assert list(map(json.loads, capsys.readouterr().out.splitlines()[1:])) == [
+        {"written": True, "total_rows": 3},
+        {"written": False},
+    ]
 
 
 def test_failures_end_with_status_one(folders, capsys):

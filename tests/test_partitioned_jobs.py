@@ -3,9 +3,14 @@ from datetime import datetime
 import pytest
 
 from barledger import Landing, Store
-from barledger.jobs.bar_log import append_to_log, rebuild_history, roll_back
-from barledger.jobs.partitioned import load_partitions, refresh_weekly, upsert_hourly
-from barledger.plans.bar_log import REBUILT_COLUMNS, rebuild
+from barledger.jobs.partitioned import (
+    load_partitions,
+    refresh_weekly,
+    repair_partitions,
+    row_changes,
+    upsert_hourly,
+)
+from barledger.jobs.reports import RunReport
 from barledger.sources.history import history_lines
 from tests.compare import rows_of
 from tests.stops import Stop, stop_before_publishing
@@ -71,23 +76,46 @@ def test_weekly_refresh_reaches_into_the_next_month_and_spares_hourly_files(spar
     assert store.bars.read(HOURLY_SEPTEMBER).inputFiles() == hourly_files
 
 
-def test_loading_a_run_again_adds_only_its_late_fetches(spark, zone, store):
-    zone.frame(zone.run(1, "hourly"), "G=F", bar(hour(0), 1))
-    append_to_log(Landing(spark, zone.land()), store)
-    zone.payload(1, "A/B", bar(hour(0), 2))
-    log = append_to_log(Landing(spark, zone.land()), store)
-    assert rows_of(log, "instrument", "close_px") == [("AB", 2), ("GOLD", 1)]
-
-
-def test_rollback_leaves_what_a_rebuild_without_the_runs_gives(spark, zone, store):
-    zone.frame(zone.run(1, "hourly"), "G=F", bar(hour(0), 1))
-    zone.frame(zone.run(2, "repair"), "G=F", bar("2024-09-02"), bar(hour(0), 2), bar(hour(1), 2))
-    zone.frame(zone.run(3, "hourly"), "G=F", bar(hour(1), 3))
-    log = append_to_log(Landing(spark, zone.land()), store)
-    rebuild_history(log, store)
+def test_an_upsert_quarantines_and_reports_in_the_same_run(spark, zone, store):
+    zone.lines("GOLD", bar("2024-09-02"))
+    zone.frame(zone.run(1, "hourly"), "G=F", bar(hour(0)), bar("soon"), bar(hour(1)))
+    zone.body(1, "A/B", "<html>")
+    landing = Landing(spark, zone.land())
+    load_partitions(history_lines(landing), store)
+    for _ in range(2):
+        assert upsert_hourly(landing, store)[0] == RunReport(True, total_rows=2)
+    assert rows_of(store.rejected_bars.read(), "bar_pos", "reason") == [
+        (None, "not_json"),
+        (1, "broken_time"),
+        (2, "fetch_failed"),
+    ]
+
+
+def test_recovered_bars_win_in_the_partitions_that_they_touch(spark, zone, store):
+    fraction = hour(1).replace(microsecond=500_000)
+    zone.lines("GOLD", bar("2024-09-02", None), bar(hour(0), 1), bar(hour(1), 1), bar("soon"))
+    recovered = (bar(hour(0), 2, open=None), bar(fraction, 3), bar(None, 4), bar("soon"))
+    zone.frame(zone.run(1, "repair"), "G=F", *recovered)
+    landing = Landing(spark, zone.land())
+    with pytest.raises(FileNotFoundError):
+        repair_partitions(landing, store)
+    load_partitions(history_lines(landing), store, keep_incomplete=True)
+    untouched = store.bars.read(HOURLY_SEPTEMBER).inputFiles()
+    assert not repair_partitions(landing.of_runs(2, 2), store)[0].written
+    with stop_before_publishing(store.bars), pytest.raises(Stop):
+        repair_partitions(landing, store)
 
-    actions = roll_back(log, spark.sql("SELECT 2L AS run_id"), store)
-    assert rows_of(actions, "undo_action", "close_px") == [("delete", None), ("restore", 1)]
-    rebuilt = rebuild(log.where("run_id <> 2"))
-    assert rows_of(store.bars.read(), *REBUILT_COLUMNS) == rows_of(rebuilt)
-    assert store.bars.read(HOURLY_SEPTEMBER).inputFiles() == []
+    store = Store(spark, store.root)
+    assert store.bars.version == 1
+    report, upsert = repair_partitions(landing, store)
+    assert report == RunReport(True, total_rows=5, recovered_rows=3, net_added=2)
+    changes = row_changes(upsert, store.bars.read())
+    assert rows_of(changes, "bar_time", "open_px", "bar_month", "row_state", "rewritten") == [
+        (None, 4, None, "added", True),
+        (datetime(2024, 9, 2), None, "2024-09", "kept", False),
+        (hour(0), None, "2024-10", "replaced", True),
+        (hour(1), 1, "2024-10", "kept", True),
+        (fraction, 3, "2024-10", "added", True),
+    ]
+    assert store.bars.read(HOURLY_SEPTEMBER).inputFiles() == untouched
+    assert rows_of(store.rejected_bars.read(), "reason") == [("broken_time",)]

@@ -1,7 +1,9 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
+import random
 import re
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,14 +11,17 @@ from pyspark.sql import DataFrame
 from barledger import Landing
 from barledger.jobs.partitioned import load_partitions
 from barledger.operators.joins import join_summary
+from barledger.plans import twins
 from barledger.plans.admission import accepted_bars
 from barledger.plans.merges import clean_history
 from barledger.plans.serving import trailing_bars
 from barledger.queries import catalogue
 from barledger.queries.quality import gap_report, twin_series_groups
+from barledger.queries.serving import last_n_bars, trailing_period
 from barledger.queries.sql import plain_sql
 from barledger.sources.history import history_lines
-from tests.compare import assert_matches_sql
+from barledger.storage.scratch import stage
+from tests.compare import assert_matches_sql, rows_of
 from tests.settings import spark_settings
 from tests.zone import bar, hour
 
@@ -50,12 +55,27 @@ def test_a_window_in_blocks_reads_only_the_needed_columns_once(spark, sample_fol
     assert plan.count("FileScan") == 1 and "high_px" not in plan
 
 
-def test_a_trailing_period_prunes_months(spark, zone, store, plan_of):
-    zone.lines("GOLD", bar("2024-01-02"), bar(hour(0)))
+def test_a_trailing_period_reads_only_the_months_of_each_timeframe(spark, zone, store, tmp_path):
+    for timeframe in ("1h", "1wk", "1H"):
+        zone.lines("GOLD", *map(bar, ["2019-09-30", "2024-09-30", hour(0)]), timeframe=timeframe)
     load_partitions(history_lines(Landing(spark, zone.land())), store)
-    recent = trailing_bars(store.bars.read(), datetime(2024, 10, 23), {"1h": "7 DAYS"})
-    assert re.search(r"PartitionFilters: \[[^]]*bar_month#\d+ >= 2024-10", plan_of(recent))
-    assert recent.count() == 1
+    # All other files are damaged on purpose, so that reading them would fail.
+    for file in (tmp_path / "store").rglob("*.parquet"):
+        if not re.search("=1h/bar_month=2024-10|=1wk/bar_month=2024", str(file)):
+            file.write_text("damaged")
+    recent = trailing_bars(store.bars.read(), datetime(2024, 10, 23))
+    assert rows_of(recent, "timeframe") == [("1h",), ("1wk",), ("1wk",)]
+
+
+def test_a_trailing_period_of_raw_lines_is_chosen_at_the_scan(spark, sample_folder, plan_of):
+    pushed = plan_of(trailing_period(spark, sample_folder)).split("PushedFilters")[1]
+    assert "EqualTo(timeframe,1h)" in pushed and "GreaterThanOrEqual(time_text,2024-10-16)" in pushed
+
+
+def test_very_many_newest_bars_are_taken_from_the_newest_blocks(spark, zone):
+    zone.lines("GOLD", *(bar(hour(number), number) for number in range(3000)))
+    newest = last_n_bars(spark, zone.land(), count=1500)
+    assert rows_of(newest, "recency", "close_px") == [(n, 3000 - n) for n in range(1, 1501)]
 
 
 def test_a_hot_key_is_split_where_a_summary_is_too_large_to_broadcast(spark, plan_of):
@@ -94,3 +114,37 @@ def test_twins_among_many_near_copies_a_chain_and_a_common_placeholder(spark, zo
     zone.lines("placeholders only", *placeholders, *feed(9, range(30)))
     folder = zone.land()
     assert_matches_sql(twin_series_groups(spark, folder), plain_sql("twin_series_groups"), folder)
+
+
+def test_twins_are_counted_exactly_among_copies_with_any_number_of_holes(spark, zone):
+    chance = random.Random(0)
+    for copy in range(120):
+        kept = [number for number in range(copy % 3 * 30, 100) if chance.random() < copy / 120]
+        zone.lines(f"copy {copy}", *(bar(hour(number), close=2) for number in kept))
+    folder = zone.land()
+    assert_matches_sql(twin_series_groups(spark, folder), plain_sql("twin_series_groups"), folder)
+
+
+def test_the_work_on_copies_with_random_holes_grows_in_step_with_their_number(spark):
+    def staged_rows(copies: int) -> int:
+        bars = spark.range(copies * 70).where("pmod(xxhash64(id), 7) > 0")
+        bars = bars.selectExpr(
+            "string(id DIV 70) AS instrument",
+            "TIMESTAMP_NTZ '2024-10-21' + make_dt_interval(0, int(id % 70)) AS bar_time",
+            *("'1h' AS timeframe", "1D AS open_px", "2D AS close_px"),
+        )
+        counts = []
+
+        def counting(rows: DataFrame) -> DataFrame:
+            counts.append((staged := stage(rows)).count())
+            return staged
+
+        with (
+            patch.object(twins, "stage", counting),
+            patch.object(twins, "_twins_per_family", wraps=twins._twins_per_family) as given,
+        ):
+            found = twins.twin_groups(bars)
+        assert rows_of(found.groupBy("direct_twins").count()) == [(copies - 1, copies)]
+        return sum(counts) + given.call_args.args[0].count()
+
+    assert staged_rows(2000) < 4.5 * staged_rows(500)

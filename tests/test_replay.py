@@ -78,3 +78,20 @@ def test_a_replay_resumes_where_it_stopped(spark, zone, store):
     assert replay(Landing(spark, folder), resumed, runs_per_step=2).written
     assert_same_rows(resumed.history.read().select(*BAR_COLUMNS).collect(), one_by_one(folder))
     assert not replay(Landing(spark, folder), resumed).written
+
+
+@pytest.mark.parametrize(("letters", "runs_per_step"), [("ihrhhr", 500), ("hirhihr", 2)])
+def test_fetches_that_land_late_take_their_place_in_their_runs(
+    spark, zone, store, letters, runs_per_step
+):
+    add_runs(zone, letters)
+    fetches = [list(rows) for _, rows in groupby(zone.rows["frame_rows"], key=lambda row: row[0])]
+    random.Random(letters).shuffle(fetches)
+    for start in range(3):
+        zone.rows["frame_rows"] = [row for rows in fetches[start::3] for row in rows]
+        folder = zone.land()
+        store = Store(spark, store.root)
+        replay(Landing(spark, folder), store, runs_per_step)
+        held = store.history.read().select(*BAR_COLUMNS).collect() if store.history.exists() else []
+        assert_same_rows(held, one_by_one(folder))
+    assert held

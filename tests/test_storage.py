@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from barledger.storage.scratch import scratch_path, scratch_scope, stage
-from barledger.storage.table import Table
+from barledger.storage.table import MAX_FOLDERS_PER_PARTITION, Table
 from tests.compare import rows_of
 from tests.stops import Stop, stop_before_publishing
 
@@ -85,3 +85,10 @@ def test_a_scope_frees_only_what_was_staged_within_it(spark):
         assert all(file.exists() for file in files)
     assert files and not any(file.exists() for file in files)
     assert outside.count() == 3
+
+
+def test_the_folders_of_a_partition_are_merged_as_appends_pile_up(spark, table):
+    for number in range(MAX_FOLDERS_PER_PARTITION):
+        table.append(values(spark, (3, str(number))))
+    assert len(table.versions.current.folders) == 3
+    assert table.row_count() == 3 + MAX_FOLDERS_PER_PARTITION

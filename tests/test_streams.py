@@ -7,10 +7,12 @@ from pyspark.errors import StreamingQueryException
 
 from barledger import Landing, Store
 from barledger.jobs.partitioned import load_partitions
+from barledger.plans.fetch_accounts import account_totals
 from barledger.queries.sql import plain_sql
 from barledger.sources.history import history_lines
+from barledger.sources.landing import EXTRACT_TABLES
 from barledger.streaming import bars, monitoring
-from barledger.streaming.follow import EXTRACT_TABLES, Pace
+from barledger.streaming.follow import Pace
 from tests.compare import assert_matches_sql, assert_same_rows, duck, rows_of
 from tests.dirty_zone import dirty_zone
 from tests.plain import read_bars
@@ -110,3 +112,40 @@ def test_a_sign_read_late_withdraws_an_alert(spark, zone, store):
     assert alerts_after_signs_at(0, 48) == [(hour(0), hour(48))]
     zone.body(1, "A/B", None, landed_at=hour(73))
     assert alerts_after_signs_at(24) == [(hour(48), None)]
+
+
+def test_a_new_day_leaves_the_daily_files_of_other_months_alone(spark, zone, store):
+    def september_files_after(*new_bars: tuple) -> list[str]:
+        zone.frame(1, "G=F", *new_bars)
+        bars.stream_daily_bars(Landing(spark, zone.land()), store).awaitTermination()
+        return store.daily_bars.read({"bar_month=2024-09"}).inputFiles()
+
+    assert september_files_after(bar("2024-09-02"), bar(hour(0))) == september_files_after(
+        bar(hour(24))
+    )
+    assert store.daily_bars.read().count() == 3
+
+
+@pytest.mark.parametrize("stopped_at", ["fetch_accounts", "bars"])
+def test_every_fetch_is_accounted_for_while_later_ones_take_its_rows(spark, zone, store, stopped_at):
+    zone.lines("GOLD", bar(hour(0)))
+    zone.symbol("ALIAS", "framefeed", "G=F", target=True)
+    zone.frame(zone.run(1, "hourly"), "G=F", bar("2024-09-02"), bar(hour(0)), bar(None), fetch_id=11)
+    zone.body(1, "A/B", "{}", fetch_id=12)
+    zone.land()
+    zone.frame(zone.run(900, "hourly", False), "G=F", bar(hour(0)), bar("x"), bar(hour(1)), fetch_id=13)
+    zone.payload(900, "A/B", bar(hour(0)), fetch_id=14)
+    zone.body(900, "B/A", None, fetch_id=15)
+    landing = Landing(spark, zone.land())
+    load_partitions(history_lines(landing), store)
+
+    run_with_a_stop(bars.stream_fetch_accounts, landing, store, stopped_at)
+    store = Store(spark, store.root)
+    assert rows_of(account_totals(store.fetch_accounts.read()).drop("vendor", "run_id", "ticker")) == [
+        (11, "sound", 3, 2, 1, 2),
+        (12, "no_bars", 0, 0, 0, 0),
+        (13, "cut_short", 3, 1, 2, 2),
+        (14, "not_eligible", 1, 0, 1, 0),
+        (15, "unknown_ticker", 0, 0, 0, 0),
+    ]
+    assert rows_of(store.rejected_bars.read(), "fetch_id") == [(n,) for n in (11, 12, 13, 13, 14, 15)]
