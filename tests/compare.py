@@ -41,13 +41,15 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """The same column names, types and rows as the SQL gives."""
+    """The same column names, types and rows as the SQL gives, which must give some."""
     with duck(folder) as connection:
         expected = connection.sql(sql)
         types = [SPARK_TYPE_OF.get(str(kind), str(kind).lower()) for kind in expected.types]
         wanted = list(zip(expected.columns, types, strict=True))
         assert result.dtypes == wanted, f"{result.dtypes} instead of {wanted}"
-        assert_same_rows(result.collect(), expected.fetchall())
+        rows = expected.fetchall()
+    assert rows, "the SQL gives no rows, so the comparison would prove nothing"
+    assert_same_rows(result.collect(), rows)
 
 
 def _same(got, wanted) -> bool:

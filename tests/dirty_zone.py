@@ -54,6 +54,7 @@ class _Builder:
         self.add_symbols()
         self.add_extracts()
         self.add_history()
+        self.add_triangle()
         for name in ("json_payloads", "frame_rows", "wide_frames", "hourly_targets"):
             rows = self.zone.rows[name]
             rows += self.chance.sample(rows, len(rows) // 6)
@@ -111,6 +112,13 @@ class _Builder:
             frozen = [(str(time), 1.0, self.price(), 1.0, 1.0) for time in self.times(12)]
             self.zone.lines(instrument, *frozen)
 
+    def add_triangle(self) -> None:
+        """Bars on common hours for three pairs, which random times hardly ever give."""
+        for pair in ("P/Q", "Q/R", "R/P"):
+            self.zone.symbol(pair, "jsonfeed", pair)
+            hours = (_STARTS[2] + timedelta(hours=number) for number in range(60))
+            self.zone.lines(pair, *map(self.bar, hours), vendor="jsonfeed")
+
     def times(self, most: int) -> list[datetime]:
         start = self.pick(_STARTS) + timedelta(hours=self.pick([0, 0, 1, 2, 3, 0.5]))
         steps = range(self.chance.randint(1, most))

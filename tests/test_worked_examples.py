@@ -1,10 +1,19 @@
 """Ties and limits of the checks, on cases that are small enough to work out by hand."""
 
+import math
+
 from barledger.queries.quality import (
+    adjustment_drift,
     cross_rate_check,
+    frozen_feeds,
     gap_report,
+    missing_bars,
+    ohlc_violations,
     price_spikes,
+    repair_coverage,
+    twin_series_groups,
     vendor_clock_shift,
+    vendor_disagreement,
     weekly_reconcile,
 )
 from barledger.queries.serving import hourly_close_grid
@@ -59,3 +68,81 @@ def test_a_hole_of_three_centuries_is_counted_and_filled(spark, zone):
     ]
     grid = hourly_close_grid(spark, folder).groupBy("close_px", "is_filled").count()
     assert rows_of(grid) == [(1, False, 1), (1, True, weeks * 168 - 1), (2, False, 1)]
+
+
+def test_a_price_on_the_high_or_low_is_inside_and_a_null_breaks_no_rule(spark, zone):
+    _, _, inverted, zero, infinite = zone.lines(
+        "GOLD",
+        bar(hour(0), open=1, high=2, low=1, close=2),
+        bar(hour(0), 5, high=None, low=math.nan),
+        bar(None, open=None, high=1, low=2, close=1.5),
+        bar("soon", low=0),
+        bar(hour(0), open=math.inf),
+    )
+    assert rows_of(ohlc_violations(spark, zone.land()), "line_no", "violation") == [
+        (inverted, "close_outside"),
+        (inverted, "high_below_low"),
+        (zero, "not_positive"),
+        (infinite, "not_finite"),
+        (infinite, "open_outside"),
+    ]
+
+
+def test_a_bar_is_missing_only_inside_its_series_and_a_week_from_another(spark, zone):
+    zone.lines("both sides", bar(hour(0)), bar(hour(336)))
+    zone.lines("one side", bar(hour(0)), bar(hour(200)))
+    zone.lines("too short", bar(hour(0)), bar(hour(100)))
+    assert rows_of(missing_bars(spark, zone.land())) == [
+        ("both sides", hour(168), 2, 1),
+        ("one side", hour(32), 1, 0),
+        ("one side", hour(168), 1, 1),
+    ]
+
+
+def test_a_repair_covers_only_the_whole_hours_inside_a_gap(spark, zone):
+    zone.lines("GOLD", bar(hour(22)), bar(hour(26)), bar(hour(28)))
+    offered = (bar(hour(number)) for number in (22, 23, 23, 24.5, 26))
+    zone.frame(zone.run(1, "repair"), "G=F", bar("soon"), *offered, bar(hour(25), open=None))
+    zone.frame(zone.run(2, "hourly"), "G=F", bar(hour(27)))
+    assert rows_of(repair_coverage(spark, zone.land())) == [
+        ("GOLD", hour(22), hour(26), 3, 2, 2),
+        ("GOLD", hour(26), hour(28), 1, 0, 1),
+    ]
+
+
+def test_six_equal_closes_are_frozen_across_any_gap_and_five_are_not(spark, zone):
+    zone.lines("GOLD", *(bar(hour(1000 * number), 1) for number in range(5)))
+    zone.lines("GOLD", bar(hour(5000), 1, high=None), *(bar(hour(5001 + n), 2) for n in range(5)))
+    assert rows_of(frozen_feeds(spark, zone.land())) == [("GOLD", hour(0), hour(5000), 6, 5, 1)]
+
+
+def test_vendors_are_compared_on_instants_and_may_differ_by_the_limit(spark, zone):
+    zone.symbol("AB", "framefeed", "AB=X", "Asia/Tokyo")
+    zone.payload(1, "A/B", *(bar(hour(n), close) for n, close in enumerate([10_001, 9_999, 1, 1])))
+    zone.payload(2, "A/B", bar(hour(2), 5_000), bar(hour(2), 0))
+    zone.frame(1, "AB=X", *(bar(hour(9 + number), 10_000) for number in range(3)))
+    assert rows_of(vendor_disagreement(spark, zone.land())) == [("AB", hour(2), 5_000, 10_000, 0.5)]
+
+
+def test_drift_is_the_median_ratio_and_must_pass_the_limit(spark, zone):
+    zone.symbol("STEADY", "framefeed", "S")
+    zone.lines("STEADY", bar(hour(0), 1000))
+    zone.frame(zone.run(1, "repair"), "S", bar(hour(0), 1001))
+    zone.lines("GOLD", *(bar(hour(number), 2) for number in range(4)))
+    zone.lines("GOLD", bar(hour(4), 2), vendor="jsonfeed")
+    zone.frame(1, "G=F", *(bar(hour(n), close) for n, close in enumerate([1, 2, 4, 50, 50])))
+    assert rows_of(adjustment_drift(spark, zone.land())) == [
+        ("GOLD", 4, 1.5, True),
+        ("STEADY", 1, 1.001, False),
+    ]
+
+
+def test_ten_shared_moving_bars_link_and_links_chain(spark, zone):
+    for name, hours in {"b": (0, 10), "a": (0, 20), "C": (10, 29), "nine": (20, 40)}.items():
+        zone.lines(name, *(bar(hour(number), close=2) for number in range(*hours)))
+        zone.lines(name, *(bar(hour(number), 5) for number in range(100, 120)))
+    assert rows_of(twin_series_groups(spark, zone.land())) == [
+        ("C", "C", 3, 1),
+        ("a", "C", 3, 2),
+        ("b", "C", 3, 1),
+    ]
