@@ -51,7 +51,7 @@ def compact_log(store: Store, horizon: datetime) -> DataFrame:
 
 
 def rebuild_history(log: DataFrame, store: Store) -> None:
-    """Replace the partitioned history by the last complete delivery per key that is not withdrawn."""
+    """Replace the partitioned history by each key's last complete delivery, less withdrawn runs."""
     store.bars.replace(rebuild(without_withdrawn(log, store)), **_follows_from_log(store))
 
 
@@ -87,7 +87,9 @@ def without_withdrawn(rows: DataFrame, store: Store, but_for: DataFrame | None =
     if not store.withdrawn_runs.exists():
         return rows
     withdrawn = store.withdrawn_runs.read()
-    return rows.join(withdrawn if but_for is None else withdrawn.subtract(but_for), "run_id", "anti")
+    if but_for is not None:
+        withdrawn = withdrawn.subtract(but_for)
+    return rows.join(withdrawn, "run_id", "left_anti")
 
 
 def compact_versions(log: DataFrame, store: Store) -> None:

@@ -110,8 +110,9 @@ def row_changes(upsert: Upsert, bars: DataFrame) -> DataFrame:
     touched = upsert.after.select("timeframe_part", "bar_month").distinct()
     untouched = without_keys(bars, touched, ("timeframe_part", "bar_month"))
     sources = count_by(KEY, held=upsert.before, offered=upsert.offered).where("offered > 0")
-    states = sources.selectExpr(f"{struct(*KEY)} AS key", "if(held > 0, 'replaced', 'added') AS state")
-    rewritten = upsert.after.selectExpr("*", f"{struct(*KEY)} AS key").join(states, "key", "left")
+    key = f"{struct(*KEY)} AS key"
+    states = sources.selectExpr(key, "if(held > 0, 'replaced', 'added') AS state")
+    rewritten = upsert.after.selectExpr("*", key).join(states, "key", "left")
     columns = (*BAR_COLUMNS, f"{month_label('bar_time')} AS bar_month")
     return rewritten.selectExpr(
         *columns, "coalesce(state, 'kept') AS row_state", "true AS rewritten"

@@ -97,7 +97,8 @@ def _learn(hours: DataFrame) -> tuple[DataFrame, DataFrame]:
         "calendar_id",
         f"{_on_calendar_clock('wall', 'utc')} AS hour",
     )
-    return assigned, stage(holiday_hours(placed, assigned.select("calendar_id", "calendar").distinct()))
+    calendars = assigned.select("calendar_id", "calendar").distinct()
+    return assigned, stage(holiday_hours(placed, calendars))
 
 
 def _on_calendar_clock(wall: str, utc: str) -> str:

@@ -18,7 +18,8 @@ _MIN_FEED_SHARE = 0.5
 
 # Trading days begin at the hour that ends the week's longest closure, so none splits a session.
 _CLOSED_BEFORE = f"pmod(slot - element_at(calendar, if(i = 0, -1, i)) - 1, {SLOTS})"
-_DAY_START = f"array_min(transform(calendar, (slot, i) -> struct(-{_CLOSED_BEFORE}, slot))).slot % 24"
+_OPENINGS = f"transform(calendar, (slot, i) -> struct(-{_CLOSED_BEFORE}, slot))"
+_DAY_START = f"array_min({_OPENINGS}).slot % 24"
 
 _DAY = ["calendar_id", "day"]
 
@@ -50,7 +51,8 @@ def holiday_hours(hours: DataFrame, calendars: DataFrame) -> DataFrame:
         attendance.join(silent.where(f"members >= {MIN_MEMBERS}"), _DAY, "semi")
         .groupBy(*_DAY, "vendor", "day_start")
         .agg(expr("collect_list(hour) AS session"))
-        .selectExpr("*", "explode(sequence(24 * day + day_start, 24 * day + day_start + 23)) AS hour")
+        .selectExpr("*", "24 * day + day_start AS first_hour")
+        .selectExpr("*", "explode(sequence(first_hour, first_hour + 23)) AS hour")
         .join(feed, ["vendor", "hour"])
         .groupBy(*_DAY, "vendor", "session")
         .agg(expr(f"{evidence} >= {_MIN_FEED_SHARE} AS is_alive"))

@@ -123,11 +123,10 @@ def _explanations(sets: DataFrame, calendars: DataFrame) -> DataFrame:
     lanes = sets.count() // _SETS_PER_LANE + 1
     least = f"floor(size(open) / {1 + _MAX_STRAY_SHARE})"
     most = f"least(ceil(({SLOTS} - size(closed)) / {1 - _MAX_IDLE_SHARE}), {SLOTS})"
+    bands = f"sequence({least} DIV {_SIZES_PER_BAND}, {most} DIV {_SIZES_PER_BAND})"
     banded = sets.selectExpr(
         "*", *_mask("open"), *_mask("closed"), f"pmod(xxhash64(open, closed), {lanes}) AS lane"
-    ).selectExpr(
-        "*", f"explode(sequence({least} DIV {_SIZES_PER_BAND}, {most} DIV {_SIZES_PER_BAND})) AS band"
-    )
+    ).selectExpr("*", f"explode({bands}) AS band")
     in_lanes = calendars.selectExpr(
         "rank", *_mask("hours"), "size(hours) AS size", f"size DIV {_SIZES_PER_BAND} AS band"
     ).selectExpr("*", f"explode(sequence(0L, {lanes - 1})) AS lane")

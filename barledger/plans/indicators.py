@@ -83,7 +83,9 @@ def _numbered_with_week_close(bars: DataFrame) -> DataFrame:
         )
         .withColumn("block", expr(TIME_BLOCK))
     )
-    earlier = "PARTITION BY instrument ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = """
+        PARTITION BY instrument ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    """
     carried = (
         events.groupBy("instrument", "block")
         .agg(

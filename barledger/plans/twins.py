@@ -121,8 +121,11 @@ def _cores_held(held: DataFrame, min_shared: int) -> DataFrame:
         .groupBy("instrument", "family")
         .agg(expr("sum(bit_count(bits)) AS marks"))
     )
-    enough = join_summary(holdings, sizes, ["family"]).where(f"2 * marks - core_marks >= {min_shared}")
-    return enough.select("instrument", "family")
+    return (
+        join_summary(holdings, sizes, ["family"])
+        .where(f"2 * marks - core_marks >= {min_shared}")
+        .select("instrument", "family")
+    )
 
 
 def _twins_per_family(links: DataFrame, members: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def bar_log_append(spark: SparkSession, folder: str) -> DataFrame:
 def bar_log_compaction(
     spark: SparkSession, folder: str, horizon: datetime = datetime(2024, 11, 2)
 ) -> DataFrame:
-    """The bar log, loaded job by job, after what is superseded up to a horizon in UTC is dropped."""
+    """The bar log, loaded job by job, less what was superseded by a horizon in UTC."""
     landing, store = Landing(spark, folder), Store.temporary(spark)
     runs = landing["job_runs"]
     for job in JOBS:

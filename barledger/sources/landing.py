@@ -79,7 +79,7 @@ class Landing:
         return type(self)(self.spark, self.folder, first_run, last_run, **self._given)
 
     def landed_by(self, moment: datetime) -> Self:
-        """The zone as it was at a moment in UTC, without the payloads and frames that came later."""
+        """The zone as it was at a moment in UTC, without later payloads and frames."""
         has_landed = f"landed_at <= {time_literal(moment)}"
         return self.with_tables(**{name: self[name].where(has_landed) for name in EXTRACT_TABLES})
 

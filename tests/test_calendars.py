@@ -56,8 +56,9 @@ def test_hundreds_of_calendars_are_all_found_with_all_their_outages(spark, zone)
     chance = random.Random(0)
     for calendar in range(300):
         slots = sorted(chance.sample(range(168), 20))
+        three_weeks = [168 * week + slot for week in range(3) for slot in slots]
         for member in range(3):
-            trade(zone, f"{calendar} {member}", [168 * week + n for week in range(3) for n in slots])
+            trade(zone, f"{calendar} {member}", three_weeks)
         trade(zone, f"{calendar} with outage", slots[:8] + slots[11:])
     folder = zone.land()
     sizes = trading_calendar_model(spark, folder).groupBy("calendar_id").count()

@@ -86,7 +86,8 @@ def test_three_starts_each_see_what_had_landed(spark, zone):
     fraction = hour(1).replace(microsecond=700_000)
     zone.lines("GOLD", bar(hour(0), 1), bar(hour(0), None))
     zone.frame(zone.run(1, "hourly"), "G=F", bar(hour(0), 2), bar(hour(2), 2), landed_at=second)
-    zone.frame(zone.run(2, "repair"), "G=F", bar(hour(0), open=None), bar(fraction, 3), landed_at=first)
+    recovered = (bar(hour(0), open=None), bar(fraction, 3))
+    zone.frame(zone.run(2, "repair"), "G=F", *recovered, landed_at=first)
     zone.frame(zone.run(3, "hourly"), "G=F", bar(hour(2), 4), landed_at=last)
     lines = scheduled_merge(spark, zone.land())
     assert rows_of(lines, "start_no", "file_line", "bar_time", "open_px") == [

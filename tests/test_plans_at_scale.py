@@ -69,7 +69,8 @@ def test_a_trailing_period_reads_only_the_months_of_each_timeframe(spark, zone,
 
 def test_a_trailing_period_of_raw_lines_is_chosen_at_the_scan(spark, sample_folder, plan_of):
     pushed = plan_of(trailing_period(spark, sample_folder)).split("PushedFilters")[1]
-    assert "EqualTo(timeframe,1h)" in pushed and "GreaterThanOrEqual(time_text,2024-10-16)" in pushed
+    assert "EqualTo(timeframe,1h)" in pushed
+    assert "GreaterThanOrEqual(time_text,2024-10-16)" in pushed
 
 
 def test_very_many_newest_bars_are_taken_from_the_newest_blocks(spark, zone):

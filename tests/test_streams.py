@@ -127,13 +127,15 @@ def test_a_new_day_leaves_the_daily_files_of_other_months_alone(spark, zone, sto
 
 
 @pytest.mark.parametrize("stopped_at", ["fetch_accounts", "bars"])
-def test_every_fetch_is_accounted_for_while_later_ones_take_its_rows(spark, zone, store, stopped_at):
+def test_every_fetch_is_accounted_for_as_later_ones_take_its_rows(spark, zone, store, stopped_at):
     zone.lines("GOLD", bar(hour(0)))
     zone.symbol("ALIAS", "framefeed", "G=F", target=True)
-    zone.frame(zone.run(1, "hourly"), "G=F", bar("2024-09-02"), bar(hour(0)), bar(None), fetch_id=11)
+    zone.run(1, "hourly")
+    zone.run(900, "hourly", json_enabled=False)
+    zone.frame(1, "G=F", bar("2024-09-02"), bar(hour(0)), bar(None), fetch_id=11)
     zone.body(1, "A/B", "{}", fetch_id=12)
     zone.land()
-    zone.frame(zone.run(900, "hourly", False), "G=F", bar(hour(0)), bar("x"), bar(hour(1)), fetch_id=13)
+    zone.frame(900, "G=F", bar(hour(0)), bar("x"), bar(hour(1)), fetch_id=13)
     zone.payload(900, "A/B", bar(hour(0)), fetch_id=14)
     zone.body(900, "B/A", None, fetch_id=15)
     landing = Landing(spark, zone.land())
@@ -141,11 +143,13 @@ def test_every_fetch_is_accounted_for_while_later_ones_take_its_rows(spark, zone
 
     run_with_a_stop(bars.stream_fetch_accounts, landing, store, stopped_at)
     store = Store(spark, store.root)
-    assert rows_of(account_totals(store.fetch_accounts.read()).drop("vendor", "run_id", "ticker")) == [
+    accounts = account_totals(store.fetch_accounts.read())
+    assert rows_of(accounts.drop("vendor", "run_id", "ticker")) == [
         (11, "sound", 3, 2, 1, 2),
         (12, "no_bars", 0, 0, 0, 0),
         (13, "cut_short", 3, 1, 2, 2),
         (14, "not_eligible", 1, 0, 1, 0),
         (15, "unknown_ticker", 0, 0, 0, 0),
     ]
-    assert rows_of(store.rejected_bars.read(), "fetch_id") == [(n,) for n in (11, 12, 13, 13, 14, 15)]
+    quarantined = rows_of(store.rejected_bars.read(), "fetch_id")
+    assert quarantined == [(11,), (12,), (13,), (13,), (14,), (15,)]

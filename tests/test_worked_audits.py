@@ -74,11 +74,12 @@ def test_a_streak_needs_two_failures_in_the_order_of_runs(spark, zone):
 
 
 def test_only_different_offsets_collide(spark, zone):
+    sunday = datetime(2024, 10, 27)
     repeated = ["2024-10-27 02:00+02:00", "2024-10-27 02:00:00.9+01:00", "2024-10-27 02:00"]
     same = ["2024-10-28 02:00Z", "2024-10-28 02:00-00:00"]
     zone.frame(1, "G=F", *(bar(text, None) for text in repeated + same))
     assert rows_of(inputs.clock_collisions(spark, zone.land())) == [
-        ("GOLD", "1h", datetime(2024, 10, 27, 2), 2, datetime(2024, 10, 27), datetime(2024, 10, 27, 1))
+        ("GOLD", "1h", sunday.replace(hour=2), 2, sunday, sunday.replace(hour=1))
     ]
 
 

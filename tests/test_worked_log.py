@@ -36,8 +36,9 @@ def test_a_value_that_comes_back_is_a_new_version(spark, corrected):
 
 
 def test_rows_per_series_counts_missing_times_but_not_as_times(spark, corrected):
+    fraction = hour(1).replace(microsecond=500_000)
     assert rows_of(bar_log.rows_per_series(spark, corrected)) == [
-        ("hourly", "framefeed", "GOLD", "1h", 3, 7, 3, hour(0), hour(1).replace(microsecond=500_000)),
+        ("hourly", "framefeed", "GOLD", "1h", 3, 7, 3, hour(0), fraction),
         ("initial", "framefeed", "GOLD", "1h", 1, 1, 1, hour(0), hour(0)),
     ]
 
@@ -50,7 +51,8 @@ def test_window_yield_counts_depth_in_distinct_times(spark, corrected):
 
 
 def test_only_bars_that_no_fetch_supplied_are_recovered(spark, zone):
-    zone.frame(zone.run(1, "initial"), "G=F", bar(hour(1), 1), bar(hour(2), 1), bar("x"), fetch_id=7)
+    zone.run(1, "initial")
+    zone.frame(1, "G=F", bar(hour(1), 1), bar(hour(2), 1), bar("x"), fetch_id=7)
     lost = (bar(hour(0), 3), bar(hour(2), 3), bar(hour(3), open=None))
     zone.frame(zone.run(2, "hourly"), "G=F", bar(hour(0), 2), bar("x"), *lost, fetch_id=8)
     recovered = bar_log.quarantine_recovery(spark, zone.land())
