@@ -46,7 +46,8 @@ def per_text(compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in slices_of(texts)])
 
-    return in_slices(valid_text())
+    # This keeps the optimiser from copying the work into filters that are pushed below it.
+    return in_slices.asNondeterministic()(valid_text())
 
 
 def per_tile(
