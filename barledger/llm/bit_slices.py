@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from barledger.llm.arrays import matrix
 from barledger.llm.tiles import finite_vectors, top_in_tiles, with_blocks
-from barledger.llm.workers import ship_package
+from barledger.llm.workers import prepare_workers
 from barledger.storage.scratch import stage
 
 _INDEX = """
@@ -32,7 +32,7 @@ def build_index(embeddings: DataFrame, scale: int = 256, rows_per_block: int = 1
     Rows take no part if they lack an id or a vector, have a null or non-finite component, or are
     so long that a score might not fit 64 bits. The index can be stored as Parquet.
     """
-    ship_package()
+    prepare_workers()
     blocks = with_blocks(_quantised(embeddings, scale), rows_per_block)
     return stage(blocks.groupBy("part", "block").applyInArrow(_slice_block, _INDEX))
 

@@ -19,7 +19,7 @@ from barledger.llm.arrays import matrix, runs
 from barledger.llm.routing import Router, directions, fit_router
 from barledger.llm.sampling import bounded_sample
 from barledger.llm.tiles import finite_vectors, top_in_tiles, with_blocks
-from barledger.llm.workers import ship_package
+from barledger.llm.workers import prepare_workers
 from barledger.storage.scratch import stage
 
 _SAMPLE_ROWS_PER_PARTITION = 16
@@ -141,7 +141,7 @@ def _probes_needed(
 
 def _routed(vectors: DataFrame, router: Router, choose: Callable) -> DataFrame:
     """A row for each `part` that `choose` takes from a vector's ranking of the partitions."""
-    ship_package()
+    prepare_workers()
 
     @F.arrow_udf("array<int>")
     def parts(batch: pa.Array) -> pa.Array:

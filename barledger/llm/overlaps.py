@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from barledger.llm.arrays import offsets, ranges, runs, scrambled
 from barledger.llm.words import shingles, split_words
-from barledger.llm.workers import ship_package, slices_of
+from barledger.llm.workers import prepare_workers, slices_of
 from barledger.storage.scratch import stage
 
 _TEXT_BYTES_PER_FRAGMENT = 8 << 20
@@ -59,7 +59,7 @@ def count_overlaps(docs: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     distinct shingles. The second has `node`, `size`, `circle`, the circle's `frequency` in
     documents, and `overlap`, the number of shingles that exactly these documents hold.
     """
-    ship_package()
+    prepare_workers()
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

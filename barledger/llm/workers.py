@@ -20,10 +20,19 @@ from barledger.storage.scratch import lasting_scratch_path
 
 SLICE_BYTES = 4 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def ship_package() -> None:
-    """Let Python workers import the library even where it is not installed."""
-    _ship_once(SparkSession.active().sparkContext)
+
+def prepare_workers() -> None:
+    """Let Python workers import the library even where it is not installed, and bound their input.
+
+    Spark's usual Arrow batch is held several times over, outside the heap and in the worker. So
+    its size is lowered for the session, unless someone has chosen one.
+    """
+    spark = SparkSession.active()
+    _ship_once(spark.sparkContext)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES * 7 // 8)
 
 
 def slices_of(texts: pa.Array) -> Iterator[slice]:
@@ -40,7 +49,7 @@ def valid_text(column: str = "text") -> Column:
 
 def per_text(compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """A column that `compute` derives from slices of the `text` column, one value per text."""
-    ship_package()
+    prepare_workers()
 
     @F.arrow_udf(returns)
     def in_slices(texts: pa.Array) -> pa.Array:
@@ -58,7 +67,7 @@ def per_tile(
     returns: str,
 ) -> DataFrame:
     """Apply `compute` to the rows of both sides that agree in `tile`, where both sides have some."""
-    ship_package()
+    prepare_workers()
 
     def if_both(of_left: pa.Table, of_right: pa.Table) -> pa.Table:
         return compute(of_left, of_right) if len(of_left) and len(of_right) else pa.table({})
