@@ -2,9 +2,11 @@
 
 from pyspark.sql import SparkSession
 
+# Split a hot join key even where the next step then needs a shuffle of its own.
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SETTINGS = {
-    # Split a hot join key even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_HOT_KEYS: "true",
     # A stream's batch uses more generated classes than the default cache keeps for the next one.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -12,6 +14,12 @@ SETTINGS = {
 }
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Have any session split hot join keys, such as a busy ticker, unless it says otherwise."""
+    if spark.conf.get(_SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(_SPLIT_HOT_KEYS, "true")
+
+
 def build_session(name: str = "barledger") -> SparkSession:
     """The running session, or a new one. Master, memory and checkpoint folder are the cluster's."""
     return (

@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from barledger.functions.times import time_literal
+from barledger.session import split_hot_keys
 
 _PRICES = "open_px DOUBLE, high_px DOUBLE, low_px DOUBLE, close_px DOUBLE"
 
@@ -53,6 +54,7 @@ class Landing:
         last_run: int | None = None,
         **tables: DataFrame,
     ):
+        split_hot_keys(spark)
         self.spark = spark
         self.folder = folder
         self.first_run = first_run
