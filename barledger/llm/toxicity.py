@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barledger.llm.arrays import matrix, runs, scrambled
@@ -24,6 +24,7 @@ from barledger.llm.logistic import fit_logistic, sigmoid
 from barledger.llm.sampling import labelled_sample
 from barledger.llm.words import Words, hashed, shingles, split_words
 from barledger.llm.workers import per_text, slices_of, valid_text
+from barledger.operators.keep_last import keep_last
 from barledger.storage.scratch import stage
 
 # A word's terms are its beginnings of these lengths, and the whole word.
@@ -145,7 +146,7 @@ def drop_toxic(docs: DataFrame, model: CompressionClassifier, threshold: float =
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
-    """Keep an example if it is the first with each of its min-hashes.
+    """Keep one of the examples that share a label and any of their min-hashes.
 
     Otherwise every rare word of a much-copied toxic text would look typical of its class.
     """
@@ -158,14 +159,10 @@ def _without_copies(examples: DataFrame) -> DataFrame:
             np.minimum.at(of_signature, rows, hashes.view(np.int64))
         return pa.array(least.T.tolist())
 
-    ranks = (
-        F.row_number().over(
-            Window.partitionBy("label", F.col("signatures")[at]).orderBy("doc_id", "text")
-        )
-        for at in range(_COPY_SIGNATURES)
-    )
-    signed = examples.withColumn("signatures", per_text(min_hashes, "array<long>"))
-    return signed.withColumn("rank", F.greatest(*ranks)).where("rank = 1")
+    kept = examples.withColumn("signatures", per_text(min_hashes, "array<long>"))
+    for at in range(_COPY_SIGNATURES):
+        kept = keep_last(kept, ("label", f"signatures[{at}]"), ("doc_id", "text"))
+    return kept
 
 
 def _typical_terms(
