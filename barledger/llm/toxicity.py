@@ -35,6 +35,7 @@ _OTHER_PUNCTUATION = "¡¿«»‘’“”„–—…"
 # each window sees to that, so that a single match shows in the length.
 _FILLER = bytes(256)
 _FOLDS = 4
+_MIN_TEXTS = 3
 _COPY_SIGNATURES = 3
 _SAVING_MEASURES = 3
 
@@ -205,7 +206,8 @@ def _typical_terms(
     """
     rank = "row_number() OVER (PARTITION BY left_out, label ORDER BY surprise DESC, term)"
     typical = (
-        counts.selectExpr("term", f"inline(array({views}))")
+        counts.where(f"aggregate(texts, 0L, (total, more) -> total + more) >= {_MIN_TEXTS}")
+        .selectExpr("term", f"inline(array({views}))")
         .where(f"own * (1 - share) >= {min_lift} * (other + 0.5) * share")
         .withColumn("surprise", F.expr(surprise))
         .where(f"surprise >= {min_surprise}")
