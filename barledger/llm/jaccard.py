@@ -158,29 +158,31 @@ def _links_to_leaders(members: DataFrame, profiles: DataFrame, percent: int) ->
 def _undecided(members: DataFrame) -> DataFrame:
     """Per `leader`, the members whose size and reach fit those of another component in a circle.
 
-    The two best components by either measure are enough to tell, as one of them is another.
+    The circle's best size and reach tell this for all but the component that has them, and the
+    best of the remaining components tell it for that one.
     """
-    rank = "row_number() OVER (PARTITION BY circle, measure ORDER BY best, component)"
-    rivals = stage(
-        members.selectExpr(
-            "circle", "component", "stack(2, 'size', size, 'reach', -reach) AS (measure, value)"
+    best = stage(
+        members.groupBy("circle")
+        .agg(
+            F.min("size").alias("least_size"),
+            F.min_by("component", "size").alias("smallest"),
+            F.max("reach").alias("most_reach"),
+            F.max_by("component", "reach").alias("widest"),
+            (F.min("component") < F.max("component")).alias("is_divided"),
+        )
+        .where("is_divided AND least_size <= most_reach")
+    )
+    fitting = stage(members.join(best, "circle").where("least_size <= reach AND size <= most_reach"))
+    next_best = stage(
+        fitting.groupBy("circle").agg(
+            F.expr("min(size) FILTER (WHERE component <> smallest) AS next_size"),
+            F.expr("max(reach) FILTER (WHERE component <> widest) AS next_reach"),
         )
-        .groupBy("circle", "measure", "component")
-        .agg(F.min("value").alias("best"))
-        .withColumn("rank", F.expr(rank))
-        .where("rank <= 2")
-        .groupBy("circle")
-        .agg(F.collect_list(F.struct("measure", "component", "best")).alias("rivals"))
-        .where("size(rivals) > 2")
     )
-
-    def has_rival(measure: str, limit: str) -> str:
-        fits = f"r.measure = '{measure}' AND r.component <> component AND r.best <= {limit}"
-        return f"exists(rivals, r -> {fits})"
-
     return stage(
-        members.join(rivals, "circle")
-        .where(f"{has_rival('size', 'reach')} AND {has_rival('reach', '-size')}")
+        fitting.join(next_best, "circle")
+        .where("component <> smallest OR next_size <= reach")
+        .where("component <> widest OR size <= next_reach")
         .select("leader", "node", "component")
         .distinct()
     )
