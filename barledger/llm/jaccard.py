@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barledger.llm.overlaps import count_overlaps
+from barledger.llm.overlaps import FRAGMENT_BYTES, count_overlaps
 from barledger.llm.rows import carrying, restored
 from barledger.llm.workers import per_tile
 from barledger.operators.graph import connected_components
@@ -34,7 +34,11 @@ _CIRCLES_AT_A_TIME = 2048
 
 
 def jaccard_components(
-    docs: DataFrame, width: int = 5, percent: int = 75, block_load: int = _BLOCK_LOAD
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 75,
+    block_load: int = _BLOCK_LOAD,
+    fragment_bytes: int = FRAGMENT_BYTES,
 ) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, and `component_id`, the least id that links can reach.
 
@@ -46,7 +50,7 @@ def jaccard_components(
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
-    documents, shares = count_overlaps(docs, width)
+    documents, shares = count_overlaps(docs, width, fragment_bytes)
     profiles, stand_ins = _distinct_profiles(shares, percent)
     members = _members_with_leaders(profiles, percent)
 

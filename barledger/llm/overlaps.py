@@ -26,10 +26,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from barledger.llm.arrays import offsets, ranges, runs, scrambled
 from barledger.llm.words import shingles, split_words
-from barledger.llm.workers import prepare_workers, slices_of
+from barledger.llm.workers import per_group, prepare_workers, shuffle_tasks, slices_of
 from barledger.storage.scratch import stage
 
-_TEXT_BYTES_PER_FRAGMENT = 8 << 20
+FRAGMENT_BYTES = 8 << 20
+
+_LEAST_TEXT_BYTES_PER_TASK = 256 << 10
 _NUMBER_BITS_PER_TASK = 36
 _LOW_HALF = (1 << 32) - 1
 
@@ -52,24 +54,27 @@ _SHUFFLED = pa.schema({"fragment": pa.int64()} | _DOCUMENT | _SEGMENT)
 _COUNTED = pa.schema(_DOCUMENT | _COUNT)
 
 
-def count_overlaps(docs: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+def count_overlaps(
+    docs: DataFrame, width: int, fragment_bytes: int = FRAGMENT_BYTES
+) -> tuple[DataFrame, DataFrame]:
     """Two tables: the documents, and their shares in circles of two or more.
 
     The first has `node`, a number for each input row, its `doc_id`, and `size`, the number of its
     distinct shingles. The second has `node`, `size`, `circle`, the circle's `frequency` in
-    documents, and `overlap`, the number of shingles that exactly these documents hold.
+    documents, and `overlap`, the number of shingles that exactly these documents hold. There is a
+    fragment for at most every `fragment_bytes` of text.
     """
     prepare_workers()
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fragments = max(tasks, size // _TEXT_BYTES_PER_FRAGMENT)
+    tasks = min(shuffle_tasks(docs), size // _LEAST_TEXT_BYTES_PER_TASK + 1)
+    fragments = tasks * (size // (tasks * fragment_bytes) + 1)
+    # Nodes and cohorts are numbered in row order, which a repeated task must find again.
+    segments = texts.sortWithinPartitions("doc_id", "text").mapInArrow(
+        partial(_cut, width=width, fragments=fragments), from_arrow_schema(_SHUFFLED)
+    )
     counted = stage(
-        # Nodes and cohorts are numbered in row order, which a repeated task must find again.
-        texts.sortWithinPartitions("doc_id", "text")
-        .mapInArrow(partial(_cut, width=width, fragments=fragments), from_arrow_schema(_SHUFFLED))
-        .groupBy("fragment")
-        .applyInArrow(_count_fragment, from_arrow_schema(_COUNTED))
+        per_group(segments, "fragment", fragments, _count_fragment, from_arrow_schema(_COUNTED))
     )
     documents = counted.where("node IS NOT NULL")
     summed = (

@@ -59,6 +59,21 @@ def per_text(compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     return in_slices.asNondeterministic()(valid_text())
 
 
+def per_group(rows: DataFrame, key: str, groups: int, compute: Callable, returns) -> DataFrame:
+    """Apply `compute` to each of `groups` groups of like size, which `key` numbers from 0.
+
+    They are dealt to the tasks in turn, where hashing would give some tasks several times as many.
+    """
+    prepare_workers()
+    numbered = rows.withColumn(key, F.col(key).cast("int"))
+    dealt = numbered.repartitionById(min(groups, shuffle_tasks(rows)), key)
+    return dealt.groupBy(key).applyInArrow(compute, returns)
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def per_tile(
     left: DataFrame,
     right: DataFrame,

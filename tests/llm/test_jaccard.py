@@ -59,13 +59,13 @@ def tangled_corpus(seed: int) -> list[str | None]:
 )
 def test_components_equal_those_of_comparing_all_pairs(spark, seed, width, percent, block_load):
     texts = tangled_corpus(seed)
-    found = jaccard_components(documents(spark, texts), width, percent, block_load)
+    found = jaccard_components(documents(spark, texts), width, percent, block_load, 3000)
     assert rows_of(found) == brute_force(texts, width, percent)
 
 
 def test_partial_counts_add_up_to_each_pairs_overlap(spark):
     texts = [numbered(0, 104), numbered(50, 154), numbered(80, 124), numbered(900, 950)]
-    nodes, shares = count_overlaps(documents(spark, texts), width=5)
+    nodes, shares = count_overlaps(documents(spark, texts), width=5, fragment_bytes=100)
     shares = shares.join(nodes.drop("size"), "node").select("circle", "overlap", "doc_id")
     pairs = shares.join(shares.toDF("circle", "same", "other"), "circle").where("doc_id < other")
     assert rows_of(pairs.groupBy("doc_id", "other").sum("overlap")) == [
