@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barledger.llm.tokenizer import Tokenizer
-from barledger.llm.workers import SLICE_BYTES, prepare_workers, valid_text
+from barledger.llm.workers import SLICE_BYTES, per_group, valid_text
 
 _PIECES = """
     doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT,
@@ -46,7 +46,6 @@ def pack_documents(
     is packed, whether repeated or without an id. The input's order and partitions do not matter.
     `plan_windows` says when documents are cut.
     """
-    prepare_workers()
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     size = texts.select(F.sum(F.octet_length("text") + F.lit(64).cast("long"))).first()[0]
     pools = (size or 0) // pool_bytes + 1
@@ -73,7 +72,7 @@ def pack_documents(
         )
 
     pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)))
-    return pooled.groupBy("pool").applyInArrow(pack, _PIECES)
+    return per_group(pooled, "pool", pools, pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
