@@ -29,7 +29,7 @@ from barledger.llm.words import shingles, split_words
 from barledger.llm.workers import per_group, prepare_workers, shuffle_tasks, slices_of
 from barledger.storage.scratch import stage
 
-FRAGMENT_BYTES = 8 << 20
+FRAGMENT_BYTES = 6 << 20
 
 _LEAST_TEXT_BYTES_PER_TASK = 256 << 10
 _NUMBER_BITS_PER_TASK = 36

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barledger.llm.tokenizer import Tokenizer
-from barledger.llm.workers import SLICE_BYTES, per_group, valid_text
+from barledger.llm.workers import per_group, valid_text
 
 _PIECES = """
     doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT,
@@ -36,7 +36,7 @@ def pack_documents(
     end_id: int,
     capacity: int = 4096,
     max_padding: float = 0.03,
-    pool_bytes: int = SLICE_BYTES,
+    pool_bytes: int = 4 << 20,
 ) -> DataFrame:
     """One row per piece of a document, placed in a sequence of at most `capacity` tokens.
 
@@ -50,7 +50,7 @@ def pack_documents(
     size = texts.select(F.sum(F.octet_length("text") + F.lit(64).cast("long"))).first()[0]
     pools = (size or 0) // pool_bytes + 1
 
-    def pack(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
+    def pack(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         ids, starts = tokenizer.encode(pool["text"].combine_chunks())
         ids = np.insert(ids, starts[1:], end_id).astype("<u4")
@@ -65,7 +65,7 @@ def pack_documents(
                 "start": start,
                 "length": length,
                 "doc_tokens": totals[document],
-                "sequence_id": window * pools + key[0].as_py(),
+                "sequence_id": window * pools + pool["pool"][0].as_py(),
                 "offset": offset,
                 "ids": [ids[at:end].tobytes() for at, end in zip(first, first + length, strict=True)],
             }

@@ -14,8 +14,8 @@ from barledger.llm.arrays import offsets
 from barledger.llm.words import split_words
 from barledger.llm.workers import per_text
 
-_ID_LISTS = pa.large_list(pa.uint32())
-_REMEMBERED_BYTES = 64 << 20
+_ID_LISTS = pa.list_(pa.uint32())
+_REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 1000
 _SPACING_PROBE = " One word,  two's\twords\n\n3 4\r\n. .\x0b\x0cend "
 
@@ -61,22 +61,29 @@ class _Encoder:
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.starts]
 
     def _look_up(self, vocabulary: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+        if self._known.get_total_buffer_size() > _REMEMBERED_BYTES:
             self._forget()
         # Asked this way round, the hash table is built over the smaller side.
-        found = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
-        places = np.full(len(vocabulary), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        unseen = vocabulary.filter(places < 0)
+        places = pc.index_in(self._known["word"], vocabulary)
+        ids = self._known["ids"].filter(places.is_valid()).chunks
+        seen = places.drop_null().to_numpy()
+        unseen = np.delete(np.arange(len(vocabulary)), seen)
         if len(unseen):
-            places[places < 0] = len(self._words) + np.arange(len(unseen))
-            ids = self._of_words(unseen.to_numpy(zero_copy_only=False).tolist())
-            self._words = pa.concat_arrays([self._words, unseen])
-            self._ids = pa.concat_arrays([self._ids, ids])
-        return self._ids.take(places)
+            words = vocabulary.take(unseen)
+            ids.append(self._of_words(words.to_numpy(zero_copy_only=False).tolist()))
+            self._remember(pa.table({"word": words, "ids": ids[-1]}))
+        in_vocabulary_order = np.append(seen, unseen).argsort()
+        return pa.chunked_array(ids, _ID_LISTS).combine_chunks().take(in_vocabulary_order)
+
+    def _remember(self, new: pa.Table) -> None:
+        """Add words without copying the earlier ones, but for a small last chunk."""
+        chunks = self._known.to_batches()
+        if chunks and chunks[-1].nbytes < _REMEMBERED_BYTES // 64:
+            new = pa.Table.from_batches([chunks.pop(), *new.to_batches()]).combine_chunks()
+        self._known = pa.Table.from_batches(chunks + new.to_batches())
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        self._known = pa.schema({"word": pa.string(), "ids": _ID_LISTS}).empty_table()
 
     def _of_texts(self, texts: list[str]) -> pa.Array:
         ids = (self._model.encode(text, add_special_tokens=False).ids for text in texts)
@@ -89,7 +96,7 @@ class _Encoder:
             encoded = self._model.encode(some, is_pretokenized=True, add_special_tokens=False)
             counts = np.bincount(np.array(encoded.word_ids, int), minlength=len(some))
             ids = np.array(encoded.ids, np.uint32)
-            parts.append(pa.LargeListArray.from_arrays(offsets(counts), ids))
+            parts.append(pa.ListArray.from_arrays(offsets(counts), ids))
         return pa.concat_arrays(parts)
 
 

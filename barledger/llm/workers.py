@@ -12,13 +12,14 @@ import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import barledger
 from barledger.llm.arrays import runs
 from barledger.storage.files import Folder
 from barledger.storage.scratch import lasting_scratch_path
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -40,6 +41,7 @@ def slices_of(texts: pa.Array) -> Iterator[slice]:
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1)
     for start, length in zip(*runs(ends // SLICE_BYTES), strict=True):
         yield slice(start, start + length)
+        _give_back_memory()
 
 
 def valid_text(column: str = "text") -> Column:
@@ -59,15 +61,27 @@ def per_text(compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     return in_slices.asNondeterministic()(valid_text())
 
 
-def per_group(rows: DataFrame, key: str, groups: int, compute: Callable, returns) -> DataFrame:
+def per_group(
+    rows: DataFrame,
+    key: str,
+    groups: int,
+    compute: Callable[[pa.Table], pa.Table],
+    returns: StructType | str,
+) -> DataFrame:
     """Apply `compute` to each of `groups` groups of like size, which `key` numbers from 0.
 
     They are dealt to the tasks in turn, where hashing would give some tasks several times as many.
     """
     prepare_workers()
+
+    def of_group(group: pa.Table) -> pa.Table:
+        result = compute(group)
+        _give_back_memory()
+        return result
+
     numbered = rows.withColumn(key, F.col(key).cast("int"))
     dealt = numbered.repartitionById(min(groups, shuffle_tasks(rows)), key)
-    return dealt.groupBy(key).applyInArrow(compute, returns)
+    return dealt.groupBy(key).applyInArrow(of_group, returns)
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
@@ -92,6 +106,12 @@ def per_tile(
     return sides.applyInArrow(if_both, returns)
 
 
+def _give_back_memory() -> None:
+    """Arrow and numpy have an allocator each, and both would otherwise keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 @cache
 def _ship_once(context: SparkContext) -> None:
     package = Path(barledger.__file__).parent
