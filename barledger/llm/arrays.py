@@ -37,3 +37,11 @@ def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         vectors = vectors.combine_chunks()
     values = vectors.flatten().to_numpy()
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
+
+
+def as_binary(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes of each stretch of numbers between consecutive edges, without copying them."""
+    byte_edges = pa.array(edges * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(
+        pa.binary(), len(edges) - 1, [None, byte_edges, pa.py_buffer(values)]
+    )

@@ -30,7 +30,8 @@ def build_index(embeddings: DataFrame, scale: int = 256, rows_per_block: int = 1
     """A row per block of vectors of one length, with components `x` as `floor(scale * x)`.
 
     Rows take no part if they lack an id or a vector, have a null or non-finite component, or are
-    so long that a score might not fit 64 bits. The index can be stored as Parquet.
+    so long that a score might not fit 64 bits. Other columns are ignored, and no rows give an empty
+    index. It can be stored as Parquet.
     """
     prepare_workers()
     blocks = with_blocks(_quantised(embeddings, scale), rows_per_block)
@@ -44,7 +45,8 @@ def top_inner_products(
 
     Queries are quantised and left out like the index's rows. Candidates are the vectors of the
     query's length with another id; zero vectors count. Ties go to the smaller `vec_id`. A repeated
-    row is a candidate each time, and a repeated query is asked once.
+    row is a candidate each time, and a repeated query is asked once. Without candidates, a query
+    has no rows.
     """
     asked = stage(_quantised(queries, scale).distinct())
     return top_in_tiles(index, asked, partial(_search_block, k=k), k, "LONG", queries_per_tile)
@@ -52,12 +54,11 @@ def top_inner_products(
 
 def _quantised(embeddings: DataFrame, scale: int) -> DataFrame:
     squared_length = f"aggregate(vector, 0D, (total, x) -> total + pow({scale} * abs(x) + 1, 2))"
+    whole_numbers = f"transform(vector, x -> floor({scale} * x))"
     return (
         finite_vectors(embeddings)
         .where(f"{squared_length} < {_MAX_SQUARED_LENGTH}")
-        .selectExpr(
-            "vec_id", "size(vector) AS part", f"transform(vector, x -> floor({scale} * x)) AS vector"
-        )
+        .selectExpr("vec_id", "size(vector) AS part", f"{whole_numbers} AS vector")
     )
 
 
@@ -152,9 +153,9 @@ def top_rows(sums: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarr
         ahead = sure | level & digit
         too_many = np.bitwise_count(ahead).sum(axis=1, keepdims=True) > k
         sure, level = np.where(too_many, sure, ahead), level & np.where(too_many, digit, ~digit)
-    sure, level = (np.unpackbits(rows.view(np.uint8), 1, bitorder="little") for rows in (sure, level))
-    fits = level.cumsum(axis=1, dtype=np.int32) <= k - sure.sum(axis=1, keepdims=True, dtype=np.int32)
-    return np.nonzero((sure | level & fits).view(bool))
+    sure, level = _flags(sure), _flags(level)
+    places_left = k - sure.sum(axis=1, keepdims=True)
+    return np.nonzero(sure | level & (level.cumsum(axis=1, dtype=np.int32) <= places_left))
 
 
 def _bitmaps(flags: np.ndarray) -> np.ndarray:
@@ -162,3 +163,7 @@ def _bitmaps(flags: np.ndarray) -> np.ndarray:
     padded = np.zeros((len(flags), -(-flags.shape[1] // 64) * 64), bool)
     padded[:, : flags.shape[1]] = flags
     return np.packbits(padded, axis=1, bitorder="little").view(np.uint64)
+
+
+def _flags(bitmaps: np.ndarray) -> np.ndarray:
+    return np.unpackbits(bitmaps.view(np.uint8), axis=1, bitorder="little").view(bool)

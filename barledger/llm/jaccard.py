@@ -46,7 +46,9 @@ def jaccard_components(
     of its runs of `width` words, or its one shorter run. Two link if their intersection is at least
     `percent` of their union. Null and blank texts have no shingles and link with nothing. Repeated
     rows are documents of their own. A row without an id takes part, and its `component_id` is null
-    only if it reaches no id. Shingles and circles are told apart by 64-bit hashes.
+    only if it reaches no id. Texts of any length count in full, other columns are ignored, and no
+    rows give no rows. Shingles and circles are told apart by 64-bit hashes. `block_load` and
+    `fragment_bytes` size the work of a task and never change the result.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
@@ -71,6 +73,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     """The document with the least id of each component, unchanged.
 
     Null and blank texts all stay. Rows without an id go, and of rows that share an id one stays.
+    All columns are kept, whatever their names, and no rows give no rows.
     """
     keepers = jaccard_components(docs, width, percent).where("doc_id = component_id")
     kept = carrying(docs, doc_id=F.col("doc_id")).join(keepers, "doc_id", "left_semi")
@@ -135,9 +138,8 @@ def _members_with_leaders(profiles: DataFrame, percent: int) -> DataFrame:
             F.count("*").alias("members"),
         )
         .where("members > 1 AND best.lack <= 0")
-        .selectExpr(
-            "circle", "best.node AS leader", "best.size AS leader_size", "best.reach AS leader_reach"
-        )
+        .select("circle", "best.node", "best.size", "best.reach")
+        .toDF("circle", "leader", "leader_size", "leader_reach")
     )
     return stage(members.join(leaders, "circle").where("node <> leader"))
 
@@ -176,7 +178,8 @@ def _undecided(members: DataFrame) -> DataFrame:
         )
         .where("is_divided AND least_size <= most_reach")
     )
-    fitting = stage(members.join(best, "circle").where("least_size <= reach AND size <= most_reach"))
+    fits = "least_size <= reach AND size <= most_reach"
+    fitting = stage(members.join(best, "circle").where(fits))
     next_best = stage(
         fitting.groupBy("circle").agg(
             F.expr("min(size) FILTER (WHERE component <> smallest) AS next_size"),

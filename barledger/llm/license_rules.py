@@ -17,7 +17,7 @@ CLAUSES = {
     "RESERVED": "all rights reserved",
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_NOTICE": "copyright notice and this permission notice shall be included in all copies",
-    "ISC_GRANT": "permission to use copy modify and (?:or )?distribute this software for any purpose",
+    "ISC_GRANT": "permission to use copy modify and (?:or )?distribute this software for any",
     "ISC_NOTICE": "copyright notice and this permission notice appear in all copies",
     "BSD_GRANT": "redistribution and use in source and binary forms with or without modification",
     "BSD_SOURCE": "redistributions of source code must retain",
@@ -45,7 +45,8 @@ DENIAL = (
     r"(?:licensed|released|distributed|published|available|covered|governed|subject)\b"
 )
 
-_VERSION = "(?: license)?(?: as published by the free software foundation)?(?: either)?(?: version| ?v)? ?"
+_PUBLISHER = "(?: as published by the free software foundation)?(?: either)?"
+_VERSION = f"(?: license)?{_PUBLISHER}(?: version| ?v)? ?"
 _GPL = "(?:(?<!lesser |library |affero )general public license|gpl)"
 _LGPL = "(?:(?:lesser|library) general public license|lgpl)"
 _AGPL = "(?:affero general public license|agpl)"
@@ -120,8 +121,11 @@ RULES = (
     ("0BSD", "permissive", "ISC_GRANT AS_IS"),
     ("Zlib", "permissive", "ZLIB_GRANT ZLIB_ORIGIN ZLIB_ALTERED ZLIB_NOTICE"),
     ("Unlicense", "public_domain", "UNLICENSE_GRANT DEDICATION"),
-    *((f"{name}-or-later", "copyleft", f"{named} OR_LATER") for name, named in _GNU_VERSIONS.items()),
-    *((f"{name}-only", "copyleft", named) for name, named in _GNU_VERSIONS.items()),
+    *(
+        (f"{name}-{reach}", "copyleft", f"{named}{said}")
+        for name, named in _GNU_VERSIONS.items()
+        for reach, said in (("or-later", " OR_LATER"), ("only", ""))
+    ),
     *((name, "copyleft", name) for name in ("AGPL", "LGPL", "GPL")),
     ("Apache-2.0", "permissive", "APACHE_2"),
     ("MPL-2.0", "copyleft", "MPL_2"),

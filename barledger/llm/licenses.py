@@ -29,7 +29,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
       the text has sentences about licensing, else `none`.
     - `sentence_ids`: the identifiers of those sentences, with `UNKNOWN` for an unfamiliar one.
 
-    Null and empty texts get empty lists and `none`. Every row is scanned on its own.
+    Null and empty texts get empty lists and `none`. Every row is scanned on its own and in full,
+    whether repeated, without an id or very long. Columns of these three names are replaced, all
+    others stay, and no rows give no rows.
     """
     scanned = carrying(docs, scan=_scan())
     return restored(scanned, **{name: F.col("scan")[name] for name in _RESULTS})

@@ -41,7 +41,9 @@ def plan_mix(
 
     Without targets, `tempered_targets` are used; `calibrate` tells what the probabilities achieve.
     A row is sampled if a hash of its id falls below its probability. So rows that share a cell and
-    an id, or a cell and no id, are drawn together. Dimensions and tokens are computed once.
+    an id, or a cell and no id, are drawn together. A null in a dimension is a value of the
+    pooled category. Dimensions and tokens are computed once, other columns are ignored, and no
+    rows give no rows.
     """
     profiles, targets, calibration = _fit(docs, dimensions, tokens, targets, keep_share)
     drawn = _drawn(profiles, _cell(targets), calibration, seed)
@@ -56,7 +58,7 @@ def mix(
     keep_share: float = 0.5,
     seed: int = 0,
 ) -> DataFrame:
-    """The rows, unchanged, that `plan_mix` samples. Dimensions are computed a second time."""
+    """The rows that `plan_mix` samples, with all their columns. Dimensions are computed twice."""
     _, targets, calibration = _fit(docs, dimensions, tokens, targets, keep_share)
     return restored(_drawn(docs, _cell(targets, dimensions), calibration, seed).where("sampled"))
 
@@ -106,7 +108,8 @@ def calibrate(
     ]
     members = np.unravel_index(cells, [len(values) for values in categories])
     probabilities = rake(weights.astype(float), members, wanted, keep_share * weights.sum())
-    return docs.sparkSession.createDataFrame(pa.table({"cell": cells, "probability": probabilities}))
+    calibration = pa.table({"cell": cells, "probability": probabilities})
+    return docs.sparkSession.createDataFrame(calibration)
 
 
 def rake(
@@ -133,7 +136,7 @@ def rake(
                 break
         return np.minimum(rates, ceiling), miss < _TOLERANCE
 
-    is_wanted = np.all([shares[of_cell] > 0 for shares, of_cell in zip(wanted, members)], axis=0)
+    is_wanted = np.all([wanted[at][of_cell] > 0 for at, of_cell in enumerate(members)], axis=0)
     if not (budget * weights * is_wanted).any():
         return np.full(len(weights), float(not weights.any()))
     present = [shares * (sums(is_wanted, at) > 0) for at, shares in enumerate(wanted)]
@@ -181,7 +184,7 @@ def _categories(of_dimension: Mapping[str | None, float]) -> list[str | None]:
 
 
 def _cell(targets: Targets, dimensions: Mapping[str, Column] | None = None) -> Column:
-    """A number that has a digit per dimension: the place of the row's value among the categories."""
+    """A number with a digit per dimension: the place of the row's value among its categories."""
     cell = F.lit(0).cast("long")
     for name, of_dimension in targets.items():
         _, *named = _categories(of_dimension)

@@ -31,7 +31,7 @@ _ROUNDING = 1e-12
 
 @dataclass(frozen=True)
 class PartitionIndex:
-    """`rows` in blocks per partition, and the `probes` per query that gave the measured `recall`."""
+    """`rows` in blocks per partition, and the `probes` per query with their measured `recall`."""
 
     rows: DataFrame
     router: Router
@@ -53,7 +53,8 @@ def build_index(
     The router is fitted on the driver to at most `fit_rows` vectors, which allow a partition per
     16 of them. Recall is measured for at most `trial_queries` rows. Rows take no part if they lack
     an id or a vector, are zero, or have a null or non-finite component. Vectors that are not of the
-    commonest length get one partition per length.
+    commonest length get one partition per length. Other columns are ignored, and no rows give an
+    empty index, in which nothing is found.
     """
     vectors = _usable(embeddings)
     lengths = vectors.groupBy(F.size("vector").alias("length")).count()
@@ -106,8 +107,8 @@ def exact_neighbours(
 def measure_recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the exact neighbours that were found; 1 if there are none."""
     hits = found.select("query_id", "vec_id", F.lit(1.0).alias("hit")).distinct()
-    recall = exact.join(hits, ["query_id", "vec_id"], "left").selectExpr("avg(nvl(hit, 0))")
-    return next(value for value in (recall.first()[0], 1.0) if value is not None)
+    compared = exact.join(hits, ["query_id", "vec_id"], "left")
+    return compared.selectExpr("coalesce(avg(coalesce(hit, 0)), 1)").first()[0]
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ def _nearest_of_all(vectors: DataFrame, queries: DataFrame, k: int, tile_rows: i
 def _probes_needed(
     nearest: DataFrame, trials: DataFrame, filed: DataFrame, router: Router, target: float
 ) -> tuple[int, float]:
-    """The fewest probes that reach the target share of the trials' true neighbours, and the share."""
+    """The fewest probes that find the target share of the trials' neighbours, and their share."""
     homes = filed.join(F.broadcast(nearest), "vec_id").select("query_id", "part").toArrow()
     if not len(homes):
         return router.partitions, 1.0
@@ -178,9 +179,6 @@ def _rerank(block: pa.Table, queries: pa.Table, k: int) -> pa.Table:
             scores[pairs] = (asked[query[pairs]] * rows[row[pairs]]).sum(axis=1)
         order = np.lexsort((ids[row], -scores, query))
         best = order[np.arange(len(order)) - np.repeat(*runs(query)) < k]
-        found.append(
-            pa.table(
-                {"query_id": query_ids[query[best]], "vec_id": ids[row[best]], "score": scores[best]}
-            )
-        )
+        columns = [query_ids[query[best]], ids[row[best]], scores[best]]
+        found.append(pa.table(columns, names=["query_id", "vec_id", "score"]))
     return pa.concat_tables(found)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from barledger.llm.arrays import offsets, ranges, runs, scrambled
+from barledger.llm.arrays import as_binary, offsets, ranges, runs, scrambled
 from barledger.llm.words import shingles, split_words
 from barledger.llm.workers import per_group, prepare_workers, shuffle_tasks, slices_of
 from barledger.storage.scratch import stage
@@ -124,10 +124,10 @@ def _segments(
     """A batch's distinct shingles as a row per fragment. Ordered by cohort, they compress well."""
     fragment = ((hashes >> 32) * fragments >> 32).astype(np.int64)
     order = np.argsort(fragment << 32 | cohorts)
-    starts, _ = runs(fragment[order])
+    starts, lengths = runs(fragment[order])
 
-    def packed(values: np.ndarray, kind: str) -> list[bytes]:
-        return [part.tobytes() for part in np.split(values[order].astype(kind), starts[1:])]
+    def packed(values: np.ndarray, kind: str) -> pa.Array:
+        return as_binary(values[order].astype(kind), offsets(lengths))
 
     return _with_nulls(
         _SHUFFLED,

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barledger.llm.arrays import as_binary, offsets, ranges
 from barledger.llm.tokenizer import Tokenizer
 from barledger.llm.workers import per_group, valid_text
 
@@ -44,7 +45,8 @@ def pack_documents(
     id alone. A piece holds `length` of them from `start`, in `ids` as little-endian 32-bit numbers,
     and lies at `offset` in `sequence_id`. Sequence ids are unique but not consecutive. Every row
     is packed, whether repeated or without an id. The input's order and partitions do not matter.
-    `plan_windows` says when documents are cut.
+    Other columns are ignored, and no rows give no rows. `plan_windows` says when documents, such
+    as very long ones, are cut.
     """
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     size = texts.select(F.sum(F.octet_length("text") + F.lit(64).cast("long"))).first()[0]
@@ -58,7 +60,7 @@ def pack_documents(
         totals = np.diff(starts)
         placed = _with_places(plan_windows(totals.tolist(), capacity, max_padding))
         document, start, length, window, offset = np.array(list(placed)).T
-        first = starts[document] + start
+        in_pieces = ids[ranges(starts[document] + start, length)]
         return pa.table(
             {
                 "doc_id": pool["doc_id"].take(document),
@@ -67,7 +69,7 @@ def pack_documents(
                 "doc_tokens": totals[document],
                 "sequence_id": window * pools + pool["pool"][0].as_py(),
                 "offset": offset,
-                "ids": [ids[at:end].tobytes() for at, end in zip(first, first + length, strict=True)],
+                "ids": as_binary(in_pieces, offsets(length)),
             }
         )
 
@@ -137,7 +139,7 @@ def balance(lengths: np.ndarray, count: int) -> np.ndarray:
     partition lists only its windows in use, fullest first, each named by one of its members.
     """
     joined_to = np.arange(len(lengths))
-    heap = [(-size, at, np.array([size]), np.array([at])) for at, size in enumerate(lengths.tolist())]
+    heap = [(-int(size), at, np.array([size]), np.array([at])) for at, size in enumerate(lengths)]
     heapq.heapify(heap)
     while len(heap) > 1:
         _, tie, loads, names = heapq.heappop(heap)

@@ -116,7 +116,8 @@ def fit_rule_ensemble(
     intercept, weights = fit_logistic(met.T, targets, lasso=sparsity * math.sqrt(len(targets)))
 
     def rule(path: Path, weight: float) -> Rule:
-        return Rule(tuple((names[at], ">" if up else "<=", limit) for at, limit, up in path), weight)
+        conditions = ((names[at], ">" if above else "<=", limit) for at, limit, above in path)
+        return Rule(tuple(conditions), weight)
 
     kept = sorted(np.flatnonzero(weights), key=lambda at: -abs(weights[at]))
     return RuleEnsemble(intercept, tuple(rule(paths[at], float(weights[at])) for at in kept))
@@ -125,7 +126,8 @@ def fit_rule_ensemble(
 def score_quality(docs: DataFrame, model: RuleEnsemble, threshold: float = 0.7) -> DataFrame:
     """Add `score`, from the whole text, and `predicted`: 1 from the threshold up, else 0.
 
-    A null or blank text scores 0. Every row is scored on its own, repeated or not.
+    A null or blank text scores 0. Every row is scored on its own, whether repeated, without an id
+    or very long. Columns of these two names are replaced, others stay, and no rows give no rows.
     """
     scored = docs.withColumn("score", model.score())
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

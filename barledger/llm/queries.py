@@ -82,9 +82,9 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 8) -> DataFr
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         F.xxhash64("text").alias("key"),
     )
-    return assign_shards(records, shards, F.col("key"), F.col("size")).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    sharded = assign_shards(records, shards, F.col("key"), F.col("size"))
+    place = ("'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return sharded.selectExpr("doc_id", "size", "text_crc32", *place)
 
 
 def top_scoring_embeddings(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -104,7 +104,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def usual_tokenizer(spark: SparkSession, tokenizer_folder: str | None = None) -> Tokenizer:
-    return Tokenizer(spark, os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
+    folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
+    return Tokenizer(spark, os.path.join(folder, VOCABULARY))
 
 
 def quality_model(spark: SparkSession, folder: str) -> RuleEnsemble:
@@ -121,7 +122,7 @@ def mix_dimensions() -> dict[str, Column]:
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
     place = ("doc_tokens", "sequence_id", "offset")
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *place, "ids")
+    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", *place, "ids")
 
 
 def _training_tables(

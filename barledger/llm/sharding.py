@@ -37,7 +37,8 @@ def assign_shards(
     A shard's bytes differ from an equal share by at most `tolerance` of it, or by the largest
     record if that is more. Records of one key stay in one shard unless that would break this bound.
     Null keys come first. A size that is null or below 1 counts as 1. Rows that repeat a key and an
-    id stay together and get a slot each. With few records, some shards stay empty.
+    id stay together and get a slot each. With few records or a huge one, some shards stay empty.
+    Columns of the two new names are replaced, all others stay, and no rows give no rows.
     """
     positioned = carrying(
         records,
@@ -134,8 +135,8 @@ def _with_ranges(rows: DataFrame, splitters: list[DataFrame], fan_out: int) -> D
         # A binary search, written out step by step so that it stays in generated code.
         searched = with_splitters.withColumn("passed", F.lit(0))
         for power in reversed(range((2 * fan_out).bit_length())):
-            is_past = f"get(splitters, passed + {2**power - 1}) <= position"
-            searched = searched.withColumn("passed", F.expr(f"passed + if({is_past}, {2**power}, 0)"))
+            step = f"if(get(splitters, passed + {2**power - 1}) <= position, {2**power}, 0)"
+            searched = searched.withColumn("passed", F.expr(f"passed + {step}"))
         deeper = F.expr("if(splitters IS NULL, range, concat(range, array(passed)))")
         return searched.withColumn("range", deeper).drop("splitters", "passed")
 

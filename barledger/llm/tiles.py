@@ -47,7 +47,8 @@ def top_in_tiles(
     def each(number: str) -> Column:
         return F.explode(F.expr(f"sequence(0L, {number} - 1)"))
 
-    rows = join_summary(blocks.drop("blocks"), layout, ["part"]).withColumn("batch", each("batches"))
+    rows = join_summary(blocks.drop("blocks"), layout, ["part"])
+    rows = rows.withColumn("batch", each("batches"))
     batches = (
         join_summary(queries, layout, ["part"])
         .withColumn("batch", F.pmod(F.xxhash64("vec_id"), "batches"))

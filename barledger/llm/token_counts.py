@@ -19,7 +19,8 @@ _LENGTHS_PER_BLOCK = 256
 def length_histogram(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """One row per encoded `length` that occurs, with the columns of `histogram_of`.
 
-    Null and empty texts have length 0. Every row counts, repeated or not.
+    Null and empty texts have length 0. Every row counts in full, whether repeated, without an id
+    or very long. Other columns are ignored.
     """
     return histogram_of(docs.select(tokenizer.count().alias("length")))
 

@@ -135,7 +135,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add `score`, from every window of the text, and `predicted`: 1 from the threshold up, else 0.
 
-    A null or blank text scores 0. Every row is scored on its own, repeated or not.
+    A null or blank text scores 0. Every row is scored on its own, whether repeated, without an id
+    or very long. Columns of these two names are replaced, others stay, and no rows give no rows.
     """
     scored = docs.withColumn("score", model.score())
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -194,7 +195,8 @@ def _typical_terms(
         other = [cell ^ 1 for cell in own]
         own_size, other_size = (1 + sum(sizes[cell] or 0 for cell in side) for side in (own, other))
         return f"""named_struct(
-            'left_out', {left_out}, 'label', {label}, 'share', {own_size / (own_size + other_size)}D,
+            'left_out', {left_out}, 'label', {label},
+            'share', {own_size / (own_size + other_size)}D,
             'own', {" + ".join(f"texts[{cell}]" for cell in own)},
             'other', {" + ".join(f"texts[{cell}]" for cell in other)}
         )"""

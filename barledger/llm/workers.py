@@ -95,7 +95,7 @@ def per_tile(
     compute: Callable[[pa.Table, pa.Table], pa.Table],
     returns: str,
 ) -> DataFrame:
-    """Apply `compute` to the rows of both sides that agree in `tile`, where both sides have some."""
+    """Apply `compute` to the rows of both sides that agree in `tile`, if each side has some."""
     prepare_workers()
 
     def if_both(of_left: pa.Table, of_right: pa.Table) -> pa.Table:

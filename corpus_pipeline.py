@@ -2,7 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables,
 from whose labelled documents the classifiers learn. All but the last return those documents'
-columns. The last returns a row per packed piece with its token ids.
+columns, whatever they are called. The last returns a row per packed piece with its token ids.
+Every stage reads whole texts of any length, and gives no rows for no rows. The two classifiers
+judge repeated rows alike, and the third stage keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from barledger.llm.mixing import mix
 from barledger.llm.packing import pack_documents
 from barledger.llm.quality import drop_low_quality
 from barledger.llm.toxicity import drop_toxic
-from barledger.storage.scratch import stage
+from barledger.storage.scratch import scratch_path, scratch_scope
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +54,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
+    """Apply the stages to the folder's documents.
+
+    Each result is written as Parquet and reread, and the stage's working files are then freed.
+    """
     docs = queries.table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        output = scratch_path(spark, name)
+        with scratch_scope(spark):
+            apply(spark, docs, sf_dir).write.parquet(output)
+        docs = spark.read.parquet(output)
     return docs

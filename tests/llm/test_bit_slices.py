@@ -22,7 +22,8 @@ def brute_force(rows: list[tuple], k: int) -> list[tuple]:
             for vec_id, vector in whole
             if vec_id != query_id and len(vector) == len(query)
         )
-        found += [(query_id, at + 1, vec_id, -score) for at, (score, vec_id) in enumerate(scores[:k])]
+        for rank, (score, vec_id) in enumerate(scores[:k], start=1):
+            found.append((query_id, rank, vec_id, -score))
     return found
 
 

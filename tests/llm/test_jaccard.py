@@ -38,7 +38,8 @@ def tangled_corpus(seed: int) -> list[str | None]:
     """Families edited to around the threshold, chains, shared passages and short odd texts."""
     chance = random.Random(seed)
     passage = numbered(5000, 5040)
-    texts = [None, "", " \t\n", "A b", "a\x0bB ", "a b c", "É b", "é b", "a\xa0b", "x " * 9, "x " * 5]
+    texts = [None, "", " \t\n", "A b", "a\x0bB ", "a b c", "É b", "é b", "a\xa0b"]
+    texts += ["x " * 9, "x " * 5]
     for family in range(6):
         base = numbered(100 * family, 100 * family + 70).split()
         for _ in range(30):
@@ -55,7 +56,8 @@ def tangled_corpus(seed: int) -> list[str | None]:
 
 
 @pytest.mark.parametrize(
-    ("seed", "width", "percent", "block_load"), [(1, 5, 75, 400_000), (2, 5, 75, 2000), (3, 2, 90, 5000)]
+    ("seed", "width", "percent", "block_load"),
+    [(1, 5, 75, 400_000), (2, 5, 75, 2000), (3, 2, 90, 5000), (4, 3, 50, 3000)],
 )
 def test_components_equal_those_of_comparing_all_pairs(spark, seed, width, percent, block_load):
     texts = tangled_corpus(seed)

@@ -54,8 +54,8 @@ def test_the_sample_shrinks_to_what_the_scarcest_category_allows():
 
 
 def test_targets_that_contradict_each_other_meet_the_last_dimension():
-    same = np.array([0, 1])
-    rates = rake(np.array([500.0, 500.0]), [same, same], [np.array([9, 1.0]), np.array([1, 3.0])], 100)
+    same, wanted = np.array([0, 1]), [np.array([9, 1.0]), np.array([1, 3.0])]
+    rates = rake(np.array([500.0, 500.0]), [same, same], wanted, budget=100)
     assert 500 * rates == pytest.approx([25, 75])
 
 
@@ -68,7 +68,8 @@ def test_expected_and_drawn_tokens_have_the_target_shares(corpus):
         assert shares(plan, dimension, "tokens * int(sampled)") == pytest.approx(target, abs=0.03)
     by_source = shares(plan, "source", "tokens * probability")
     assert (by_source["web"], by_source["wiki"] + by_source[None]) == pytest.approx((0.4, 0.25))
-    assert plan.selectExpr("sum(tokens * probability) / sum(tokens)").first()[0] == pytest.approx(0.2)
+    kept_share = plan.selectExpr("sum(tokens * probability) / sum(tokens)").first()[0]
+    assert kept_share == pytest.approx(0.2)
 
     docs = with_clashing_columns(corpus)
     mixed = mix(docs.repartition(3), *arguments)
@@ -89,7 +90,7 @@ def test_tempered_targets_pool_null_and_rare_values(spark):
     [
         ([], []),
         ([(1, None, None, None, None)], [1.0]),
-        ([(1, "web", "en", 0, 10), (1, "web", "en", 0, 10), (None, None, None, None, 20)], [0.5] * 3),
+        ([(1, "web", "en", 0, 10)] * 2 + [(None, None, None, None, 20)], [0.5] * 3),
     ],
 )
 def test_odd_tables_get_probabilities(spark, rows, probabilities):

@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from barledger.llm import queries
 from barledger.storage.scratch import stage
@@ -41,6 +43,21 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, sample_folde
 
 def test_empty_tables_run_through(spark, sample_folder, tmp_path):
     for name in ("documents", "labels"):
-        queries.table(spark, sample_folder, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+        no_rows = queries.table(spark, sample_folder, name).limit(0)
+        no_rows.write.parquet(f"{tmp_path}/{name}.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.isEmpty() and "sequence_id" in packed.columns
+
+
+@pytest.mark.parametrize(
+    ("scores", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")]
+)
+def test_held_out_labels_change_no_score(spark, sample_folder, tmp_path, scores, label):
+    before = stage(scores(spark, sample_folder))
+    labels = queries.table(spark, sample_folder, "labels").join(before, "doc_id")
+    flipped = labels.selectExpr("doc_id", f"if(held_out, 1 - {label}, {label}) AS {label}")
+    flipped.write.parquet(f"{tmp_path}/labels.parquet")
+    texts = queries.table(spark, sample_folder, "documents").select("doc_id", "text")
+    texts.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    after = dict(rows_of(scores(spark, str(tmp_path)), "doc_id", "score"))
+    assert after == pytest.approx(dict(rows_of(before, "doc_id", "score")))

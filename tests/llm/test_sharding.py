@@ -26,7 +26,8 @@ def test_shards_are_ranges_of_equal_bytes_though_a_key_holds_a_third(spark):
         for n in range(30_000)
     ]
     records = spark.createDataFrame(rows, "doc_id LONG, name STRING, weight LONG")
-    shards = by_shard(assign_shards(records, 7, F.col("name"), F.col("weight"), fan_out=40).collect())
+    sharded = assign_shards(records, 7, F.col("name"), F.col("weight"), fan_out=40)
+    shards = by_shard(sharded.collect())
 
     assert sorted(row[:3] for shard in shards for row in shard) == rows
     names = [row.name for shard in shards for row in shard]

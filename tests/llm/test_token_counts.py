@@ -21,7 +21,14 @@ AWKWARD = [*" \t\n\x0b\xa0\x1c\x85'1.ΣİAé字😀", "'s", "<|endoftext|>"]
 @given(st.lists(st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join), min_size=1))
 def test_encoding_word_by_word_changes_no_id(tokenizer, plain_ids, texts):
     ids, starts = tokenizer.encode(pa.array(texts))
-    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == list(map(plain_ids, texts))
+    assert [part.tolist() for part in np.split(ids, starts[1:-1])] == list(map(plain_ids, texts))
+
+
+def test_forgetting_words_changes_no_id(tokenizer, plain_ids, monkeypatch):
+    monkeypatch.setattr("barledger.llm.tokenizer._REMEMBERED_BYTES", 20_000)
+    for seed in range(40):
+        ids, _ = tokenizer.encode(pa.array([prose(100, seed)]))
+        assert ids.tolist() == plain_ids(prose(100, seed))
 
 
 def test_a_vocabulary_that_keeps_white_space_encodes_whole_texts(spark, tokenizer_folder):

@@ -74,7 +74,7 @@ def test_without_examples_every_text_scores_one_half(spark):
 
 
 def test_held_out_documents_are_classified_well(spark, sample_folder):
-    scores = queries.toxicity_scores(spark, sample_folder)
-    held_out = scores.where("held_out").join(queries.table(spark, sample_folder, "labels"), "doc_id")
+    scores = queries.toxicity_scores(spark, sample_folder).where("held_out")
+    held_out = scores.join(queries.table(spark, sample_folder, "labels"), "doc_id")
     (_, clean_flagged), (_, toxic_flagged) = rows_of(held_out.groupBy("toxic").avg("predicted"))
     assert clean_flagged < 0.02 and toxic_flagged > 0.65
