@@ -1,6 +1,7 @@
 """Token ids for batches of texts, with a vocabulary file of the `tokenizers` library."""
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
@@ -17,7 +18,9 @@ from barledger.llm.workers import per_text
 _ID_LISTS = pa.list_(pa.uint32())
 _REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 1000
-_SPACING_PROBE = " One word,  two's\twords\n\n3 4\r\n. .\x0b\x0cend "
+_DETACH_STOP = (r"([a-z])([.,])$", r"\1 \2")
+# A vocabulary ignores white space if it gives this text the same ids whole as word by word.
+_PROBE = " One word,  two's\twords.\n\n3 4\r\n. .\x0b\x0cend "
 
 
 class Tokenizer:
@@ -48,17 +51,23 @@ class _Encoder:
         self._model = tokenizers.Tokenizer.from_str(definition)
         self._model.no_truncation()
         self._model.no_padding()
-        whole, apart = self._of_texts([_SPACING_PROBE]), self._of_words(_SPACING_PROBE.split())
-        self._ignores_spacing = whole.flatten() == apart.flatten()
         self._forget()
+        whole, apart = self._of_texts([_PROBE]), self._word_by_word(pa.array([_PROBE]))
+        self._ignores_spacing = whole.flatten() == apart.flatten()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._ignores_spacing:
+        if self._ignores_spacing:
+            encoded = self._word_by_word(texts)
+        else:
             encoded = self._of_texts(texts.to_pylist())
-            return encoded.values.to_numpy(), encoded.offsets.to_numpy()
-        words = split_words(texts)
-        encoded = self._look_up(words.vocabulary.cast(pa.string())).take(words.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.starts]
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy().astype(np.int64)
+
+    def _word_by_word(self, texts: pa.Array) -> pa.Array:
+        def without_stops(words: pa.Array) -> pa.Array:
+            """A word is remembered once, whether or not a stop or a comma follows it."""
+            return _in_parts(pc.replace_substring_regex(words, *_DETACH_STOP), self._look_up)
+
+        return _in_parts(texts, without_stops)
 
     def _look_up(self, vocabulary: pa.Array) -> pa.Array:
         if self._known.get_total_buffer_size() > _REMEMBERED_BYTES:
@@ -100,6 +109,13 @@ class _Encoder:
         return pa.concat_arrays(parts)
 
 
+def _in_parts(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Each text's ids, from encoding the distinct parts between white space."""
+    parts = split_words(texts.cast(pa.string()))
+    encoded = encode(parts.vocabulary).take(parts.indices)
+    return pa.ListArray.from_arrays(encoded.offsets.take(parts.starts), encoded.values)
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)

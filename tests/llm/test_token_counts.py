@@ -2,6 +2,7 @@ import math
 import os
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tokenizers
@@ -14,7 +15,7 @@ from barledger.llm.tokenizer import Tokenizer
 from tests.compare import rows_of
 from tests.llm.made_up import document_rows, documents, prose, with_clashing_columns
 
-AWKWARD = [*" \t\n\x0b\xa0\x1c\x85'1.ΣİAé字😀", "'s", "<|endoftext|>"]
+AWKWARD = [*" \t\n\x0b\xa0\x1c\x85'1.,aΣİAé\u0301字😀", "'s", "<|endoftext|>"]
 
 
 @settings(deadline=None, database=None)
