@@ -3,7 +3,8 @@
 Keys are sampled in proportion to their records' sizes, and the sample's quantiles cut the key order
 into ranges. The ranges are then measured exactly. One that is overfull, because it is too large
 for a task or sticks out of its shard, is sampled and cut again. Shards are runs of whole ranges.
-Everything is done with DataFrame functions, and the records themselves are shuffled once.
+Everything is done with DataFrame functions. The search works on keys and sizes alone, and the
+records are shuffled once as long as the splitters are small enough to broadcast.
 """
 
 from functools import reduce
@@ -72,7 +73,7 @@ def assign_shards(
         overfull = ranges.where(is_overfull).withColumn("parts", F.expr(parts))
         if overfull.isEmpty():
             break
-        splitters.append(_draw_splitters(join_summary(in_ranges, overfull, ["range"]), seed))
+        splitters.append(_draw_splitters(in_ranges.join(overfull, "range"), seed))
 
     ranges = ranges.selectExpr(
         "range",
@@ -149,7 +150,7 @@ def _with_ranges(rows: DataFrame, splitters: list[DataFrame], fan_out: int) -> D
         }
     )
     in_ranges = reduce(
-        lambda so_far, level: descend(join_summary(_fixed(so_far), level, ["range"], "left")),
+        lambda so_far, level: descend(_fixed(so_far).join(level, "range", "left")),
         later,
         descend(at_top),
     )

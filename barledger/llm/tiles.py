@@ -21,7 +21,7 @@ def finite_vectors(embeddings: DataFrame) -> DataFrame:
 def with_blocks(rows: DataFrame, rows_per_block: int) -> DataFrame:
     """Add `block`, which deals the rows of each `part` into `blocks` of about the given size."""
     counts = rows.groupBy("part").agg(F.ceil(F.count("*") / rows_per_block).alias("blocks"))
-    counted = join_summary(rows, stage(counts), ["part"])
+    counted = join_summary(rows, counts, ["part"])
     return counted.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
 
 
@@ -47,10 +47,9 @@ def top_in_tiles(
     def each(number: str) -> Column:
         return F.explode(F.expr(f"sequence(0L, {number} - 1)"))
 
-    rows = join_summary(blocks.drop("blocks"), layout, ["part"])
-    rows = rows.withColumn("batch", each("batches"))
+    rows = blocks.drop("blocks").join(layout, "part").withColumn("batch", each("batches"))
     batches = (
-        join_summary(queries, layout, ["part"])
+        queries.join(layout, "part")
         .withColumn("batch", F.pmod(F.xxhash64("vec_id"), "batches"))
         .withColumn("block", each("blocks"))
     )
