@@ -68,13 +68,13 @@ def outages(bars: DataFrame, symbol_map: DataFrame) -> DataFrame:
         return f"({hour} DIV {SLOTS} * size(calendar) + {this_week})"
 
     usually_open = f"{open_hours_before('end_hour')} - {open_hours_before('first_hour')}"
-    gaps = join_summary(steps.where("next.wall > wall + 1"), calendars, ["instrument"]).selectExpr(
+    gaps = steps.where("next.wall > wall + 1").join(calendars, "instrument").selectExpr(
         "*",
         f"{_on_calendar_clock('wall', 'utc')} + 1 AS first_hour",
         f"{_on_calendar_clock('next.wall', 'next.utc')} AS end_hour",
     )
     return (
-        join_summary(gaps, holidays, ["calendar_id"], "left")
+        gaps.join(holidays, "calendar_id", "left")
         .selectExpr(
             "instrument",
             "calendar_id",
@@ -91,7 +91,7 @@ def _learn(hours: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The instruments' profiles with their calendars, and the calendars' holidays."""
     assigned = stage(with_calendars(stage(weekly_profiles(hours))))
     clocks = assigned.select("instrument", "clock", "shift", "calendar_id")
-    placed = join_summary(hours, clocks, ["instrument"]).selectExpr(
+    placed = hours.join(clocks, "instrument").selectExpr(
         "instrument",
         "coalesce(vendor, '') AS vendor",
         "calendar_id",

@@ -107,7 +107,7 @@ def _assign(profiles: DataFrame, calendars: DataFrame) -> DataFrame:
         .groupBy(*shape)
         .agg(expr(f"max(struct(-{_STRAY_COST} * stray - idle, rank)).rank.open AS shared"))
     )
-    return join_summary(profiles, stage(best), shape, "left").selectExpr(
+    return join_summary(profiles, best, shape, "left").selectExpr(
         "*",
         "coalesce(shared, open) AS calendar",
         "format_string('%016x', xxhash64(calendar)) AS calendar_id",

@@ -14,14 +14,10 @@ def join_summary(
     """Join rows to a smaller summary, which is broadcast only if it is under the threshold.
 
     Spark sizes an aggregate by its input, and adaptive execution cannot split a hot key in a
-    join that reuses the aggregate's partitioning. So a summary that looks too large is staged.
-    Its real size then decides between a broadcast and a shuffle join that can be split.
+    join that reuses the aggregate's partitioning. So the summary is staged. Its real size then
+    decides between a broadcast and a shuffle join that can be split.
     """
-    if not _is_under_broadcast_threshold(summary):
-        summary = stage(summary)
-    if _is_under_broadcast_threshold(summary):
-        summary = summary.hint("broadcast")
-    return rows.join(summary, on, how)
+    return rows.join(stage(summary), on, how)
 
 
 def without_keys(rows: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -29,8 +25,3 @@ def without_keys(rows: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFr
     held_keys = held.selectExpr(*(f"{part} AS held_{part}" for part in key)).distinct()
     same_key = expr(" AND ".join(f"{part} <=> held_{part}" for part in key))
     return join_summary(rows, held_keys, same_key, "left_anti")
-
-
-def _is_under_broadcast_threshold(rows: DataFrame) -> bool:
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return int(plan.stats().sizeInBytes()) <= plan.conf().autoBroadcastJoinThreshold()

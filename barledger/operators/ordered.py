@@ -162,6 +162,6 @@ def _with_parts(rows: DataFrame, ordering: Ordering, crowded_rows: int) -> DataF
         .agg(expr("count(*) AS block_rows"), expr("count(DISTINCT fine) AS pieces"))
         .where(f"block_rows > {crowded_rows} AND block_rows > {_MIN_PIECE_ROWS} * pieces")
     )
-    return join_summary(blocked, stage(to_cut), block_key, "left").selectExpr(
+    return join_summary(blocked, to_cut, block_key, "left").selectExpr(
         *rows.columns, "struct(coarse, if(pieces IS NULL, NULL, fine) AS fine) AS part"
     )

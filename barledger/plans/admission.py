@@ -11,6 +11,7 @@ from pyspark.sql.functions import expr
 
 from barledger.model import BAR_COLUMNS, JOBS
 from barledger.operators.joins import join_summary
+from barledger.operators.layout import spread
 from barledger.sources.frames import frame_bars
 from barledger.sources.landed import frames_once, payloads_once
 from barledger.sources.landing import Landing
@@ -76,7 +77,8 @@ def with_rejection_reason(judged: DataFrame, landing: Landing) -> DataFrame:
     tickers = (
         _routes(landing).groupBy("vendor", "ticker").agg(expr("bool_or(is_target) AS is_target"))
     )
-    return join_summary(judged, tickers, ["vendor", "ticker"], "left").selectExpr(
+    # Dealt out anew, the aggregate no longer keeps adaptive execution from splitting a hot ticker.
+    return judged.join(spread(tickers), ["vendor", "ticker"], "left").selectExpr(
         "* EXCEPT (is_target)",
         f"""
         CASE WHEN job IS NULL THEN 'unknown_run'

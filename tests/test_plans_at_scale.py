@@ -44,8 +44,8 @@ def test_keep_last_thins_out_a_key_before_its_only_shuffle(spark, sample_folder,
 def test_bodies_are_parsed_once_and_runs_are_chosen_at_the_scan(spark, sample_folder, plan_of):
     plan = plan_of(accepted_bars(Landing(spark, sample_folder, first_run=7400), ["hourly"]))
     assert plan.count("from_json") == 1
-    scans = [line for line in plan.splitlines() if "FileScan" in line and "fetch_id" in line]
-    assert scans and all("GreaterThanOrEqual(run_id,7400)" in scan for scan in scans)
+    scans = re.findall("FileScan.*(?:json_payloads|frame_rows).*", plan)
+    assert len(scans) == 2 and all("GreaterThanOrEqual(run_id,7400)" in scan for scan in scans)
 
 
 def test_a_window_in_blocks_reads_only_the_needed_columns_once(spark, sample_folder, plan_of):
