@@ -2,9 +2,9 @@
 
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import expr
 from pyspark.sql.types import StructType
 
 from barledger.operators.joins import without_keys
@@ -34,7 +34,7 @@ class Table:
         self.partition_by = dict(partition_by or {})
         self.versions = Versions(spark, path, list(self.partition_by))
         self._layout = [*self.partition_by, *sort_by]
-        self._folder_rows: dict[str, int] = {}
+        self._last_count: tuple[set[str], int] = (set(), 0)
 
     @property
     def version(self) -> int:
@@ -61,15 +61,14 @@ class Table:
         return self._rows_of(self.versions.numbered(number), partitions)
 
     def row_count(self) -> int:
-        """The number of rows. Folders never change, so an instance counts each only once."""
+        """The number of rows. Asked again, it opens only the folders that came or went since."""
         current = self.versions.current
-        if new := [folder for folder in current.folders if folder not in self._folder_rows]:
-            rows = self._rows_of(Version(current.number, new, current.notes), None)
-            folder = r"regexp_extract(_metadata.file_path, r'.*/(write=.*)/[^/]*\z')"
-            self._folder_rows |= dict.fromkeys(new, 0)
-            self._folder_rows |= rows.groupBy(expr(folder)).count().collect()
-        self._folder_rows = {folder: self._folder_rows[folder] for folder in current.folders}
-        return sum(self._folder_rows.values())
+        (counted, total), folders = self._last_count, set(current.folders)
+        for sign, changed in ((1, folders - counted), (-1, counted - folders)):
+            if changed:
+                total += sign * self._rows_of(replace(current, folders=list(changed)), None).count()
+        self._last_count = (folders, total)
+        return total
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that rows belong to. An unpartitioned table has one, named ''."""

@@ -9,25 +9,26 @@ import pytest
 from barledger import Landing, Store
 from barledger.jobs.history import replay
 from barledger.model import BAR_COLUMNS
-from barledger.queries.history import run_replay
+from barledger.plans.merges import clean_history
+from barledger.queries.history import run_replay, scheduled_merge
 from barledger.queries.sql import plain_sql
-from tests.compare import assert_same_rows, duck
+from barledger.sources.history import history_lines
+from tests.compare import assert_same_rows, duck, rows_of
 from tests.zone import Zone, bar, hour
 
 JOB_OF_LETTER = {"i": "initial", "h": "hourly", "r": "repair", "x": "other"}
 
 
-def one_by_one(folder: str) -> list[tuple]:
+def one_by_one(folder: str, history: list[tuple] | None = None, of: str = "true") -> list[tuple]:
     def key(row):
-        return (row[5], row[6], row[0] is None, row[0])
+        return tuple((part is None, part) for part in (row[5], row[6], row[0]))
 
     def complete(rows):
         return [row for row in rows if None not in (row[0], row[1], row[4])]
 
     with duck(folder) as connection:
-        accepted = connection.sql(plain_sql("accepted_bars")).order("fetch_order")
+        accepted = connection.sql(plain_sql("accepted_bars")).filter(of).order("fetch_order")
         log = accepted.select("run_id", "job", *BAR_COLUMNS).fetchall()
-    history = None
     for (_, job), rows in groupby(log, key=lambda row: row[:2]):
         delta = [row[2:] for row in rows]
         if job == "initial":
@@ -95,3 +96,12 @@ def test_fetches_that_land_late_take_their_place_in_their_runs(
         held = store.history.read().select(*BAR_COLUMNS).collect() if store.history.exists() else []
         assert_same_rows(held, one_by_one(folder))
     assert held
+
+
+def test_each_scheduled_start_equals_applying_what_had_landed(spark, sample_folder):
+    base = rows_of(clean_history(history_lines(Landing(spark, sample_folder))))
+    lines = rows_of(scheduled_merge(spark, sample_folder))
+    for start_no, moment in enumerate(["2024-10-25 12:00", "2024-11-05 16:00", "9999-01-01"], 1):
+        expected = one_by_one(sample_folder, base, f"job <> 'initial' AND landed_at <= '{moment}'")
+        numbered = [(start_no, line, *row) for line, row in enumerate(expected, start=1)]
+        assert [row for row in lines if row[0] == start_no] == numbered
