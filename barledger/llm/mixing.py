@@ -72,7 +72,8 @@ def tempered_targets(
 ) -> Targets:
     """Targets that even out each dimension: a value weighs its share of tokens to `exponent`.
 
-    Null and the values below `min_share` are pooled, so at most `1 / min_share` are named.
+    Null and the values below `min_share` are pooled, so at most `1 / min_share` are named. The
+    pool keeps its share: raising that of a few odd rows would shrink the whole sample to fit them.
     """
     values = F.array(*(F.col(name).cast("string") for name in dimensions))
     sums = stage(
@@ -83,10 +84,17 @@ def tempered_targets(
     )
     total = sums.where("dimension = 0").select(F.sum("weight")).first()[0] or 1
     named = F.when(F.col("weight") >= min_share * total, F.col("value"))
-    targets = {name: {} for name in dimensions}
+    shares = {name: {} for name in dimensions}
     for dimension, value, weight in sums.groupBy("dimension", named).sum("weight").collect():
-        targets[dimensions[dimension]][value] = (weight / total) ** exponent
-    return targets
+        shares[dimensions[dimension]][value] = weight / total
+
+    def tempered(actual: dict[str | None, float]) -> dict[str | None, float]:
+        pooled = actual.get(None, 0.0)
+        weights = {value: share**exponent for value, share in actual.items() if value is not None}
+        scale = (1 - pooled) / (sum(weights.values()) or 1)
+        return {None: pooled} | {value: scale * weight for value, weight in weights.items()}
+
+    return {name: tempered(actual) for name, actual in shares.items()}
 
 
 def calibrate(

@@ -78,13 +78,20 @@ def test_expected_and_drawn_tokens_have_the_target_shares(corpus):
 
 
 def test_tempered_targets_pool_null_and_rare_values(spark):
-    rows = [(0, "web", 81), (1, "books", 15), (2, "rare", 1), (3, None, 3), (4, "web", None)]
+    rows = [(0, "web", 81), (1, "books", 9), (2, "rare", 1), (3, None, 9), (4, "web", None)]
     docs = spark.createDataFrame(rows, "doc_id LONG, source STRING, tokens LONG")
     assert tempered_targets(docs, ["source"], min_share=0.02)["source"] == pytest.approx(
-        {"web": 0.9, "books": 0.15**0.5, None: 0.2}
+        {"web": 0.9 * 3 / 4, "books": 0.9 * 1 / 4, None: 0.1}
     )
 
 
+def test_one_row_of_nulls_does_not_shrink_the_sample(spark, corpus):
+    docs = corpus.union(spark.createDataFrame([(-1, None, None, None, 1)], SCHEMA))
+    plan = plan_mix(docs, columns(*DIMENSIONS), F.col("words"), keep_share=0.4)
+    kept_share = plan.selectExpr("sum(tokens * probability) / sum(tokens)").first()[0]
+    assert kept_share == pytest.approx(0.4)
+
+
 @pytest.mark.parametrize(
     ("rows", "probabilities"),
     [
