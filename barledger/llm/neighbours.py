@@ -50,8 +50,8 @@ def build_index(
 ) -> PartitionIndex:
     """Index every usable row, to find `k` neighbours with the target recall.
 
-    The router is fitted on the driver to at most `fit_rows` vectors, which allow a partition per
-    16 of them. Recall is measured for at most `trial_queries` rows. Rows take no part if they lack
+    The router is fitted to at most `fit_rows` collected vectors, which allow a partition per 16
+    of them. Recall is measured for at most `trial_queries` rows. Rows take no part if they lack
     an id or a vector, are zero, or have a null or non-finite component. Vectors that are not of the
     commonest length get one partition per length. Other columns are ignored, and no rows give an
     empty index, in which nothing is found.
@@ -66,12 +66,13 @@ def build_index(
 
     filed = stage(_routed(vectors, router, lambda ranking: ranking[:, :1]))
     sizes = np.zeros(router.partitions, np.int64)
-    for part, size in filed.where("part >= 0").groupBy("part").count().collect():
+    learnt = filed.where("part >= 0")
+    for part, size in learnt.groupBy("part").count().collect():
         sizes[part] = size
 
     trials = stage(bounded_sample(usual, "vec_id", trial_queries, seed=1))
     nearest = _nearest_of_all(usual, trials, k, tile_rows)
-    probes, recall = _probes_needed(nearest, trials, filed, router, target_recall)
+    probes, recall = _probes_needed(nearest, trials, learnt, router, target_recall)
     # A partition that copies have swollen is cut into blocks of the usual size.
     rows_per_block = min(tile_rows, 2 * rows // router.partitions + 1)
     return PartitionIndex(with_blocks(filed, rows_per_block), router, sizes, probes, recall)

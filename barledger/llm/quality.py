@@ -95,7 +95,7 @@ def fit_rule_ensemble(
 ) -> RuleEnsemble:
     """Learn from the documents that `labels` (`doc_id`, `label`) marks good (1) or bad (0).
 
-    The statistics of at most `max_examples` labelled documents reach the driver. The lasso penalty
+    The statistics of at most `max_examples` labelled documents are collected. The lasso penalty
     is `sparsity` times the root of their number. Null labels and blank texts teach nothing. With
     examples of one class, all texts get a score near that class; with none, they get one half.
     """

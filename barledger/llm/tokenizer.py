@@ -24,7 +24,7 @@ _PROBE = " One word,  two's\twords.\n\n3 4\r\n. .\x0b\x0cend "
 
 
 class Tokenizer:
-    """A vocabulary that is read once, on the driver, and broadcast. It adds no special tokens."""
+    """A vocabulary that is read once and broadcast to the workers. It adds no special tokens."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
