@@ -45,7 +45,7 @@ def with_calendars(profiles: DataFrame) -> DataFrame:
 def _common_patterns(profiles: DataFrame) -> DataFrame:
     """The first guess at the calendars: what going through the sets from the commonest would keep.
 
-    A round keeps every contender that no commoner one absorbs, and drops all that those absorb.
+    A pass keeps every contender that no commoner one absorbs, and drops all that those absorb.
     Sets that several instruments share contend first, which clears most chance sets out of the way.
     """
     undecided = stage(
