@@ -37,7 +37,7 @@ _FILLER = bytes(256)
 _FOLDS = 4
 _MIN_TEXTS = 3
 _COPY_SIGNATURES = 3
-_SAVING_MEASURES = 3
+_SPANS = (1, 2, 8)
 
 
 @dataclass(frozen=True)
@@ -51,15 +51,15 @@ class Dictionaries:
     def savings(self, texts: pa.Array) -> np.ndarray:
         """Per text, the bytes that the toxic dictionary saves over the ordinary one.
 
-        The three columns are for the best window, the best two neighbouring windows, which also
-        covers a passage that a cut runs through, and the mean window.
+        Each column is the mean over the best run of so many windows as `_SPANS` says. Thus no cut
+        hides a passage, and no amount of ordinary text around it waters it down.
         """
         size = max(len(self.toxic), len(self.ordinary)) + len(_FILLER)
         toxic, ordinary = _compressor(self.toxic, size), _compressor(self.ordinary, size)
         words = _plain_words(texts)
         # zstandard skips ahead where it finds no matches; zeros after each word keep it looking.
         codes = np.pad(_terms(words), [(0, 0), (0, 1)])
-        savings = np.zeros((len(texts), _SAVING_MEASURES))
+        savings = np.zeros((len(texts), len(_SPANS)))
         for row in np.flatnonzero(words.counts):
             indices = words.indices[words.starts[row] : words.starts[row + 1]]
             windows = (
@@ -67,8 +67,8 @@ class Dictionaries:
                 for start in range(0, len(indices), self.window_words)
             )
             saved = [len(ordinary.compress(each)) - len(toxic.compress(each)) for each in windows]
-            in_pairs = map(sum, zip([0, *saved], saved, strict=False))
-            savings[row] = max(saved), max(in_pairs), sum(saved) / len(saved)
+            spans = (min(span, len(saved)) for span in _SPANS)
+            savings[row] = [np.convolve(saved, np.ones(n) / n, "valid").max() for n in spans]
         return savings
 
 
@@ -125,7 +125,7 @@ def fit_compression_classifier(
             yield pa.record_batch({"label": [label] * len(texts), "savings": savings.tolist()})
 
     held_out = examples.mapInArrow(held_out_savings, "label LONG, savings ARRAY<DOUBLE>").toArrow()
-    evidence = _damped(matrix(held_out["savings"]).reshape(-1, _SAVING_MEASURES))
+    evidence = _damped(matrix(held_out["savings"]).reshape(-1, len(_SPANS)))
     intercept, weights = fit_logistic(evidence, held_out["label"].to_numpy(), ridge=1.0)
     return CompressionClassifier(of_all, intercept, tuple(weights.tolist()))
 
