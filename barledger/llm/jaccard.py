@@ -13,6 +13,7 @@ No link is lost in either step, and there is no cap on circles or partners.
 """
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barledger.llm.overlaps import FRAGMENT_BYTES, count_overlaps
+from barledger.llm.overlaps import FRAGMENT_BYTES, count_overlaps, identity
 from barledger.llm.rows import carrying, restored
 from barledger.llm.workers import per_tile
 from barledger.operators.graph import connected_components
+from barledger.operators.keep_last import keep_last
 from barledger.storage.scratch import stage
 
 # A document weighs its number of circles plus a fixed amount, so that a block holds a bounded
@@ -50,6 +52,65 @@ def jaccard_components(
     rows give no rows. Shingles and circles are told apart by 64-bit hashes. `block_load` and
     `fragment_bytes` size the work of a task and never change the result.
     """
+    return _named(_grouped(docs, width, percent, block_load, fragment_bytes).documents)
+
+
+def jaccard_link_counts(
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 75,
+    block_load: int = _BLOCK_LOAD,
+    fragment_bytes: int = FRAGMENT_BYTES,
+) -> DataFrame:
+    """The rows of `jaccard_components` with `n_links`, exactly how many other rows each links with.
+
+    Copies, and near copies that differ only in shingles of their own, are counted as one kind. The
+    kinds of a component are compared in blocks that return sums and no pairs. That work grows with
+    the square of their number, so use `jaccard_components` where the groups are enough.
+    """
+    documents, profiles, stand_ins = _grouped(docs, width, percent, block_load, fragment_bytes)
+    of_kind = documents.join(stand_ins.toDF("node", "stand_in"), "node", "left").withColumn(
+        "node", F.coalesce("stand_in", "node")
+    )
+    weights = stage(of_kind.groupBy("node", "component").agg(F.count("*").alias("weight")))
+    links = stage(
+        _links_between_kinds(weights.join(profiles, "node"), percent, block_load)
+        .union(weights.selectExpr("node", "weight - 1"))
+        .groupBy("node")
+        .agg(F.sum("links").alias("n_links"))
+    )
+    return _named(stage(of_kind.join(links, "node")), "n_links")
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+    """One row of each component, unchanged: that with the least id, where null comes last.
+
+    Rows that share an id, or have none, go by their own texts, and a hash of the text breaks ties.
+    Null and blank texts link with nothing and stay. Of rows that repeat both id and text, at most
+    one stays. All columns are kept, whatever their names, and no rows give no rows.
+    """
+    first = "min_by(struct(doc_id, text_hash), struct(doc_id IS NULL, doc_id, text_hash))"
+    keepers = stage(
+        _grouped(docs, width, percent, _BLOCK_LOAD, FRAGMENT_BYTES)
+        .documents.groupBy("component")
+        .agg(F.expr(f"{first} AS identity"))
+        .drop("component")
+    )
+    kept = carrying(docs, identity=F.struct(*identity())).join(keepers, "identity", "left_semi")
+    return restored(keep_last(kept, ("identity",), ("identity",)))
+
+
+class _Groups(NamedTuple):
+    """The staged `documents` with their `component`, and the results of `_distinct_profiles`."""
+
+    documents: DataFrame
+    profiles: DataFrame
+    stand_ins: DataFrame
+
+
+def _grouped(
+    docs: DataFrame, width: int, percent: int, block_load: int, fragment_bytes: int
+) -> _Groups:
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
     documents, shares = count_overlaps(docs, width, fragment_bytes)
@@ -63,22 +124,14 @@ def jaccard_components(
         merges.append(_components(_links_in_blocks(undecided, profiles, percent, block_load)))
 
     labelled = stage(_relabelled(documents.withColumn("component", F.col("node")), *merges))
-    names = stage(labelled.groupBy("component").agg(F.min("doc_id").alias("component_id")))
-    return labelled.join(names, "component").selectExpr(
-        "doc_id", "size AS n_shingles", "component_id"
-    )
+    return _Groups(labelled, profiles, stand_ins)
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """The document with the least id of each component, unchanged.
-
-    Null and blank texts all stay. Rows without an id go, and of rows that share an id one stays.
-    All columns are kept, whatever their names, and no rows give no rows.
-    """
-    keepers = jaccard_components(docs, width, percent).where("doc_id = component_id")
-    kept = carrying(docs, doc_id=F.col("doc_id")).join(keepers, "doc_id", "left_semi")
-    copy = F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY xxhash64(carried.text))")
-    return restored(kept.withColumn("copy", copy).where("copy = 1"))
+def _named(documents: DataFrame, *also: str) -> DataFrame:
+    names = stage(documents.groupBy("component").agg(F.min("doc_id").alias("component_id")))
+    return documents.join(names, "component").selectExpr(
+        "doc_id", "size AS n_shingles", "component_id", *also
+    )
 
 
 def _is_link(overlap: str, sizes: str, percent: int) -> str:
@@ -226,8 +279,7 @@ def _links_in_blocks(
 
 def _join_components(left: pa.Table, right: pa.Table, percent: int) -> pa.Table:
     """At most one link per component of two blocks, connecting what their documents connect."""
-    sizes = np.add.outer(left["size"].to_numpy(), right["size"].to_numpy())
-    in_left, in_right = np.nonzero((100 + percent) * _overlaps(left, right) >= percent * sizes)
+    in_left, in_right = np.nonzero(_linked(left, right, percent))
     both = np.concatenate([left["component"].to_numpy(), right["component"].to_numpy()])
     components, numbers = np.unique(both, return_inverse=True)
     a, b = numbers[in_left], numbers[len(left) + in_right]
@@ -239,6 +291,39 @@ def _join_components(left: pa.Table, right: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": components[is_joined], "b": components[least[is_joined]]})
 
 
+def _links_between_kinds(kinds: DataFrame, percent: int, block_load: int) -> DataFrame:
+    """Per `node` and block of its component, the `links` to that block's other kinds."""
+    layouts = stage(
+        kinds.groupBy("component")
+        .agg(
+            F.count("*").alias("kinds"),
+            F.expr(f"ceil(sum({_DOCUMENT_LOAD} + size(circles)) / {block_load}) AS blocks"),
+        )
+        .where("kinds > 1")
+    )
+    placed = kinds.join(layouts, "component")
+    carried = ("component", "node", "weight", "size", "circles.circle", "circles.overlap")
+    own, each = "pmod(xxhash64(node), blocks)", "explode(sequence(0, blocks - 1))"
+    return per_tile(
+        placed.selectExpr(*carried, f"{own} AS row", f"{each} AS column"),
+        placed.selectExpr(*carried, f"{each} AS row", f"{own} AS column"),
+        ("component", "row", "column"),
+        partial(_weigh_links, percent=percent),
+        "node LONG, links LONG",
+    )
+
+
+def _weigh_links(left: pa.Table, right: pa.Table, percent: int) -> pa.Table:
+    is_other = np.not_equal.outer(left["node"].to_numpy(), right["node"].to_numpy())
+    links = (_linked(left, right, percent) & is_other) @ right["weight"].to_numpy()
+    return pa.table({"node": left["node"], "links": links})
+
+
+def _linked(left: pa.Table, right: pa.Table, percent: int) -> np.ndarray:
+    sizes = np.add.outer(left["size"].to_numpy(), right["size"].to_numpy())
+    return (100 + percent) * _overlaps(left, right) >= percent * sizes
+
+
 def _overlaps(left: pa.Table, right: pa.Table) -> np.ndarray:
     """For each document of one block and each of the other, the summed counts of common circles."""
 

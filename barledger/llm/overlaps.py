@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -40,6 +40,7 @@ _LOW_HALF = (1 << 32) - 1
 _DOCUMENT = {
     "node": pa.int64(),
     "doc_id": pa.int64(),
+    "text_hash": pa.int64(),
     "size": pa.int64(),
     "member_of": pa.list_(pa.int64()),
 }
@@ -59,13 +60,13 @@ def count_overlaps(
 ) -> tuple[DataFrame, DataFrame]:
     """Two tables: the documents, and their shares in circles of two or more.
 
-    The first has `node`, a number for each input row, its `doc_id`, and `size`, the number of its
-    distinct shingles. The second has `node`, `size`, `circle`, the circle's `frequency` in
-    documents, and `overlap`, the number of shingles that exactly these documents hold. There is a
-    fragment for at most every `fragment_bytes` of text.
+    The first has `node`, a number for each input row, the columns of `identity`, and `size`, the
+    number of its distinct shingles. The second has `node`, `size`, `circle`, the circle's
+    `frequency` in documents, and `overlap`, the number of shingles that exactly these documents
+    hold. There is a fragment for at most every `fragment_bytes` of text.
     """
     prepare_workers()
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(*identity(), F.coalesce("text", F.lit("")).alias("text"))
     size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = min(shuffle_tasks(docs), size // _LEAST_TEXT_BYTES_PER_TASK + 1)
     fragments = tasks * (size // (tasks * fragment_bytes) + 1)
@@ -85,7 +86,12 @@ def count_overlaps(
     shares = documents.selectExpr("node", "size", "explode(member_of) AS cohort").join(
         summed, "cohort"
     )
-    return documents.select("node", "doc_id", "size"), shares.drop("cohort")
+    return documents.select("node", "doc_id", "text_hash", "size"), shares.drop("cohort")
+
+
+def identity() -> list[Column]:
+    """`doc_id` and `text_hash`, which tell documents apart even if ids are null or repeated."""
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
 def _cut(batches: Iterator[pa.RecordBatch], width: int, fragments: int) -> Iterator[pa.RecordBatch]:
@@ -108,6 +114,7 @@ def _cut(batches: Iterator[pa.RecordBatch], width: int, fragments: int) -> Itera
             fragment=nodes % fragments,
             node=nodes,
             doc_id=batch["doc_id"],
+            text_hash=batch["text_hash"],
             size=np.bincount(rows, minlength=len(batch)),
             member_of=pa.ListArray.from_arrays(
                 offsets(np.bincount(members, minlength=len(batch))), member_of[np.argsort(members)]

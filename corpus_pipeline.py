@@ -29,7 +29,7 @@ def keep_harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of exact and near copies. Rows without an id go."""
+    """Keep one row of each group of exact and near copies: the least id, with null as the last."""
     return drop_near_duplicates(docs)
 
 

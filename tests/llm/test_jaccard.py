@@ -1,12 +1,13 @@
 import random
 import re
 import string
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from barledger.llm import queries
-from barledger.llm.jaccard import drop_near_duplicates, jaccard_components
+from barledger.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_link_counts
 from barledger.llm.overlaps import count_overlaps
 from barledger.llm.sql import NEAR_DUPLICATE_GROUPS_SQL
 from tests.compare import in_order, rows_of
@@ -17,17 +18,19 @@ _SMALL_LETTERS = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def brute_force(texts: list[str | None], width: int, percent: int) -> list[tuple]:
+    """Per text: its number, its shingles, its component and its links."""
     sets = []
     for text in texts:
         some = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_SMALL_LETTERS))
         starts = range(max(len(some) - width + 1, min(len(some), 1)))
         sets.append({tuple(some[at : at + width]) for at in starts})
-    group = list(range(len(texts)))
+    group, links = list(range(len(texts))), Counter()
     for (a, of_a), (b, of_b) in combinations(enumerate(sets), 2):
         if of_a and 100 * len(of_a & of_b) >= percent * len(of_a | of_b):
             least, other = sorted([group[a], group[b]])
             group = [least if each == other else each for each in group]
-    return [(at, len(sets[at]), group[at]) for at in range(len(texts))]
+            links.update([a, b])
+    return [(at, len(sets[at]), group[at], links[at]) for at in range(len(texts))]
 
 
 def numbered(first: int, end: int) -> str:
@@ -62,7 +65,13 @@ def tangled_corpus(seed: int) -> list[str | None]:
 def test_components_equal_those_of_comparing_all_pairs(spark, seed, width, percent, block_load):
     texts = tangled_corpus(seed)
     found = jaccard_components(documents(spark, texts), width, percent, block_load, 3000)
-    assert rows_of(found) == brute_force(texts, width, percent)
+    assert rows_of(found) == [row[:3] for row in brute_force(texts, width, percent)]
+
+
+def test_link_counts_equal_those_of_comparing_all_pairs(spark):
+    texts = tangled_corpus(seed=5)
+    found = jaccard_link_counts(documents(spark, texts), block_load=4000, fragment_bytes=3000)
+    assert rows_of(found) == brute_force(texts, width=5, percent=75)
 
 
 def test_partial_counts_add_up_to_each_pairs_overlap(spark):
@@ -99,11 +108,21 @@ def test_the_threshold_itself_links_and_odd_rows_are_defined(spark):
     )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "node") == [(n, "mine") for n in (1, 3, 4, 5, 6, 8, 9, 10)]
+    assert rows_of(kept, "doc_id", "node") == in_order(
+        (doc_id, "mine") for doc_id in (1, 3, 4, 5, 6, 8, 9, 10, None)
+    )
+
+
+def test_every_group_keeps_one_row_even_if_ids_are_shared_or_null(spark):
+    staying = [(1, "first"), (2, "second"), (2, "third"), (None, "fourth"), (None, "fifth")]
+    copies = [(2, "first"), (None, "second"), (2, "third"), (None, "fourth")]
+    kept = drop_near_duplicates(document_rows(spark, copies + staying))
+    assert rows_of(kept, "doc_id", "text") == in_order(staying)
 
 
 def test_no_documents_give_no_rows(spark):
     assert rows_of(jaccard_components(documents(spark, []))) == []
+    assert rows_of(jaccard_link_counts(documents(spark, []))) == []
 
 
 def test_the_sample_matches_its_sql(spark, sample_folder):
