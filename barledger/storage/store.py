@@ -30,7 +30,7 @@ class Store:
 
         # The history in two forms: one sorted whole, and partitions that change one by one.
         self.history = self._table("history")
-        self.bars = self._table("bars", BY_TIMEFRAME_AND_MONTH, _BAR_ORDER)
+        self.bars = self._table("bars", BY_TIMEFRAME_AND_MONTH, _BAR_ORDER, counted=True)
         self.csv_export = Versions(spark, f"{root}/csv_export")
         self.merged_fetches = self._table("merged_fetches", *_BY_DELIVERY)
 
@@ -69,5 +69,5 @@ class Store:
     def stream_checkpoint(self, name: str) -> str:
         return f"{self.root}/stream_checkpoints/{name}"
 
-    def _table(self, name: str, *layout) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", *layout)
+    def _table(self, name: str, *layout, counted: bool = False) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", *layout, counted=counted)

@@ -20,6 +20,7 @@ class Table:
 
     `partition_by` maps each partition column to the SQL that derives it from a row. Its values
     must be non-null and safe in a path. `sort_by` orders the rows within a partition's files.
+    A `counted` table notes its number of rows whenever a part of it changes.
     """
 
     def __init__(
@@ -28,13 +29,14 @@ class Table:
         path: str,
         partition_by: Mapping[str, str] | None = None,
         sort_by: Sequence[str] = (),
+        counted: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = dict(partition_by or {})
         self.versions = Versions(spark, path, list(self.partition_by))
         self._layout = [*self.partition_by, *sort_by]
-        self._last_count: tuple[set[str], int] = (set(), 0)
+        self._counted = counted
 
     @property
     def version(self) -> int:
@@ -61,14 +63,9 @@ class Table:
         return self._rows_of(self.versions.numbered(number), partitions)
 
     def row_count(self) -> int:
-        """The number of rows. Asked again, it opens only the folders that came or went since."""
-        current = self.versions.current
-        (counted, total), folders = self._last_count, set(current.folders)
-        for sign, changed in ((1, folders - counted), (-1, counted - folders)):
-            if changed:
-                total += sign * self._rows_of(replace(current, folders=list(changed)), None).count()
-        self._last_count = (folders, total)
-        return total
+        """The number of rows. No file is opened if the current version has it noted."""
+        noted = self.notes.get("row_count")
+        return self.read().count() if noted is None else noted
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that rows belong to. An unpartitioned table has one, named ''."""
@@ -173,8 +170,18 @@ class Table:
     def _publish(self, rows: DataFrame, kept: list[str], **notes) -> None:
         folder = self.versions.new_folder()
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.versions.data_path}/{folder}")
-        written = self.versions.folders_in(folder)
-        self.versions.publish(kept + written, schema=rows.schema.jsonValue(), **notes)
+        folders = kept + self.versions.folders_in(folder)
+        row_count = self._rows_in(set(folders)) if self._counted and kept else None
+        self.versions.publish(folders, schema=rows.schema.jsonValue(), row_count=row_count, **notes)
+
+    def _rows_in(self, folders: set[str]) -> int:
+        """Given the current version's count, only the folders that come or go are opened."""
+        current, noted = self.versions.current, self.notes.get("row_count")
+        counted, total = (set(), 0) if noted is None else (set(current.folders), noted)
+        for sign, changed in ((1, folders - counted), (-1, counted - folders)):
+            if changed:
+                total += sign * self._rows_of(replace(current, folders=list(changed)), None).count()
+        return total
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Sorted by range, a small partition gets one file and a large one many tasks."""

@@ -9,8 +9,8 @@ from tests.compare import rows_of
 from tests.stops import Stop, stop_before_publishing
 
 
-def open_table(spark, tmp_path) -> Table:
-    return Table(spark, str(tmp_path / "a table, spaced"), {"tens": "id DIV 10"}, ["id"])
+def open_table(spark, tmp_path, counted: bool = False) -> Table:
+    return Table(spark, str(tmp_path / "a table, spaced"), {"tens": "id DIV 10"}, ["id"], counted)
 
 
 def values(spark, *rows):
@@ -38,6 +38,25 @@ def test_upsert_rewrites_only_the_touched_partitions(spark, tmp_path, table):
     assert [Path(folder).name for folder in reopened.versions.unused_folders()] == ["tens=0"]
 
 
+def test_a_reopened_table_counts_its_rows_without_untouched_partitions(spark, tmp_path, table):
+    open_table(spark, tmp_path, counted=True).upsert(values(spark, (3, "d")), ["id"])
+    untouched = list(Path(table.path).glob("data/*/tens=1/*.parquet"))
+    # Damage made up for the test: opening these files again would raise.
+    for file in untouched:
+        file.write_bytes(b"not Parquet")
+    reopened = open_table(spark, tmp_path, counted=True)
+    reopened.upsert(values(spark, (3, "new"), (4, "e"), (25, "f")), ["id"])
+    assert untouched and open_table(spark, tmp_path).row_count() == 6
+
+
+def test_a_noted_count_does_not_outlive_its_version(spark, tmp_path, table):
+    counted = open_table(spark, tmp_path, counted=True)
+    counted.rewrite(values(spark, (11, "")), lambda held: held.where("id <> 11"))
+    assert counted.row_count() == 2
+    counted.replace(values(spark, (7, "only")))
+    assert counted.row_count() == 1
+
+
 def test_a_partition_left_without_rows_is_gone(spark, table):
     table.rewrite(values(spark, (11, "")), lambda held: held.where("id <> 11"))
     assert rows_of(table.read(), "id") == [(1,), (2,)]
