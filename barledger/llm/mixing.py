@@ -40,14 +40,16 @@ def plan_mix(
     """Per row: `doc_id`, its dimensions, `tokens`, its `probability`, and whether it is `sampled`.
 
     Without targets, `tempered_targets` are used; `calibrate` tells what the probabilities achieve.
-    A row is sampled if a hash of its id falls below its probability. So rows that share a cell and
-    an id, or a cell and no id, are drawn together. A null in a dimension is a value of the
+    A row is sampled if a hash of its id, or without one of its `text`, falls below its probability.
+    So rows that share a cell and an id are drawn together. A null in a dimension is a value of the
     pooled category. Dimensions and tokens are computed once, other columns are ignored, and no
     rows give no rows.
     """
-    profiles, targets, calibration = _fit(docs, dimensions, tokens, targets, keep_share)
-    drawn = _drawn(profiles, _cell(targets), calibration, seed)
-    return restored(drawn, probability=F.col("probability"), sampled=F.col("sampled"))
+    chance = _chance(docs, seed).alias("chance")
+    profiles, targets, calibration = _fit(docs, dimensions, tokens, targets, keep_share, chance)
+    drawn = _drawn(profiles, _cell(targets), calibration, F.col("chance"))
+    plan = restored(drawn, probability=F.col("probability"), sampled=F.col("sampled"))
+    return plan.drop("chance")
 
 
 def mix(
@@ -60,7 +62,8 @@ def mix(
 ) -> DataFrame:
     """The rows that `plan_mix` samples, with all their columns. Dimensions are computed twice."""
     _, targets, calibration = _fit(docs, dimensions, tokens, targets, keep_share)
-    return restored(_drawn(docs, _cell(targets, dimensions), calibration, seed).where("sampled"))
+    drawn = _drawn(docs, _cell(targets, dimensions), calibration, _chance(docs, seed))
+    return restored(drawn.where("sampled"))
 
 
 def tempered_targets(
@@ -170,15 +173,20 @@ def _fit(
     tokens: Column,
     targets: Targets | None,
     keep_share: float,
+    *also: Column,
 ) -> tuple[DataFrame, Targets, DataFrame]:
     named = [column.alias(name) for name, column in dimensions.items()]
-    profiles = stage(docs.select("doc_id", *named, tokens.alias("tokens")))
+    profiles = stage(docs.select("doc_id", *named, tokens.alias("tokens"), *also))
     targets = targets or tempered_targets(profiles, list(dimensions))
     return profiles, targets, calibrate(profiles, targets, keep_share=keep_share)
 
 
-def _drawn(docs: DataFrame, cell: Column, calibration: DataFrame, seed: int) -> DataFrame:
-    chance = uniform(F.lit("mix"), F.lit(seed), "doc_id")
+def _chance(docs: DataFrame, seed: int) -> Column:
+    stand_in = [F.when(F.col("doc_id").isNull(), F.col("text"))] if "text" in docs.columns else []
+    return uniform(F.lit("mix"), F.lit(seed), "doc_id", *stand_in)
+
+
+def _drawn(docs: DataFrame, cell: Column, calibration: DataFrame, chance: Column) -> DataFrame:
     return (
         carrying(docs, cell=cell, chance=chance)
         .join(F.broadcast(calibration), "cell", "left")

@@ -92,6 +92,13 @@ def test_one_row_of_nulls_does_not_shrink_the_sample(spark, corpus):
     assert kept_share == pytest.approx(0.4)
 
 
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    docs = spark.range(2000).selectExpr("bigint(NULL) AS doc_id", "concat('text ', id) AS text")
+    arguments = ({"source": F.lit("web")}, F.lit(10))
+    drawn = plan_mix(docs, *arguments).where("sampled").count()
+    assert 900 < drawn < 1100 and mix(docs, *arguments).count() == drawn
+
+
 @pytest.mark.parametrize(
     ("rows", "probabilities"),
     [
