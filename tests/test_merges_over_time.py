@@ -13,9 +13,12 @@ from barledger.jobs.history import (
     seed,
     update_hourly,
 )
+from barledger.operators.layout import in_written_order
 from barledger.queries.history import scheduled_merge
 from barledger.storage.journal import Journal
 from tests.compare import csv_lines, rows_of
+from tests.costs import steps_of_writes
+from tests.settings import spark_settings
 from tests.stops import Stop, stop_before_publishing
 from tests.zone import bar, hour
 
@@ -99,3 +102,39 @@ def test_three_starts_each_see_what_had_landed(spark, zone):
         (3, 1, hour(1), 3),
         (3, 2, hour(2), 4),
     ]
+
+
+def test_a_merge_shuffles_the_history_once_and_its_csv_not_at_all(spark, zone, store):
+    zone.lines("GOLD", *(bar(hour(number)) for number in reversed(range(200))))
+    for run_id, job in enumerate(["hourly", "repair", "hourly", "repair"], start=1):
+        zone.frame(zone.run(run_id, job), "G=F", bar(hour(199 + run_id)))
+    with (
+        spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
+        steps_of_writes("parquet", store.history.path) as merges,
+        steps_of_writes("csv", store.csv_export.path) as exports,
+    ):
+        merge_landed(Landing(spark, zone.land()), store, csv=True)
+    assert [steps.count("Exchange") for steps in (*merges, *exports)] == [1, 0]
+    assert merges == [["Exchange", "Sort"]]
+    assert len(store.history.read().inputFiles()) > 1
+    times = [line[:19] for line in csv_lines(current_csv(store))]
+    assert times == [str(hour(number)) for number in range(204)]
+
+
+def test_an_empty_name_goes_last_in_the_refreshed_csv(spark, zone, store):
+    zone.lines("", bar(hour(0)))
+    zone.frame(zone.run(1, "hourly"), "G=F", bar(hour(0)))
+    merge_landed(Landing(spark, zone.land()), store, csv=True)
+    assert [line.split(",")[5] for line in csv_lines(current_csv(store))] == ["GOLD", ""]
+
+
+def test_files_that_were_not_written_in_order_are_sorted(spark, tmp_path):
+    spark.range(50).repartition(4).write.parquet(path := str(tmp_path / "unsorted"))
+    ordered = in_written_order(spark.read.parquet(path), "id")
+    assert [row.id for row in ordered.collect()] == list(range(50))
+
+
+def test_within_an_hourly_run_fetch_order_beats_a_fraction_of_a_second(zone, closes_after):
+    fraction = hour(0).replace(microsecond=700_000)
+    zone.frame(zone.run(1, "hourly"), "G=F", bar(fraction, 1), bar(hour(0), 2))
+    assert closes_after(update_hourly) == [2]

@@ -63,6 +63,13 @@ def test_replay_of_crowded_runs(spark, zone, letters):
     assert_same_rows(run_replay(spark, folder).collect(), one_by_one(folder))
 
 
+def test_replay_gives_the_same_when_it_thins_out_hot_keys(spark, zone, monkeypatch):
+    monkeypatch.setattr("barledger.operators.layout.HOT_KEY_ROWS", 1)
+    add_runs(zone, "ihrrhhrhrr")
+    folder = zone.land()
+    assert_same_rows(run_replay(spark, folder).collect(), one_by_one(folder))
+
+
 @pytest.mark.parametrize("tables", ["sample_folder", "dirty_folder"])
 def test_replay_of_whole_tables(spark, request, tables):
     folder = request.getfixturevalue(tables)
