@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from barledger.functions.times import time_literal
 from barledger.model import KEY
+from barledger.operators.joins import without_keys
 from barledger.plans.admission import LOG_COLUMNS, accepted_bars
 from barledger.plans.bar_log import compacted, rebuild, undo_actions, versions, without_runs
+from barledger.sources.landed import fetches
 from barledger.sources.landing import Landing
 from barledger.storage.scratch import stage
 from barledger.storage.store import Store
@@ -23,12 +25,20 @@ def append_to_log(landing: Landing, store: Store) -> DataFrame:
     """Append the accepted bars that the log has never had, and return the whole log.
 
     Loading a run again adds only what has landed for it since. Only the partitions of the landing
-    zone's chosen runs are opened.
+    zone's chosen runs are opened, and only the rows of those runs are compared. Runs that are new
+    to the log are written straight to it.
     """
     runs = landing["job_runs"]
-    accepted = accepted_bars(landing).selectExpr(*LOG_COLUMNS)
-    uncompacted = store.compacted_fetches.lacking(accepted, _FETCH, made_from=runs)
-    store.bar_log.append_new(uncompacted, (*_FETCH, "bar_pos"), made_from=runs)
+    bars, is_reload = accepted_bars(landing).selectExpr(*LOG_COLUMNS), False
+    for table, key in ((store.compacted_fetches, _FETCH), (store.bar_log, (*_FETCH, "bar_pos"))):
+        if table.exists():
+            held = table.read(table.partitions_of(runs)).join(runs, "run_id", "left_semi")
+            if not held.isEmpty():
+                bars, is_reload = without_keys(bars, held, key), True
+    if is_reload:
+        store.bar_log.append(stage(bars, dense=True))
+    elif not (store.bar_log.exists() and fetches(landing).join(runs, "run_id", "semi").isEmpty()):
+        store.bar_log.append_unseen(bars)
     return read_log(store)
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from barledger.functions.sql import struct
-from barledger.functions.times import HOUR, seconds, time_literal, whole_second
+from barledger.functions.times import HOUR, seconds, time_literal
 from barledger.model import BAR_COLUMNS, FETCH_ORDER, IS_COMPLETE, KEY, LINEAGE, PRICES, SERIES
 from barledger.operators.keep_last import keep_last
+from barledger.operators.layout import gathered
 from barledger.operators.ordered import (
     CROWDED_GROUP_ROWS,
     TIME_BLOCK,
@@ -56,9 +57,13 @@ def rebuild(log: DataFrame) -> DataFrame:
 
 
 def compacted(log: DataFrame) -> DataFrame:
-    """The last complete delivery per key, unchanged: its time keeps its fraction of a second."""
-    key = (*SERIES, whole_second("bar_time"))
-    return keep_last(log.where(IS_COMPLETE), key, FETCH_ORDER)
+    """The last complete delivery per key, unchanged: its time keeps its fraction of a second.
+
+    `log` is read more than once, so it should come from a table.
+    """
+    key = (*SERIES, "second")
+    bars = log.where(IS_COMPLETE).selectExpr("*", f"{seconds('bar_time')} AS second")
+    return keep_last(gathered(bars, key), key, FETCH_ORDER).drop("second")
 
 
 def known_at(log: DataFrame, as_of: datetime) -> DataFrame:

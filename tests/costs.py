@@ -3,9 +3,13 @@
 import re
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
+from pathlib import Path
 from unittest.mock import patch
 
-from pyspark.sql import DataFrame, DataFrameWriter
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from barledger.storage.scratch import scratch_path
 
 
 def sorts_and_shuffles(rows: DataFrame) -> list[str]:
@@ -27,3 +31,9 @@ def steps_of_writes(file_format: str, folder: str):
 
     with patch.object(DataFrameWriter, file_format, noting):
         yield found
+
+
+def staged_rows(spark: SparkSession) -> int:
+    """The number of rows written within the current scratch scope."""
+    scope = Path(scratch_path(spark, "probe").removeprefix("file://")).parent
+    return sum(pq.read_metadata(file).num_rows for file in scope.rglob("*.parquet"))

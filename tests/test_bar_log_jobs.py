@@ -10,9 +10,11 @@ from barledger.jobs.bar_log import (
     roll_back,
 )
 from barledger.jobs.partitioned import load_partitions, upsert_hourly
-from barledger.plans.bar_log import REBUILT_COLUMNS, rebuild
+from barledger.plans.bar_log import REBUILT_COLUMNS, compacted, rebuild
 from barledger.sources.history import history_lines
+from barledger.storage.scratch import scratch_scope
 from tests.compare import rows_of
+from tests.costs import sorts_and_shuffles, staged_rows
 from tests.stops import Stop, stop_before_publishing
 from tests.zone import bar, hour
 
@@ -114,3 +116,23 @@ def test_a_load_opens_only_its_run_range_and_writes_nothing_if_it_brings_nothing
     zone.land()
     assert append_to_log(three_runs.of_runs(5000, 5000), store).inputFiles()
     assert store.bar_log.version == 2
+
+
+def test_new_runs_are_neither_compared_with_the_log_nor_written_twice(three_runs, zone, store):
+    zone.frame(zone.run(4, "hourly"), "G=F", bar(hour(4)), bar(hour(5)))
+    zone.frame(zone.run(5, "hourly"), "UNMAPPED", bar(hour(4)))
+    zone.land()
+    with scratch_scope(store.spark):
+        assert append_to_log(three_runs.of_runs(4, 4), store).count() == 5
+        assert staged_rows(store.spark) == 0
+    assert append_to_log(three_runs.of_runs(5, 5), store).count() == 5
+    assert store.bar_log.version == 2
+
+
+def test_compaction_sorts_before_its_shuffle_only_for_a_hot_key(three_runs, store, monkeypatch):
+    usual = compacted(read_log(store))
+    monkeypatch.setattr("barledger.operators.layout.HOT_KEY_ROWS", 2)
+    hot = compacted(read_log(store))
+    assert sorts_and_shuffles(usual) == ["Exchange", "Sort"]
+    assert sorts_and_shuffles(hot) == ["Sort", "Exchange", "Sort"]
+    assert rows_of(usual) == rows_of(hot) == rows_of(read_log(store).where("run_id = 3"))
