@@ -217,9 +217,13 @@ def recoverable_bars(eligible: DataFrame) -> DataFrame:
 
     Takes judged bars that went through `for_eligible_instruments`.
     """
-    contest = complete_bars(eligible.where("fault IS NULL OR fault = 'fetch_failed'"))
+    bars = complete_bars(eligible.where("fault IS NULL OR fault = 'fetch_failed'"))
+    # An accepted bar only rules its key out, so nothing else of it is sorted or shuffled.
+    lost = struct(f"{_ORDER} AS place", f"{_DELIVERY} AS delivery")
+    contest = bars.selectExpr(*KEY, f"if(fault IS NULL, NULL, {lost}) AS lost")
     return (
-        keep_last(contest, KEY, ("fault IS NULL", *FETCH_ORDER))
-        .where("fault IS NOT NULL")
+        keep_last(contest, KEY, ("lost IS NULL", "lost.place"))
+        .where("lost IS NOT NULL")
+        .selectExpr(*KEY, "lost.delivery.*")
         .selectExpr(*BAR_COLUMNS, "run_id", "fetch_id")
     )

@@ -1,10 +1,14 @@
 """What one task holds does not grow with the input."""
 
+import re
+
 import pytest
 
 from barledger import Landing
+from barledger.queries.bar_log import quarantine_recovery
 from barledger.sources.landed import payloads_once
 from tests.compare import rows_of
+from tests.zone import bar, hour
 
 
 @pytest.mark.parametrize("copies", [1, 100])
@@ -17,3 +21,14 @@ def test_payloads_are_dealt_out_by_the_size_of_their_text(spark, zone, monkeypat
     assert [fetch_id for fetch_id, _, _ in dealt] == list(range(1, 401))
     tasks = [task for _, task, _ in dealt]
     assert max(map(tasks.count, tasks)) <= 25
+
+
+def test_a_recovery_sorts_only_the_keys_of_accepted_bars(spark, zone, capsys):
+    lost = (bar(hour(0), 2), bar(hour(1), 2), bar(hour(1), 3))
+    zone.frame(zone.run(1, "hourly"), "G=F", bar(hour(0), 1), bar("x"), *lost)
+    recovered = quarantine_recovery(spark, zone.land())
+    recovered.explain("formatted")
+    sorts = re.findall(r"\) Sort\nInput .*", capsys.readouterr().out)
+    by_key = [columns for columns in sorts if "instrument" in columns]
+    assert by_key and not any("close_px" in columns for columns in by_key)
+    assert rows_of(recovered, "bar_time", "close_px") == [(hour(1), 3)]
