@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from barledger.functions.times import time_literal
 from barledger.model import KEY
 from barledger.operators.joins import without_keys
+from barledger.operators.layout import has_hot_key
 from barledger.plans.admission import LOG_COLUMNS, accepted_bars
-from barledger.plans.bar_log import compacted, rebuild, undo_actions, versions, without_runs
+from barledger.plans.bar_log import compacted, undo_actions, versions, winners_by, without_runs
 from barledger.sources.landed import fetches
 from barledger.sources.landing import Landing
+from barledger.sources.normalise import complete_bars
 from barledger.storage.scratch import stage
 from barledger.storage.store import Store
 
@@ -61,8 +63,14 @@ def compact_log(store: Store, horizon: datetime) -> DataFrame:
 
 
 def rebuild_history(log: DataFrame, store: Store) -> None:
-    """Replace the partitioned history by each key's last complete delivery, less withdrawn runs."""
-    store.bars.replace(rebuild(without_withdrawn(log, store)), **_follows_from_log(store))
+    """Replace the partitioned history by each key's last complete delivery, less withdrawn runs.
+
+    One shuffle both picks the winners and lays out the files, unless a hot key must be thinned
+    out first. `log` is read more than once, so it should come from a table.
+    """
+    bars = complete_bars(without_withdrawn(log, store))
+    bars, key = (bars, KEY) if has_hot_key(bars, KEY) else store.bars.in_ranges(bars, KEY)
+    store.bars.replace(winners_by(bars, key), **_follows_from_log(store))
 
 
 def roll_back(log: DataFrame, withdrawn_runs: DataFrame, store: Store) -> DataFrame:
@@ -81,12 +89,11 @@ def roll_back(log: DataFrame, withdrawn_runs: DataFrame, store: Store) -> DataFr
 
     live = without_withdrawn(log, store, but_for=runs)
     store.withdrawn_runs.append_new(runs, ["run_id"])
-    revised = stage(without_runs(live, runs))
-    restored = revised.where("deliveries > 0").drop("withdrawn_run_id")
+    revised = stage(without_runs(live, runs), dense=True)
 
     def revise(held: DataFrame) -> DataFrame:
-        kept = held.join(revised, list(KEY), "left_anti")
-        return kept.unionByName(restored, allowMissingColumns=True)
+        overlaid = store.bars.overlaid(held, revised.drop("withdrawn_run_id"), KEY)
+        return overlaid.where("deliveries > 0")
 
     store.bars.rewrite(revised, revise, **_follows_from_log(store))
     return undo_actions(revised)

@@ -1,5 +1,6 @@
 """What can be read off the bar log, the record of every accepted delivery."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -47,12 +48,16 @@ _FETCH_FROM_NEWEST_BAR = Ordering(
 
 def rebuild(log: DataFrame) -> DataFrame:
     """The last complete delivery per key, with the number of deliveries that competed."""
+    return winners_by(complete_bars(log), KEY)
+
+
+def winners_by(bars: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`rebuild` for complete bars. `key` may add columns that follow from a bar's own key."""
     return (
-        complete_bars(log)
-        .groupBy(*KEY)
+        bars.groupBy(*key)
         .agg(expr(f"max_by({_DELIVERY}, {_ORDER}) AS winner"), expr("count(*) AS deliveries"))
         .selectExpr("*", "winner.*")
-        .selectExpr(*REBUILT_COLUMNS)
+        .selectExpr(*dict.fromkeys([*REBUILT_COLUMNS, *key]))
     )
 
 
@@ -86,13 +91,12 @@ def without_runs(log: DataFrame, withdrawn_runs: DataFrame) -> DataFrame:
     """Every key that the withdrawn runs delivered, as `rebuild` gives it without them.
 
     A key that only they gave has no `deliveries` left and null values. `withdrawn_run_id` is set
-    where one of them had won the key.
+    where one of them had won the key. `log` is read more than once, so it should come from a table.
     """
     withdrawn = withdrawn_runs.selectExpr("run_id", "run_id AS withdrawn_id").distinct()
     stays = "withdrawn_id IS NULL"
     return (
-        complete_bars(log)
-        .join(withdrawn, "run_id", "left")
+        gathered(complete_bars(log).join(withdrawn, "run_id", "left"), KEY)
         .groupBy(*KEY)
         .agg(
             expr(f"max_by({_DELIVERY}, {_ORDER}) FILTER (WHERE {stays}) AS winner"),

@@ -12,10 +12,11 @@ from barledger.jobs.bar_log import (
     roll_back,
 )
 from barledger.jobs.intake import quarantine_bars, quarantine_payloads
-from barledger.model import JOBS
+from barledger.model import BAR_COLUMNS, JOBS, LINEAGE
 from barledger.plans import bar_log
 from barledger.plans.admission import accepted_bars, for_eligible_instruments, judged_bars
 from barledger.sources.landing import Landing
+from barledger.storage.scratch import stage
 from barledger.storage.store import Store
 
 
@@ -38,7 +39,8 @@ def bar_log_compaction(
 def history_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """A clean history with unique keys, rebuilt from the accepted bars."""
     store = Store.temporary(spark)
-    rebuild_history(accepted_bars(Landing(spark, folder)), store)
+    accepted = accepted_bars(Landing(spark, folder)).selectExpr(*BAR_COLUMNS, *LINEAGE)
+    rebuild_history(stage(accepted, dense=True), store)
     return store.bars.read().selectExpr(*bar_log.REBUILT_COLUMNS)
 
 

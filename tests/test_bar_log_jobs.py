@@ -14,7 +14,7 @@ from barledger.plans.bar_log import REBUILT_COLUMNS, compacted, rebuild
 from barledger.sources.history import history_lines
 from barledger.storage.scratch import scratch_scope
 from tests.compare import rows_of
-from tests.costs import sorts_and_shuffles, staged_rows
+from tests.costs import sorts_and_shuffles, staged_rows, steps_of_writes
 from tests.stops import Stop, stop_before_publishing
 from tests.zone import bar, hour
 
@@ -136,3 +136,20 @@ def test_compaction_sorts_before_its_shuffle_only_for_a_hot_key(three_runs, stor
     assert sorts_and_shuffles(usual) == ["Exchange", "Sort"]
     assert sorts_and_shuffles(hot) == ["Sort", "Exchange", "Sort"]
     assert rows_of(usual) == rows_of(hot) == rows_of(read_log(store).where("run_id = 3"))
+
+
+def test_a_rebuild_and_a_rollback_each_shuffle_and_sort_the_history_once(three_runs, store):
+    with steps_of_writes("parquet", store.bars.path) as writes:
+        rebuild_history(read_log(store), store)
+        withdraw(store, 3)
+    assert writes == [["Exchange", "Sort"]] * 2
+    assert rows_of(store.bars.read(), "close_px", "deliveries") == [(2, 2)]
+
+
+def test_a_rebuild_thins_out_a_hot_key_before_it_shuffles(three_runs, store, monkeypatch):
+    monkeypatch.setattr("barledger.operators.layout.HOT_KEY_ROWS", 2)
+    with steps_of_writes("parquet", store.bars.path) as writes:
+        rebuild_history(read_log(store), store)
+    withdraw(store, 3)
+    assert writes[0][:2] == ["Sort", "Exchange"]
+    assert rows_of(store.bars.read(), "close_px", "deliveries") == [(2, 2)]
