@@ -60,13 +60,15 @@ def upsert_hourly(
 def upsert_with_accounts(landing: Landing, store: Store) -> RunReport:
     """`upsert_hourly`, which also keeps an account of every fetch in `store.fetch_accounts`.
 
-    The accounts are written first, while the history still shows which fetches lose rows.
+    The accounts are counted off the new files. They are published before these, while the history
+    still shows which fetches lose rows.
     """
     judged = _take_in(landing, store, ["hourly"])
     offered = _staged_offer(last_deliveries(judged.where("is_accepted")))
-    held = store.bars.read(store.bars.partitions_of(offered))
-    store.fetch_accounts.merge(stage(batch_accounts(judged, offered, held)), combine_accounts)
-    return _total(_upsert(offered, store), store)
+    touched = store.bars.partitions_of(offered)
+    with store.bars.upserting(offered, KEY, FETCH_ORDER, touched) as (before, after):
+        store.fetch_accounts.merge(stage(batch_accounts(judged, before, after)), combine_accounts)
+    return _total(Upsert(offered, before, after, written=bool(touched)), store)
 
 
 def repair_partitions(landing: Landing, store: Store) -> tuple[RunReport, Upsert]:

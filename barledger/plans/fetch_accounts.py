@@ -7,20 +7,19 @@ months that it touches, so it needs no other month and can be repeated.
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from barledger.functions.times import month_label
-from barledger.model import FETCH_ORDER, IS_COMPLETE, KEY, LINEAGE
+from barledger.model import IS_COMPLETE
 
 _FETCH = ["vendor", "fetch_id", "run_id"]
 _FACTS = ("ticker", "outcome", "landed_bars", "merged_bars")
 
 
-def batch_accounts(judged: DataFrame, offered: DataFrame, held: DataFrame) -> DataFrame:
-    """Accounts for a batch's fetches, and for those whose `held` bars compete with its offer.
+def batch_accounts(judged: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Accounts for a batch's fetches, and for those that hold bars in the partitions it touches.
 
-    `judged` is the batch from `take_in`, and `held` the partitions that `offered` falls in. Facts
-    are null for a fetch of another batch.
+    `judged` is the batch from `take_in`, and `before` and `after` are those partitions around its
+    upsert. Facts are null for a fetch of another batch.
     """
-    return _outcomes(judged).join(_held_by_month(offered, held), _FETCH, "full")
+    return _outcomes(judged).join(_held_by_month(before, after), _FETCH, "full")
 
 
 def combine_accounts(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -49,31 +48,32 @@ def _outcomes(judged: DataFrame) -> DataFrame:
     outcome = """
         CASE WHEN bool_or(loss = 'unknown_ticker') THEN 'unknown_ticker'
              WHEN bool_or(loss = 'not_eligible') THEN 'not_eligible'
-             WHEN count(bar_pos) = 0 THEN 'no_bars'
+             WHEN sum(bars) = 0 THEN 'no_bars'
              WHEN bool_or(loss IN ('broken_time', 'broken_price')) THEN 'cut_short'
              ELSE 'sound' END
     """
     is_merged = f"is_accepted AND {IS_COMPLETE} AS is_merged"
+    # A bar has a row per instrument. As bits, 64 to a word, it counts once without being shuffled.
     return (
-        judged.selectExpr(*_FETCH, "ticker", "bar_pos", "loss", is_merged)
-        .distinct()
+        judged.selectExpr("*", is_merged, "shiftright(bar_pos, 6) AS word")
+        .groupBy(*_FETCH, "ticker", "loss", "is_merged", "word")
+        .agg(expr("nvl(bit_count(bit_or(shiftleft(1L, bar_pos & 63))), 0) AS bars"))
         .groupBy(*_FETCH, "ticker")
         .agg(
             expr(f"{outcome} AS outcome"),
-            expr("count(bar_pos) AS landed_bars"),
-            expr("count_if(is_merged) AS merged_bars"),
+            expr("sum(bars) AS landed_bars"),
+            expr("sum(if(is_merged, bars, 0)) AS merged_bars"),
         )
     )
 
 
-def _held_by_month(offered: DataFrame, held: DataFrame) -> DataFrame:
-    """A key has at most two rows here, a held and an offered one, so none is hot."""
-    last_first = ", ".join(f"{part} DESC" for part in FETCH_ORDER)
-    wins = f"row_number() OVER (PARTITION BY {', '.join(KEY)} ORDER BY {last_first}) = 1"
+def _held_by_month(before: DataFrame, after: DataFrame) -> DataFrame:
+    """A fetch that has lost its last row of a month gets a count of 0 for it."""
     return (
-        offered.unionByName(held, allowMissingColumns=True)
+        after.selectExpr("*", "true AS wins")
+        .unionByName(before, allowMissingColumns=True)
         .where("fetch_id IS NOT NULL")
-        .selectExpr("vendor", *LINEAGE, f"{month_label('bar_time')} AS month", f"{wins} AS wins")
+        .withColumnRenamed("bar_month", "month")
         .groupBy(*_FETCH, "month")
         .agg(expr("count_if(wins) AS rows"))
         .groupBy(*_FETCH)

@@ -6,8 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from barledger import Landing, Store
-from barledger.jobs.partitioned import load_partitions
-from barledger.plans.fetch_accounts import account_totals
+from barledger.jobs.partitioned import load_partitions, upsert_with_accounts
+from barledger.plans.fetch_accounts import account_totals, batch_accounts
 from barledger.queries.sql import plain_sql
 from barledger.sources.history import history_lines
 from barledger.sources.landing import EXTRACT_TABLES
@@ -153,3 +153,23 @@ def test_every_fetch_is_accounted_for_as_later_ones_take_its_rows(spark, zone, s
     ]
     quarantined = rows_of(store.rejected_bars.read(), "fetch_id")
     assert quarantined == [(11,), (12,), (13,), (13,), (14,), (15,)]
+
+
+def test_accounts_are_counted_without_ranking_bars_again(spark, zone, store, monkeypatch, capsys):
+    def explained(*tables):
+        accounts = batch_accounts(*tables)
+        accounts.explain()
+        return accounts
+
+    monkeypatch.setattr("barledger.jobs.partitioned.batch_accounts", explained)
+    zone.lines("GOLD", bar(hour(0)))
+    zone.symbol("ALIAS", "framefeed", "G=F", target=True)
+    zone.frame(zone.run(1, "hourly"), "G=F", *(bar(hour(n)) for n in range(130)), bar(None))
+    landing = Landing(spark, zone.land())
+    load_partitions(history_lines(landing), store)
+    upsert_with_accounts(landing, store)
+
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Window" not in plan
+    accounts = account_totals(store.fetch_accounts.read())
+    assert rows_of(accounts, "landed_bars", "merged_bars", "held_rows") == [(131, 130, 260)]
